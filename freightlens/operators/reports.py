@@ -103,6 +103,30 @@ def findings_cells(findings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def exclusive_cells(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Cells straight from exclusive line items, without exploding lines.
+
+    Sums the six amount columns per carrier, then turns each carrier row into
+    six (label, amount) cells and keeps those above 0. Amounts are never
+    negative, so this equals summing the findings ledger by (label, carrier),
+    at the cost of one narrow aggregate instead of a per-line explode.
+    """
+    sums = items.groupBy(*by, "carrier").agg(
+        *[F.sum(c).alias(c) for c in rules.EXCLUSIVE_COLUMNS]
+    )
+    pairs = F.array(
+        *[
+            F.struct(F.lit(r.label).alias("overbilling_type"), F.col(r.column).alias("amount"))
+            for r in rules.exclusive_rules()
+        ]
+    )
+    return (
+        sums.select(*by, "carrier", F.inline(pairs))
+        .where(F.col("amount") > 0)
+        .select(*by, "overbilling_type", "carrier", F.col("amount").cast(TOTAL_MONEY).alias("amount"))
+    )
+
+
 def overbilling_matrix(findings: DataFrame, carriers: Sequence[str]) -> DataFrame:
     """Category × carrier matrix with zero-filled cells and a total column.
 
