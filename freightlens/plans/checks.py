@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions.rules import TOTAL_MONEY
-from freightlens.operators import cards, invoices, line_items, quality, rating, reports, weights
+from freightlens.operators import cards, invoices, ledger, line_items, quality, rating, reports, weights
 from freightlens.plans.audit import priced_bills
 from freightlens.session import job_dir
 from freightlens.sources import rate_card_json
@@ -197,3 +197,18 @@ def sampled_carrier_overbilling(
         *estimates,
         F.lit(fraction).alias("fraction"),
     )
+
+
+# ------------------------------------------------------------------ ledger
+
+# Ingestion batches merged per run of the ledger job. Lines arrive per UTC
+# day; merging a month of days at once gives the same ledger (the merge is
+# order-independent) with a twelfth of the jobs.
+LEDGER_BATCH_UNIT = "month"
+
+
+def merge_bill_ledger(spark: SparkSession, folder: str, unit: str = LEDGER_BATCH_UNIT) -> DataFrame:
+    """The waybill ledger after merging every ingestion batch of the bills."""
+    return ledger.merge_in_batches(
+        spark, AuditTables(spark, folder).bills(), job_dir(spark, "bill_ledger"), unit
+    )

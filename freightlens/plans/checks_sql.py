@@ -216,3 +216,16 @@ agg AS (
 )
 SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY total_overbilling DESC, carrier) AS INTEGER) AS position
 FROM agg"""
+
+MERGE_BILL_LEDGER_SQL = r"""
+WITH named AS (
+  SELECT * FROM freight_bills
+  WHERE awb_number IS NOT NULL AND regexp_replace(awb_number, '^\s+|\s+$', '', 'g') <> ''
+),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY awb_number ORDER BY ingested_at DESC, line_id DESC) AS rn,
+         COUNT(DISTINCT line_id) OVER (PARTITION BY awb_number) AS versions
+  FROM named
+)
+SELECT awb_number, line_id, invoice_id, carrier, billed_rate, ingested_at, CAST(versions AS BIGINT) AS versions
+FROM ranked WHERE rn = 1"""

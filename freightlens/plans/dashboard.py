@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions import rules
+from freightlens.functions import money, rules
 from freightlens.operators import insights, line_items, reports, uploads, views
 from freightlens.plans.audit import priced_bills
 from freightlens.sources.tables import AuditTables
@@ -88,6 +88,18 @@ def filtered_matrix(
     return views.matrix_with_totals(findings_cells(spark, folder), sel, list(carriers))
 
 
+def formatted_carrier_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """The carrier report's totals as rupee text with Indian digit grouping."""
+    report = reports.carrier_overbilling_report(priced_bills(spark, folder))
+    total = F.col("total_overbilling")
+    return report.select(
+        "carrier",
+        "total_overbilling",
+        money.rupees(total).alias("total_text"),
+        money.labelled(F.col("carrier"), total).alias("label"),
+    )
+
+
 def overbilling_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return insights.overbilling_rollup(findings(spark, folder))
 

@@ -214,3 +214,67 @@ ranked AS (
   WHERE amount IS NOT NULL
 )
 SELECT upload_id, carrier, overbilling_type, amount FROM ranked WHERE rn = 1"""
+
+OVERBILLING_MATRIX_SQL = "WITH " + CELLS_CTE + """
+SELECT c.overbilling_type,
+  CAST(COALESCE(SUM(CASE WHEN carrier = 'Aravel' THEN amount END), 0) AS DECIMAL(38,2)) AS "Aravel",
+  CAST(COALESCE(SUM(CASE WHEN carrier = 'Brisklane' THEN amount END), 0) AS DECIMAL(38,2)) AS "Brisklane",
+  CAST(COALESCE(SUM(CASE WHEN carrier = 'Corvid Cargo' THEN amount END), 0) AS DECIMAL(38,2))
+    AS "Corvid Cargo",
+  CAST(COALESCE(SUM(CASE WHEN carrier = 'Dunmore' THEN amount END), 0) AS DECIMAL(38,2)) AS "Dunmore",
+  CAST(COALESCE(SUM(CASE WHEN carrier = 'Everfleet' THEN amount END), 0) AS DECIMAL(38,2)) AS "Everfleet",
+  CAST(COALESCE(SUM(CASE WHEN carrier = 'Fynbolt Express' THEN amount END), 0) AS DECIMAL(38,2))
+    AS "Fynbolt Express",
+  CAST(SUM(amount) AS DECIMAL(38,2)) AS "Total Overbilling",
+  CAST(l.label_pos AS INTEGER) AS position
+FROM cells c LEFT JOIN labels l USING (overbilling_type)
+GROUP BY c.overbilling_type, l.label_pos"""
+
+FILTERED_MATRIX_SQL = "WITH " + DRILLDOWN_CTE + """,
+sel AS (SELECT * FROM picked WHERE carrier IN (SELECT carrier FROM chosen)),
+body AS (
+  SELECT s.overbilling_type,
+    COALESCE(SUM(CASE WHEN carrier = 'Brisklane' THEN amount END), 0) AS "Brisklane",
+    COALESCE(SUM(CASE WHEN carrier = 'Dunmore' THEN amount END), 0) AS "Dunmore",
+    COALESCE(SUM(CASE WHEN carrier = 'Fynbolt Express' THEN amount END), 0) AS "Fynbolt Express",
+    COALESCE(SUM(amount), 0) AS "Total", l.label_pos AS position
+  FROM sel s LEFT JOIN labels l USING (overbilling_type)
+  GROUP BY s.overbilling_type, l.label_pos
+),
+footer AS (
+  SELECT 'Total Overbilling' AS overbilling_type,
+    COALESCE(SUM(CASE WHEN carrier = 'Brisklane' THEN amount END), 0) AS "Brisklane",
+    COALESCE(SUM(CASE WHEN carrier = 'Dunmore' THEN amount END), 0) AS "Dunmore",
+    COALESCE(SUM(CASE WHEN carrier = 'Fynbolt Express' THEN amount END), 0) AS "Fynbolt Express",
+    COALESCE(SUM(amount), 0) AS "Total", 7 AS position
+  FROM sel
+)
+SELECT overbilling_type, CAST("Brisklane" AS DECIMAL(38,2)) AS "Brisklane",
+  CAST("Dunmore" AS DECIMAL(38,2)) AS "Dunmore",
+  CAST("Fynbolt Express" AS DECIMAL(38,2)) AS "Fynbolt Express",
+  CAST("Total" AS DECIMAL(38,2)) AS "Total", CAST(position AS INTEGER) AS position
+FROM (SELECT * FROM body UNION ALL SELECT * FROM footer)"""
+
+FORMATTED_CARRIER_STATEMENT_SQL = "WITH " + EXCLUSIVE_CTE + r""",
+agg AS (SELECT carrier, CAST(SUM(total_overbilling) AS DECIMAL(38,2)) AS total_overbilling
+        FROM excl GROUP BY carrier),
+parts AS (
+  SELECT carrier, total_overbilling,
+    CAST(abs(total_overbilling) AS VARCHAR) AS txt
+  FROM agg
+),
+split_txt AS (
+  SELECT *, split_part(txt, '.', 1) AS ip, split_part(txt, '.', 2) AS fp FROM parts
+),
+grouped AS (
+  SELECT *,
+    CASE WHEN length(ip) <= 3 THEN ip
+      ELSE ltrim(reverse(regexp_replace(reverse(left(ip, length(ip) - 3)), '(\d\d)', '\1,', 'g')), ',')
+           || ',' || right(ip, 3) END AS gi
+  FROM split_txt
+)
+SELECT carrier, total_overbilling,
+  '₹' || CASE WHEN total_overbilling < 0 THEN '-' ELSE '' END || gi || '.' || fp AS total_text,
+  carrier || ' (' || '₹' || CASE WHEN total_overbilling < 0 THEN '-' ELSE '' END || gi || '.' || fp || ')'
+    AS label
+FROM grouped"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,13 +37,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, stream checkpoints and lineage cuts below it, so
-    every executor and a restarted driver see the same files. It must be set
-    by whoever runs the job (a shared file system or object store on a
-    cluster).
+    every executor and a restarted driver see the same files. On a cluster it
+    must be set by whoever runs the job (a shared file system or object
+    store). Only a local-mode session without the setting gets a fresh
+    private folder, since there the driver's disk is the only disk.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="freightlens-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder every "

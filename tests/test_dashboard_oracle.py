@@ -33,3 +33,17 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+MORE = [
+    (dashboard.overbilling_matrix, dashboard_sql.OVERBILLING_MATRIX_SQL),
+    (dashboard.filtered_matrix, dashboard_sql.FILTERED_MATRIX_SQL),
+    (dashboard.formatted_carrier_statement, dashboard_sql.FORMATTED_CARRIER_STATEMENT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matrix_jobs_match_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(job(spark, folder), folder, sql)
