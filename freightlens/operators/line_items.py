@@ -22,15 +22,19 @@ def with_exclusive_amounts(rated: DataFrame) -> DataFrame:
     Amounts are never NULL or negative; at most one freight amount is
     non-zero on a line.
     """
-    amounts = {r.column: r.amount.cast(LINE_MONEY) for r in rules.exclusive_rules()}
+    amounts = {r.column: r.amount for r in rules.exclusive_rules()}
     out = rated.withColumns(amounts)
     total = sum((F.col(c) for c in rules.EXCLUSIVE_COLUMNS[1:]), F.col(rules.EXCLUSIVE_COLUMNS[0]))
-    return out.withColumn("total_overbilling", total.cast(LINE_MONEY))
+    return out.withColumn("total_overbilling", total)
+
+
+def _money_columns(names) -> list:
+    return [F.col(c).cast(LINE_MONEY).alias(c) for c in names]
 
 
 def exclusive_line_items(rated: DataFrame, keys=LINE_KEYS) -> DataFrame:
     return with_exclusive_amounts(rated).select(
-        *keys, *rules.EXCLUSIVE_COLUMNS, "total_overbilling"
+        *keys, *_money_columns((*rules.EXCLUSIVE_COLUMNS, "total_overbilling"))
     )
 
 
@@ -40,14 +44,16 @@ def with_signed_amounts(rated: DataFrame) -> DataFrame:
     A NULL delta makes the row total NULL, so that line's fees still count in
     the fee columns but not in the signed total.
     """
-    out = rated.withColumns({k: v.cast(LINE_MONEY) for k, v in rules.signed_amounts().items()})
+    out = rated.withColumns(rules.signed_amounts())
     cols = [F.col(c) for c in rules.SIGNED_COLUMNS]
     total = sum(cols[1:], cols[0])
-    return out.withColumn("total_overcharge", total.cast(LINE_MONEY))
+    return out.withColumn("total_overcharge", total)
 
 
 def signed_line_items(rated: DataFrame, keys=LINE_KEYS) -> DataFrame:
-    return with_signed_amounts(rated).select(*keys, *rules.SIGNED_COLUMNS, "total_overcharge")
+    return with_signed_amounts(rated).select(
+        *keys, *_money_columns((*rules.SIGNED_COLUMNS, "total_overcharge"))
+    )
 
 
 SPLIT_PARTS = ("weight_over", "zone_over", "weight_under", "zone_under")
@@ -64,13 +70,13 @@ def with_split_parts(rated: DataFrame) -> DataFrame:
     zd = rules.rounded_zone_diff()
     out = rated.withColumns(
         {
-            "weight_over": rules.over_part(wd).cast(LINE_MONEY),
-            "zone_over": rules.over_part(zd).cast(LINE_MONEY),
-            "weight_under": rules.under_part(wd).cast(LINE_MONEY),
-            "zone_under": rules.under_part(zd).cast(LINE_MONEY),
-            "cod_overcharge": rules.prepaid_cod().cast(LINE_MONEY),
-            "rto_overcharge": rules.delivered_rto().cast(LINE_MONEY),
-            "misc_overcharge": rules.uncontracted_misc().cast(LINE_MONEY),
+            "weight_over": rules.over_part(wd),
+            "zone_over": rules.over_part(zd),
+            "weight_under": rules.under_part(wd),
+            "zone_under": rules.under_part(zd),
+            "cod_overcharge": rules.prepaid_cod(),
+            "rto_overcharge": rules.delivered_rto(),
+            "misc_overcharge": rules.uncontracted_misc(),
         }
     )
     return out.withColumns(
@@ -87,7 +93,7 @@ def with_split_parts(rated: DataFrame) -> DataFrame:
 
 def over_under_split(rated: DataFrame, keys=LINE_KEYS) -> DataFrame:
     return with_split_parts(rated).select(
-        *keys, "weight_wrong", "zone_wrong", *SPLIT_PARTS, *FEE_COLUMNS
+        *keys, "weight_wrong", "zone_wrong", *_money_columns((*SPLIT_PARTS, *FEE_COLUMNS))
     )
 
 
@@ -108,6 +114,7 @@ def findings_ledger(rated: DataFrame, keys=LINE_KEYS) -> DataFrame:
     return (
         items.select(*keys, F.inline(pairs))
         .where(F.col("amount") > 0)
+        .withColumn("amount", F.col("amount").cast(LINE_MONEY))
     )
 
 
@@ -130,9 +137,7 @@ def with_payout_gate(bills: DataFrame) -> DataFrame:
     Only a prepaid COD fee or a delivered RTO fee blocks payout. Needs no card
     lookup, so it runs straight on the bill lines.
     """
-    cod = rules.prepaid_cod().cast(LINE_MONEY)
-    rto = rules.delivered_rto().cast(LINE_MONEY)
-    out = bills.withColumns({"cod_fee": cod, "rto_fee": rto})
+    out = bills.withColumns({"cod_fee": rules.prepaid_cod(), "rto_fee": rules.delivered_rto()})
     reasons = F.concat_ws(
         "; ",
         F.when(F.col("cod_fee") > 0, F.lit("prepaid COD fee")),
@@ -141,7 +146,7 @@ def with_payout_gate(bills: DataFrame) -> DataFrame:
     return out.withColumns(
         {
             "blocked": (F.col("cod_fee") > 0) | (F.col("rto_fee") > 0),
-            "disputed_amount": (F.col("cod_fee") + F.col("rto_fee")).cast(LINE_MONEY),
+            "disputed_amount": F.col("cod_fee") + F.col("rto_fee"),
             "reasons": F.when(reasons != "", reasons),
         }
     )
@@ -149,5 +154,11 @@ def with_payout_gate(bills: DataFrame) -> DataFrame:
 
 def payout_gate(bills: DataFrame) -> DataFrame:
     return with_payout_gate(bills).select(
-        "line_id", "invoice_id", "awb_number", "carrier", "blocked", "disputed_amount", "reasons"
+        "line_id",
+        "invoice_id",
+        "awb_number",
+        "carrier",
+        "blocked",
+        F.col("disputed_amount").cast(LINE_MONEY).alias("disputed_amount"),
+        "reasons",
     )

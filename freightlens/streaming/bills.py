@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freightlens.functions import rules
-from freightlens.functions.rules import TOTAL_MONEY
+from freightlens.functions.rules import LINE_MONEY, TOTAL_MONEY
 from freightlens.operators import line_items, quality, rating
 from freightlens.sources import schemas
 from freightlens.sources.tables import scan_shipments
@@ -109,9 +109,9 @@ def pre_audit(bills: DataFrame, card: DataFrame) -> DataFrame:
         "line_id",
         "awb_number",
         "carrier",
-        *rules.EXCLUSIVE_COLUMNS,
+        *[F.col(c).cast(LINE_MONEY).alias(c) for c in rules.EXCLUSIVE_COLUMNS],
         "blocked",
-        "disputed_amount",
+        F.col("disputed_amount").cast(LINE_MONEY).alias("disputed_amount"),
         "reasons",
     )
 
