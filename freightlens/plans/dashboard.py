@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from freightlens.functions import money, rules
 from freightlens.operators import insights, line_items, reports, uploads, views
 from freightlens.plans.audit import priced_bills
+from freightlens.session import job_dir
+from freightlens.sources import sinks
 from freightlens.sources.tables import AuditTables
 
 # The dashboard's carrier list, in the order its controls and tie-breaks use.
@@ -100,6 +102,18 @@ def formatted_carrier_statement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def matrix_csv_export(
+    spark: SparkSession,
+    folder: str,
+    sel: views.Selection = DRILLDOWN_SELECTION,
+    carriers=DASHBOARD_CARRIERS,
+) -> DataFrame:
+    """The dashboard table of a selection exported as CSV and read back."""
+    chosen = [c for c in carriers if sel.carriers is None or c in sel.carriers]
+    matrix = views.matrix_with_totals(findings_cells(spark, folder), sel, list(carriers))
+    return sinks.export_matrix_csv(matrix, job_dir(spark, "matrix_csv"), chosen)
+
+
 def overbilling_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return insights.overbilling_rollup(findings(spark, folder))
 
