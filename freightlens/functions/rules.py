@@ -25,6 +25,7 @@ Every rule gives 0 when its condition is false *or NULL*.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -225,3 +226,35 @@ def category_label_position(label: Column) -> Column:
     order = F.array(*[F.lit(x) for x in CATEGORY_LABELS])
     pos = F.array_position(order, label)
     return F.when(pos > 0, pos.cast("int"))
+
+
+# ------------------------------------------------------------------ totals
+
+# Money columns whose type tells the scale of a frame's line amounts.
+_SCALE_COLUMNS = ("b_rate", "billed_rate", "cod_charge", "misc_charges", "amount")
+
+
+def money_scale(df) -> int:
+    """Decimal places that hold every line amount of ``df`` exactly.
+
+    Line amounts inherit the bills' money scale (2 unless loaded finer), and
+    per-line rounded deltas have 2 places.
+    """
+    for name in _SCALE_COLUMNS:
+        if name in df.columns:
+            return max(2, df.schema[name].dataType.scale)
+    return 2
+
+
+def exact_sum(amount: Column, scale: int = 2) -> Column:
+    """Exact sum of decimal amounts, rounded to 2 places as ``decimal(38,2)``.
+
+    Each amount becomes whole units of ``10**-scale`` in a 64-bit integer, so
+    the aggregation buffer is a plain long instead of a wide decimal; a sum
+    beyond the long range raises an error (ANSI) rather than wrapping. The
+    total is turned back into a decimal and rounded half away from zero.
+    NULL amounts are skipped; a sum with no value is NULL.
+    """
+    units = (amount * F.lit(Decimal(10**scale))).cast("long")
+    total = F.sum(units).cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))
+    return F.round(total, 2).cast(TOTAL_MONEY)

@@ -23,7 +23,7 @@ def category_share(findings: DataFrame) -> DataFrame:
     Rank is by amount, ties by the fixed label order.
     """
     per_type = findings.groupBy("overbilling_type").agg(
-        F.sum("amount").cast(TOTAL_MONEY).alias("amount")
+        rules.exact_sum(F.col("amount"), rules.money_scale(findings)).alias("amount")
     )
     total = F.sum("amount").over(Window.partitionBy())
     pos = rules.category_label_position(F.col("overbilling_type"))
@@ -42,7 +42,7 @@ def carrier_primary_driver(findings: DataFrame) -> DataFrame:
     Accepts the findings ledger or cells already summed from it.
     """
     cells = findings.groupBy("carrier", "overbilling_type").agg(
-        F.sum("amount").cast(TOTAL_MONEY).alias("amount")
+        rules.exact_sum(F.col("amount"), rules.money_scale(findings)).alias("amount")
     )
     best = cells.groupBy("carrier").agg(
         F.min_by(F.struct("overbilling_type", "amount"), driver_order_key()).alias("best")
@@ -102,13 +102,19 @@ def cap_misc_charges(bills: DataFrame, cap: float | str = "0.00") -> DataFrame:
     cap_col = F.lit(cap).cast(LINE_MONEY)
     misc = F.col("misc_charges")
     allowed = F.when(misc > cap_col, cap_col).otherwise(misc)
+    scale = rules.money_scale(bills)
     sums = bills.groupBy("carrier").agg(
-        F.coalesce(F.sum(misc), F.lit(0)).cast(TOTAL_MONEY).alias("billed"),
-        F.coalesce(F.sum(allowed), F.lit(0)).cast(TOTAL_MONEY).alias("allowed"),
+        F.coalesce(rules.exact_sum(misc, scale), F.lit(0).cast(TOTAL_MONEY)).alias("billed"),
+        F.coalesce(rules.exact_sum(allowed, scale), F.lit(0).cast(TOTAL_MONEY)).alias("allowed"),
     )
     return sums.withColumn("saving", (F.col("billed") - F.col("allowed")).cast(TOTAL_MONEY))
 
 
+def _sums(items: DataFrame, columns) -> list:
+    scale = rules.money_scale(items)
+    return [rules.exact_sum(F.col(c), scale).alias(c) for c in columns]
+
+
 def zone_lane_overbilling(rated: DataFrame) -> DataFrame:
     """Lines and overbilling by (true zone, billed zone), both non-NULL."""
     items = line_items.with_exclusive_amounts(rated).where(
@@ -116,9 +122,7 @@ def zone_lane_overbilling(rated: DataFrame) -> DataFrame:
     )
     return items.groupBy("destination_zone", "billed_zone").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("zone_overbilling").cast(TOTAL_MONEY).alias("zone_overbilling"),
-        F.sum("weight_and_zone_overbilling").cast(TOTAL_MONEY).alias("weight_and_zone_overbilling"),
-        F.sum("total_overbilling").cast(TOTAL_MONEY).alias("total_overbilling"),
+        *_sums(items, ("zone_overbilling", "weight_and_zone_overbilling", "total_overbilling")),
     )
 
 
@@ -129,21 +133,21 @@ def weight_slab_transitions(rated: DataFrame) -> DataFrame:
     )
     return items.groupBy("actual_weight_slab", "billed_weight_slab").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("weight_slab_overbilling").cast(TOTAL_MONEY).alias("weight_slab_overbilling"),
-        F.sum("weight_and_zone_overbilling").cast(TOTAL_MONEY).alias("weight_and_zone_overbilling"),
-        F.sum("total_overbilling").cast(TOTAL_MONEY).alias("total_overbilling"),
+        *_sums(items, ("weight_slab_overbilling", "weight_and_zone_overbilling", "total_overbilling")),
     )
 
 
 def payment_mode_fee_audit(bills: DataFrame) -> DataFrame:
     """Fee exposure by carrier, payment mode and delivery outcome as billed."""
     gated = line_items.with_payout_gate(bills)
+    scale = rules.money_scale(gated)
+    zero = F.lit(0).cast(TOTAL_MONEY)
     return gated.groupBy("carrier", "payment_mode", "delivered").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum("cod_charge"), F.lit(0)).cast(TOTAL_MONEY).alias("cod_total"),
-        F.sum("cod_fee").cast(TOTAL_MONEY).alias("cod_flagged"),
-        F.coalesce(F.sum("rto_charge"), F.lit(0)).cast(TOTAL_MONEY).alias("rto_total"),
-        F.sum("rto_fee").cast(TOTAL_MONEY).alias("rto_flagged"),
+        F.coalesce(rules.exact_sum(F.col("cod_charge"), scale), zero).alias("cod_total"),
+        rules.exact_sum(F.col("cod_fee"), scale).alias("cod_flagged"),
+        F.coalesce(rules.exact_sum(F.col("rto_charge"), scale), zero).alias("rto_total"),
+        rules.exact_sum(F.col("rto_fee"), scale).alias("rto_flagged"),
     )
 
 
@@ -152,7 +156,7 @@ def overbilling_rollup(findings: DataFrame) -> DataFrame:
     rolled = findings.rollup("carrier", "overbilling_type").agg(
         F.grouping_id("carrier", "overbilling_type").alias("_gid"),
         F.count(F.lit(1)).alias("findings"),
-        F.sum("amount").cast(TOTAL_MONEY).alias("amount"),
+        rules.exact_sum(F.col("amount"), rules.money_scale(findings)).alias("amount"),
     )
     level = (
         F.when(F.col("_gid") == 0, F.lit("cell"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlens.functions import rules
 from freightlens.functions.rules import TOTAL_MONEY
 from freightlens.operators import line_items
 
@@ -30,19 +31,19 @@ def invoice_overbilling(bills: DataFrame, rated: DataFrame, invoices: DataFrame)
     as in the carrier reports). Both sides are one row per invoice before
     they are joined.
     """
+    scale = rules.money_scale(bills)
     billed = (
         bills.where(F.col("invoice_id").isNotNull())
         .groupBy("invoice_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.sum(
+            rules.exact_sum(
                 _zero_if_null("billed_rate")
                 + _zero_if_null("cod_charge")
                 + _zero_if_null("rto_charge")
-                + _zero_if_null("misc_charges")
-            )
-            .cast(TOTAL_MONEY)
-            .alias("billed_total"),
+                + _zero_if_null("misc_charges"),
+                scale,
+            ).alias("billed_total"),
         )
     )
     priced = (
@@ -50,8 +51,8 @@ def invoice_overbilling(bills: DataFrame, rated: DataFrame, invoices: DataFrame)
         .where(F.col("invoice_id").isNotNull())
         .groupBy("invoice_id")
         .agg(
-            F.sum("total_overbilling").cast(TOTAL_MONEY).alias("overbilling"),
-            (F.sum("row_over") - F.sum("row_under")).cast(TOTAL_MONEY).alias("net"),
+            rules.exact_sum(F.col("total_overbilling"), scale).alias("overbilling"),
+            rules.exact_sum(F.col("row_over") - F.col("row_under"), scale).alias("net"),
         )
     )
     heads = invoices.select("invoice_id", "carrier", "status")
@@ -71,7 +72,7 @@ def invoice_payout_holds(bills: DataFrame, invoices: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count(F.when(F.col("blocked"), 1)).alias("blocked_lines"),
-            F.sum("disputed_amount").alias("disputed_amount"),
+            rules.exact_sum(F.col("disputed_amount"), rules.money_scale(bills)).alias("disputed_amount"),
         )
     )
     out = invoices.join(gated, "invoice_id", "left")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlens.functions import rules
 from freightlens.functions.rules import TOTAL_MONEY
 from freightlens.functions.sizing import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
@@ -127,7 +128,7 @@ def duplicate_awb_billing(bills: DataFrame) -> DataFrame:
     per_awb = lines.groupBy("awb_number").agg(
         F.count_distinct("line_id").alias("lines"),
         F.count_distinct("carrier").alias("carriers"),
-        F.sum("billed_rate").cast(TOTAL_MONEY).alias("billed_total"),
+        rules.exact_sum(F.col("billed_rate"), rules.money_scale(lines)).alias("billed_total"),
         F.min("billed_at").alias("first_billed_at"),
         F.max("billed_at").alias("last_billed_at"),
     )
@@ -160,7 +161,8 @@ def orphan_invoice_lines(
     join against the invoice keys never sees a hot invoice's lines.
     """
     per_invoice = bills.groupBy("carrier", "invoice_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("billed_rate").alias("billed")
+        F.count(F.lit(1)).alias("lines"),
+        rules.exact_sum(F.col("billed_rate"), rules.money_scale(bills)).alias("billed"),
     )
     known = bounded_broadcast(invoices.select("invoice_id").distinct(), broadcast_rows)
     missing_ref = per_invoice.where(F.col("invoice_id").isNull()).withColumn(

@@ -19,9 +19,9 @@ from freightlens.functions.rules import TOTAL_MONEY
 from freightlens.operators import line_items
 
 
-def _money_sum(col: Column | str) -> Column:
+def _money_sum(col: Column | str, scale: int = 2) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(F.sum(c), 2).cast(TOTAL_MONEY)
+    return rules.exact_sum(c, scale)
 
 
 def rank_by(df: DataFrame, total: str, tie: str = "carrier", nulls_first: bool = False) -> DataFrame:
@@ -41,7 +41,8 @@ EXCLUSIVE_REPORT_COLUMNS = (*rules.EXCLUSIVE_COLUMNS, "total_overbilling")
 
 def exclusive_sums(items: DataFrame, by: Sequence[str] = ("carrier",), lines: bool = False) -> DataFrame:
     """Sum the exclusive amounts of line items by ``by``."""
-    aggs = [_money_sum(c).alias(c) for c in EXCLUSIVE_REPORT_COLUMNS]
+    scale = rules.money_scale(items)
+    aggs = [_money_sum(c, scale).alias(c) for c in EXCLUSIVE_REPORT_COLUMNS]
     if lines:
         aggs.insert(0, F.count(F.lit(1)).alias("lines"))
     return items.groupBy(*by).agg(*aggs)
@@ -81,8 +82,9 @@ def carrier_signed_audit(rated: DataFrame, by: Sequence[str] = ("carrier",)) ->
     totals, so a line with a NULL delta adds its fees to the fee columns only.
     """
     items = line_items.with_signed_amounts(rated)
+    scale = rules.money_scale(items)
     return items.groupBy(*by).agg(
-        *[_money_sum(c).alias(c) for c in (*rules.SIGNED_COLUMNS, "total_overcharge")]
+        *[_money_sum(c, scale).alias(c) for c in (*rules.SIGNED_COLUMNS, "total_overcharge")]
     )
 
 
@@ -99,7 +101,7 @@ def signed_carrier_audit(rated: DataFrame) -> DataFrame:
 def findings_cells(findings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Findings summed by (category, carrier): the cells every view filters."""
     return findings.groupBy(*by, "overbilling_type", "carrier").agg(
-        _money_sum("amount").alias("amount")
+        _money_sum("amount", rules.money_scale(findings)).alias("amount")
     )
 
 
@@ -111,8 +113,9 @@ def exclusive_cells(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     negative, so this equals summing the findings ledger by (label, carrier),
     at the cost of one narrow aggregate instead of a per-line explode.
     """
+    scale = rules.money_scale(items)
     sums = items.groupBy(*by, "carrier").agg(
-        *[F.sum(c).alias(c) for c in rules.EXCLUSIVE_COLUMNS]
+        *[_money_sum(c, scale).alias(c) for c in rules.EXCLUSIVE_COLUMNS]
     )
     pairs = F.array(
         *[
@@ -139,14 +142,15 @@ def overbilling_matrix(findings: DataFrame, carriers: Sequence[str]) -> DataFram
     lowered = [c.lower() for c in carriers]
     if len(set(lowered)) != len(lowered):
         raise ValueError("carrier names that differ only by case cannot become columns")
+    scale = rules.money_scale(findings)
     aggs = [
         F.coalesce(
-            _money_sum(F.when(F.col("carrier") == F.lit(c), F.col("amount"))),
+            _money_sum(F.when(F.col("carrier") == F.lit(c), F.col("amount")), scale),
             F.lit(0).cast(TOTAL_MONEY),
         ).alias(c)
         for c in carriers
     ]
-    aggs.append(_money_sum("amount").alias("Total Overbilling"))
+    aggs.append(_money_sum("amount", scale).alias("Total Overbilling"))
     matrix = findings.groupBy("overbilling_type").agg(*aggs)
     return matrix.withColumn(
         "position", rules.category_label_position(F.col("overbilling_type"))
@@ -194,16 +198,16 @@ def _split_conditions() -> dict[str, Column]:
     }
 
 
-def _when_sum(cond: Column, value: Column) -> Column:
-    return _money_sum(F.when(cond, value).otherwise(F.lit(0)))
-
-
-def reconciliation_aggregates() -> list[Column]:
+def reconciliation_aggregates(scale: int = 2) -> list[Column]:
     """The twelve split-policy amounts and four counts as aggregate columns.
 
     Sums are not coalesced, so an empty input gives NULL amounts (and zero
     counts), as a SQL ``SUM`` would.
     """
+
+    def _when_sum(cond: Column, value: Column) -> Column:
+        return _money_sum(F.when(cond, value).otherwise(F.lit(0)), scale)
+
     c = _split_conditions()
     wo, zo, wu, zu = c["wo"], c["zo"], c["wu"], c["zu"]
     row_over, row_under = F.col("row_over"), F.col("row_under")
@@ -211,15 +215,15 @@ def reconciliation_aggregates() -> list[Column]:
         _when_sum(c["weight_only"], wo).alias("weight_only_overcharge"),
         _when_sum(c["zone_only"], zo).alias("zone_only_overcharge"),
         _when_sum(c["both_over"], wo + zo).alias("weight_and_zone_both_overcharge"),
-        _money_sum("cod_overcharge").alias("cod_overcharge"),
-        _money_sum("rto_overcharge").alias("rto_overcharge"),
-        _money_sum("misc_overcharge").alias("misc_overcharge"),
-        _money_sum(row_over).alias("total_overcharge"),
+        _money_sum("cod_overcharge", scale).alias("cod_overcharge"),
+        _money_sum("rto_overcharge", scale).alias("rto_overcharge"),
+        _money_sum("misc_overcharge", scale).alias("misc_overcharge"),
+        _money_sum(row_over, scale).alias("total_overcharge"),
         _when_sum(c["weight_only"], wu).alias("weight_slab_undercharge"),
         _when_sum(c["zone_only"], zu).alias("zone_undercharge"),
         _when_sum(c["both_under"], wu + zu).alias("weight_and_zone_both_undercharge"),
-        _money_sum(row_under).alias("total_undercharge"),
-        F.round(F.sum(row_over) - F.sum(row_under), 2).cast(TOTAL_MONEY).alias("net_amount_owed"),
+        _money_sum(row_under, scale).alias("total_undercharge"),
+        _money_sum(row_over - row_under, scale).alias("net_amount_owed"),
         F.count(F.when(c["weight_only"] & (wo > 0), 1)).alias("weight_only_shipments"),
         F.count(F.when(c["zone_only"] & (zo > 0), 1)).alias("zone_only_shipments"),
         F.count(F.when(c["both_over"], 1)).alias("both_overcharge_shipments"),
@@ -229,7 +233,8 @@ def reconciliation_aggregates() -> list[Column]:
 
 def reconciliation_summary(rated: DataFrame) -> DataFrame:
     """One row: six overcharge categories, gross, undercharges, net, counts."""
-    return line_items.with_split_parts(rated).agg(*reconciliation_aggregates())
+    split = line_items.with_split_parts(rated)
+    return split.agg(*reconciliation_aggregates(rules.money_scale(split)))
 
 
 def discrepancy_counts(rated: DataFrame) -> DataFrame:
@@ -255,10 +260,11 @@ def reconciliation_metrics(rated: DataFrame) -> DataFrame:
 
 def split_net_sums(split: DataFrame, by: Sequence[str]) -> DataFrame:
     """Split-policy gross, undercharge and net by ``by``; never NULL."""
+    scale = rules.money_scale(split)
     return split.groupBy(*by).agg(
-        _money_sum("row_over").alias("gross"),
-        _money_sum("row_under").alias("undercharge"),
-        F.round(F.sum("row_over") - F.sum("row_under"), 2).cast(TOTAL_MONEY).alias("net"),
+        _money_sum("row_over", scale).alias("gross"),
+        _money_sum("row_under", scale).alias("undercharge"),
+        _money_sum(F.col("row_over") - F.col("row_under"), scale).alias("net"),
     )
 
 
@@ -283,12 +289,13 @@ def policy_bridge(rated: DataFrame) -> DataFrame:
     lines = line_items.with_signed_amounts(
         line_items.with_split_parts(line_items.with_exclusive_amounts(rated))
     )
+    scale = rules.money_scale(lines)
     sums = lines.groupBy("carrier").agg(
-        _money_sum("total_overbilling").alias("exclusive_total"),
-        _money_sum("row_over").alias("split_gross"),
-        _money_sum("row_under").alias("undercharge"),
-        F.round(F.sum("row_over") - F.sum("row_under"), 2).cast(TOTAL_MONEY).alias("split_net"),
-        _money_sum(F.col("total_overcharge")).alias("signed_total"),
+        _money_sum("total_overbilling", scale).alias("exclusive_total"),
+        _money_sum("row_over", scale).alias("split_gross"),
+        _money_sum("row_under", scale).alias("undercharge"),
+        _money_sum(F.col("row_over") - F.col("row_under"), scale).alias("split_net"),
+        _money_sum("total_overcharge", scale).alias("signed_total"),
     )
     return sums.select(
         "carrier",

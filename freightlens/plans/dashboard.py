@@ -76,7 +76,7 @@ def dashboard_kpis(
     """Filtered gross, undercharge as the dashboard applies it, net, top carrier."""
     lines = line_items.with_split_parts(line_items.with_exclusive_amounts(priced_bills(spark, folder)))
     cells = reports.exclusive_cells(lines)
-    under = lines.agg(F.round(F.sum("row_under"), 2).alias("total_undercharge"))
+    under = lines.agg(rules.exact_sum(F.col("row_under"), rules.money_scale(lines)).alias("total_undercharge"))
     return views.filtered_kpis(cells, sel, list(carrier_list), under)
 
 
