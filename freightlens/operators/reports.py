@@ -113,10 +113,19 @@ def exclusive_cells(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     negative, so this equals summing the findings ledger by (label, carrier),
     at the cost of one narrow aggregate instead of a per-line explode.
     """
+    return cells_from_sums(category_sums(items, by), by)
+
+
+def category_sums(items: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """Per carrier (and ``by``): the six exclusive category sums, plus ``extra``."""
     scale = rules.money_scale(items)
-    sums = items.groupBy(*by, "carrier").agg(
-        *[_money_sum(c, scale).alias(c) for c in rules.EXCLUSIVE_COLUMNS]
+    return items.groupBy(*by, "carrier").agg(
+        *[_money_sum(c, scale).alias(c) for c in rules.EXCLUSIVE_COLUMNS], *extra
     )
+
+
+def cells_from_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Turn per-carrier category sums into (label, carrier, amount) cells above 0."""
     pairs = F.array(
         *[
             F.struct(F.lit(r.label).alias("overbilling_type"), F.col(r.column).alias("amount"))

@@ -62,6 +62,11 @@ class Selection:
     def cell_filter(self) -> Column:
         return self.carrier_filter() & self.label_filter()
 
+    def label_matches(self, label: str) -> bool:
+        """The label filter evaluated for one known label."""
+        chosen = self.categories is None or label in self.categories
+        return chosen and self.search.lower() in label.lower()
+
     def everything_chosen(self, carrier_list: Sequence[str]) -> bool:
         carriers_all = self.carriers is None or set(carrier_list) <= set(self.carriers)
         categories_all = self.categories is None or set(rules.CATEGORY_LABELS) <= set(self.categories)
@@ -186,6 +191,47 @@ def filtered_kpis(
     )
 
 
+def kpis_from_category_sums(
+    sums: DataFrame,
+    sel: Selection,
+    carrier_list: Sequence[str],
+    under: str = "_under",
+) -> DataFrame:
+    """``filtered_kpis`` computed from per-carrier category sums in one pass.
+
+    ``sums`` has one row per carrier with the six exclusive category columns
+    and the carrier's undercharge in ``under``. The label choice is resolved
+    on the six known labels; the carrier choice is applied after the
+    aggregate, so the bills are read once for gross, undercharge and the top
+    carrier together. Under ``undercharge="selected"`` only the chosen
+    carriers' undercharge counts.
+    """
+    picked = [r.column for r in rules.exclusive_rules() if sel.label_matches(r.label)]
+    selected = sum((F.col(c) for c in picked[1:]), F.col(picked[0])) if picked else _zero()
+    chosen = sel.carrier_filter()
+    order = F.array(*[F.lit(c) for c in (sel.carriers or ())]) if sel.carriers else None
+    pos = F.array_position(order, F.col("carrier")).cast("int") if order is not None else F.lit(0)
+    if sel.undercharge == "selected":
+        under_sum = F.sum(F.when(chosen, F.col(under)))
+    elif sel.everything_chosen(carrier_list):
+        under_sum = F.sum(F.col(under))
+    else:
+        under_sum = _zero()
+    agg = sums.agg(
+        F.coalesce(F.sum(F.when(chosen, selected)), _zero()).alias("gross"),
+        F.coalesce(under_sum, _zero()).alias("undercharge"),
+        F.max(F.when(chosen, F.struct(selected.alias("amount"), pos.alias("position"), F.col("carrier")))).alias("best"),
+    )
+    positive = F.col("best.amount") > 0
+    return agg.select(
+        F.col("gross").cast(TOTAL_MONEY).alias("gross"),
+        F.col("undercharge").cast(TOTAL_MONEY).alias("undercharge"),
+        (F.col("gross") - F.col("undercharge")).cast(TOTAL_MONEY).alias("net"),
+        F.when(positive, F.col("best.carrier")).otherwise(F.lit("N/A")).alias("top_carrier"),
+        F.when(positive, F.col("best.amount")).otherwise(_zero()).cast(TOTAL_MONEY).alias("top_amount"),
+    )
+
+
 def matrix_with_totals(cells: DataFrame, sel: Selection, carriers: Sequence[str]) -> DataFrame:
     """Filtered matrix: one column per chosen carrier, a ``Total`` column over
     the chosen carriers only, and a ``Total Overbilling`` footer row.

@@ -75,9 +75,9 @@ def dashboard_kpis(
 ) -> DataFrame:
     """Filtered gross, undercharge as the dashboard applies it, net, top carrier."""
     lines = line_items.with_split_parts(line_items.with_exclusive_amounts(priced_bills(spark, folder)))
-    cells = reports.exclusive_cells(lines)
-    under = lines.agg(rules.exact_sum(F.col("row_under"), rules.money_scale(lines)).alias("total_undercharge"))
-    return views.filtered_kpis(cells, sel, list(carrier_list), under)
+    under_sum = rules.exact_sum(F.col("row_under"), rules.money_scale(lines)).alias("_under")
+    sums = reports.category_sums(lines, extra=[under_sum])
+    return views.kpis_from_category_sums(sums, sel, list(carrier_list))
 
 
 def filtered_matrix(
