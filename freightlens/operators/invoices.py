@@ -23,43 +23,38 @@ def _zero_if_null(col: str):
     return F.coalesce(F.col(col), F.lit(0))
 
 
-def invoice_overbilling(bills: DataFrame, rated: DataFrame, invoices: DataFrame) -> DataFrame:
+def invoice_overbilling(marked: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per invoice id of the bills: lines, amount billed, overbilling, net.
 
-    ``lines`` and ``billed_total`` count bill rows; ``overbilling`` and
-    ``net`` sum priced rows (a duplicated card key multiplies those, exactly
-    as in the carrier reports). Both sides are one row per invoice before
-    they are joined.
+    ``marked`` is priced with ``rating.resolve_rates_marked``: ``lines`` and
+    ``billed_total`` count bill rows (the row marked ``first_of_line``),
+    while ``overbilling`` and ``net`` sum every priced row, so a duplicated
+    card key multiplies the findings exactly as in the carrier reports. One
+    pass aggregates both to one row per invoice before the invoice table
+    is joined.
     """
-    scale = rules.money_scale(bills)
-    billed = (
-        bills.where(F.col("invoice_id").isNotNull())
-        .groupBy("invoice_id")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            rules.exact_sum(
-                _zero_if_null("billed_rate")
-                + _zero_if_null("cod_charge")
-                + _zero_if_null("rto_charge")
-                + _zero_if_null("misc_charges"),
-                scale,
-            ).alias("billed_total"),
-        )
+    split = line_items.with_split_parts(line_items.with_exclusive_amounts(marked))
+    scale = rules.money_scale(split)
+    first = F.col("first_of_line")
+    billed_parts = (
+        _zero_if_null("billed_rate")
+        + _zero_if_null("cod_charge")
+        + _zero_if_null("rto_charge")
+        + _zero_if_null("misc_charges")
     )
-    priced = (
-        line_items.with_split_parts(line_items.with_exclusive_amounts(rated))
-        .where(F.col("invoice_id").isNotNull())
+    per_invoice = (
+        split.where(F.col("invoice_id").isNotNull())
         .groupBy("invoice_id")
         .agg(
+            F.count(F.when(first, 1)).alias("lines"),
+            rules.exact_sum(F.when(first, billed_parts), scale).alias("billed_total"),
             rules.exact_sum(F.col("total_overbilling"), scale).alias("overbilling"),
             rules.exact_sum(F.col("row_over") - F.col("row_under"), scale).alias("net"),
         )
     )
     heads = invoices.select("invoice_id", "carrier", "status")
-    return (
-        billed.join(priced, "invoice_id", "left")
-        .join(heads, "invoice_id", "left")
-        .select("invoice_id", "carrier", "status", "lines", "billed_total", "overbilling", "net")
+    return per_invoice.join(heads, "invoice_id", "left").select(
+        "invoice_id", "carrier", "status", "lines", "billed_total", "overbilling", "net"
     )
 
 

@@ -76,21 +76,75 @@ def resolve_rates(
     ``max(1, A matches) × max(1, M matches)`` rows.
     """
     card = bounded_broadcast(scan_rate_card(card), broadcast_rows)
-    priced = lookup_billed_zone_rate(lookup_contract_rate(bills, card), card)
-    flags = rules.mismatch_flags()
-    return (
-        priced.withColumns(
+    return _with_prices(lookup_billed_zone_rate(lookup_contract_rate(bills, card), card))
+
+
+def _keyed_card_side(card: DataFrame, prefix: str) -> DataFrame:
+    """The card with one row per key and all its prices (NULL ones kept)."""
+    return card.groupBy(
+        F.col("carrier_name").alias(f"{prefix}_carrier"),
+        F.col("zone").alias(f"{prefix}_zone"),
+        F.col("weight_slab").alias(f"{prefix}_slab"),
+    ).agg(F.collect_list(F.struct(F.col("rate").alias("rate"))).alias(f"{prefix}_rates"))
+
+
+def resolve_rates_marked(
+    bills: DataFrame,
+    card: DataFrame,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """``resolve_rates`` plus ``first_of_line``: true on exactly one priced row
+    of every bill row.
+
+    The card is reduced to one row per key holding the list of its prices,
+    joined on unique keys, and the lists are exploded. The result has the
+    same rows as ``resolve_rates``; the marker lets one pass count bill rows
+    (lines, billed amounts) and priced rows (findings) together.
+    """
+    card = scan_rate_card(card)
+    a_side = bounded_broadcast(_keyed_card_side(card, "_ca"), broadcast_rows)
+    m_side = bounded_broadcast(_keyed_card_side(card, "_cm"), broadcast_rows)
+    joined = bills.join(
+        a_side,
+        (F.col("carrier") == F.col("_ca_carrier"))
+        & (F.col("destination_zone") == F.col("_ca_zone"))
+        & (F.col("actual_weight_slab") == F.col("_ca_slab")),
+        "left",
+    ).join(
+        m_side,
+        (F.col("carrier") == F.col("_cm_carrier"))
+        & (F.col("billed_zone") == F.col("_cm_zone"))
+        & (F.col("actual_weight_slab") == F.col("_cm_slab")),
+        "left",
+    )
+    exploded = (
+        joined.select("*", F.posexplode_outer("_ca_rates").alias("_ca_pos", "_ca_hit"))
+        .select("*", F.posexplode_outer("_cm_rates").alias("_cm_pos", "_cm_hit"))
+        .withColumns(
             {
-                "a_rate": F.coalesce(F.col("_ca_rate"), F.col("contracted_rate")),
-                "m_rate": F.coalesce(F.col("_cm_rate"), F.col("billed_rate")),
-                "b_rate": F.col("billed_rate"),
-                "a_from_card": F.col("_ca_rate").isNotNull(),
-                "m_from_card": F.col("_cm_rate").isNotNull(),
-                **flags,
+                "_ca_rate": F.col("_ca_hit.rate"),
+                "_cm_rate": F.col("_cm_hit.rate"),
+                "first_of_line": (F.coalesce(F.col("_ca_pos"), F.lit(0)) == 0)
+                & (F.coalesce(F.col("_cm_pos"), F.lit(0)) == 0),
             }
         )
-        .drop("_ca_rate", "_cm_rate")
     )
+    helper = [c for c in exploded.columns if c.startswith(("_ca_", "_cm_")) and c not in ("_ca_rate", "_cm_rate")]
+    return _with_prices(exploded.drop(*helper))
+
+
+def _with_prices(priced: DataFrame) -> DataFrame:
+    flags = rules.mismatch_flags()
+    return priced.withColumns(
+        {
+            "a_rate": F.coalesce(F.col("_ca_rate"), F.col("contracted_rate")),
+            "m_rate": F.coalesce(F.col("_cm_rate"), F.col("billed_rate")),
+            "b_rate": F.col("billed_rate"),
+            "a_from_card": F.col("_ca_rate").isNotNull(),
+            "m_from_card": F.col("_cm_rate").isNotNull(),
+            **flags,
+        }
+    ).drop("_ca_rate", "_cm_rate")
 
 
 def rated_shipments(rated: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def slab_label_disagreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_overbilling(spark: SparkSession, folder: str) -> DataFrame:
     t = AuditTables(spark, folder)
-    bills = t.bills()
-    return invoices.invoice_overbilling(bills, rating.resolve_rates(bills, t.rate_cards()), t.invoices())
+    marked = rating.resolve_rates_marked(t.bills(), t.rate_cards())
+    return invoices.invoice_overbilling(marked, t.invoices())
 
 
 def invoice_payout_holds(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,7 +101,8 @@ def _bills(spark, rows=LINES, scale=2):
 
 def _card(spark, rows=CARD):
     return spark.createDataFrame(
-        [(i + 1, c, z, s, D(r)) for i, (c, z, s, r) in enumerate(rows)], schemas.RATE_CARDS
+        [(i + 1, c, z, s, None if r is None else D(r)) for i, (c, z, s, r) in enumerate(rows)],
+        schemas.RATE_CARDS,
     )
 
 
@@ -193,3 +194,13 @@ def test_rounding_after_summing_versus_per_line(spark):
     assert reports.signed_carrier_audit(rated).first().total_overcharge == D("0.01")
     summary = reports.reconciliation_summary(rated).first()
     assert summary.total_overcharge == D("0.02")
+
+
+def test_marked_pricing_has_the_same_rows_and_one_mark_per_bill(spark):
+    card = _card(spark, CARD + [("Fleet Express", "Z0", "S0", "50.00"), ("Aero", "Z1", "S0", None)])
+    bills = _bills(spark, LINES + [LINES[14]])
+    plain = rating.resolve_rates(bills, card)
+    marked = rating.resolve_rates_marked(bills, card)
+    cols = list(rating.RATED_COLUMNS)
+    assert sorted(map(tuple, plain.select(cols).collect())) == sorted(map(tuple, marked.select(cols).collect()))
+    assert marked.where("first_of_line").count() == len(LINES) + 1
