@@ -119,14 +119,20 @@ def dedup_bill_lines(bills: DataFrame) -> DataFrame:
 
 
 def duplicate_awb_billing(bills: DataFrame) -> DataFrame:
-    """Waybills billed on two or more distinct lines."""
+    """Waybills billed on two or more distinct lines.
+
+    Copies of a line share its ``line_id``, so one row per (waybill, line)
+    is kept first (a partial aggregate collapses copies map-side); after that
+    every row is a distinct line and only the carrier count needs a distinct
+    aggregate.
+    """
     lines = (
         bills.where(~blank(F.col("awb_number")))
         .select("awb_number", "line_id", "carrier", "billed_rate", "billed_at")
-        .distinct()
+        .dropDuplicates(["awb_number", "line_id"])
     )
     per_awb = lines.groupBy("awb_number").agg(
-        F.count_distinct("line_id").alias("lines"),
+        F.count(F.lit(1)).alias("lines"),
         F.count_distinct("carrier").alias("carriers"),
         rules.exact_sum(F.col("billed_rate"), rules.money_scale(lines)).alias("billed_total"),
         F.min("billed_at").alias("first_billed_at"),

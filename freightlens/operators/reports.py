@@ -88,6 +88,33 @@ def carrier_signed_audit(rated: DataFrame, by: Sequence[str] = ("carrier",)) ->
     )
 
 
+def carrier_signed_monthly(rated: DataFrame) -> DataFrame:
+    """Signed overcharge per carrier and UTC billing month."""
+    monthly = rated.withColumn("month", F.trunc(F.to_date("billed_at"), "month"))
+    return carrier_signed_audit(monthly, ("carrier", "month"))
+
+
+def card_fallback_rates(rated: DataFrame) -> DataFrame:
+    """Per carrier: priced rows and how often each price fell back to the bill.
+
+    ``a_fallbacks`` counts rows whose true-zone price came from the bill's
+    contracted rate, ``m_fallbacks`` rows whose billed-zone price came from
+    the billed rate (which hides a weight error); the shares are of all
+    priced rows of the carrier.
+    """
+    counts = rated.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(~F.col("a_from_card"), 1)).alias("a_fallbacks"),
+        F.count(F.when(~F.col("m_from_card"), 1)).alias("m_fallbacks"),
+    )
+    return counts.withColumns(
+        {
+            "a_fallback_share": F.col("a_fallbacks") / F.col("rows"),
+            "m_fallback_share": F.col("m_fallbacks") / F.col("rows"),
+        }
+    )
+
+
 def signed_carrier_audit(rated: DataFrame) -> DataFrame:
     report = carrier_signed_audit(rated)
     return rank_by(report, "total_overcharge", nulls_first=True).select(
@@ -283,6 +310,12 @@ def debit_notes(rated: DataFrame) -> DataFrame:
     return rank_by(sums, "net").select("carrier", "gross", "undercharge", "net", "position")
 
 
+def invoice_debit_notes(rated: DataFrame) -> DataFrame:
+    """Split-policy gross, undercharge and net per invoice and billed carrier."""
+    split = line_items.with_split_parts(rated).where(F.col("invoice_id").isNotNull())
+    return split_net_sums(split, ["invoice_id", "carrier"])
+
+
 def carrier_monthly_net(rated: DataFrame) -> DataFrame:
     split = line_items.with_split_parts(rated).withColumn(
         "month", F.trunc(F.to_date("billed_at"), "month")

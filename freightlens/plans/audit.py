@@ -83,5 +83,17 @@ def monthly_carrier_overbilling(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_carrier_overbilling(priced_bills(spark, folder))
 
 
+def carrier_signed_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.carrier_signed_monthly(priced_bills(spark, folder))
+
+
+def invoice_debit_notes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.invoice_debit_notes(priced_bills(spark, folder))
+
+
+def card_fallback_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.card_fallback_rates(priced_bills(spark, folder))
+
+
 def carrier_monthly_net(spark: SparkSession, folder: str) -> DataFrame:
     return reports.carrier_monthly_net(priced_bills(spark, folder))
