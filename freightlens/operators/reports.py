@@ -277,9 +277,8 @@ def discrepancy_counts(rated: DataFrame) -> DataFrame:
     return reconciliation_summary(rated).select(*COUNT_COLUMNS)
 
 
-# Metric names of the reconciliation list. The net keeps the name under which
-# the original report published it, ``Total_Overcharged_Amount``; gross is
-# ``total_overcharge``.
+# Metric names of the reconciliation list. The net is published as
+# ``Total_Overcharged_Amount``; gross is ``total_overcharge``.
 METRIC_NAMES = (*OVER_METRICS, *UNDER_METRICS, "Total_Overcharged_Amount")
 
 

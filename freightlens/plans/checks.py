@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,15 +187,15 @@ def sampled_carrier_overbilling(
     bills = AuditTables(spark, folder).bills().sample(fraction=fraction, seed=seed)
     rated = rating.resolve_rates(bills, AuditTables(spark, folder).rate_cards())
     sums = reports.exclusive_sums(line_items.with_exclusive_amounts(rated), lines=True)
-    scale = F.lit(1.0 / fraction)
+    share = F.lit(Decimal(str(fraction)))
     estimates = [
-        F.round(F.col(c) * scale, 2).cast(TOTAL_MONEY).alias(f"est_{c}")
+        F.round(F.col(c) / share, 2).cast(TOTAL_MONEY).alias(f"est_{c}")
         for c in reports.EXCLUSIVE_REPORT_COLUMNS
     ]
     return sums.select(
         "carrier",
         F.col("lines").alias("sampled_lines"),
-        F.round(F.col("lines") * scale).cast("bigint").alias("est_lines"),
+        F.round(F.col("lines") / share).cast("bigint").alias("est_lines"),
         *estimates,
         F.lit(fraction).alias("fraction"),
     )

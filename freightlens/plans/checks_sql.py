@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality, weight, invoice and card jobs."""
+"""Check SQL (DuckDB dialect) for the quality, weight, invoice and card jobs."""
 
 from freightlens.plans.audit_sql import EXCLUSIVE_CTE, SPLIT_CTE
 

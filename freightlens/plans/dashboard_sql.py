@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard, upload and insight jobs."""
+"""Check SQL (DuckDB dialect) for the dashboard, upload and insight jobs."""
 
 from freightlens.plans.audit_sql import EXCLUSIVE_CTE, SPLIT_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final tables of the streaming jobs.
+"""Check SQL (DuckDB dialect) for the final tables of the streaming jobs.
 
 A stream over the whole bill table must end with the same rows as the batch
 computation, so these restate the batch result.

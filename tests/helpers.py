@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare row multisets."""
+"""Comparison helpers: run check SQL in DuckDB and compare row multisets."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ def assert_same_rows(df, folder: str, sql: str, ignore: tuple[str, ...] = ()):
     d_cols, d_rows = duckdb_rows(folder, sql)
     keep = [c for c in s_cols if c not in ignore]
     missing = [c for c in keep if c not in d_cols]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"SQL result lacks columns {missing}"
     si = [s_cols.index(c) for c in keep]
     di = [d_cols.index(c) for c in keep]
     sc = Counter(_key([r[i] for i in si]) for r in s_rows)
@@ -65,7 +65,7 @@ def assert_same_rows(df, folder: str, sql: str, ignore: tuple[str, ...] = ()):
     only_s = list((sc - dc).elements())[:5]
     only_d = list((dc - sc).elements())[:5]
     assert sc == dc, (
-        f"{len(s_rows)} spark rows vs {len(d_rows)} reference rows; "
-        f"only in spark: {only_s}; only in reference: {only_d}"
+        f"{len(s_rows)} spark rows vs {len(d_rows)} SQL rows; "
+        f"only in spark: {only_s}; only in SQL: {only_d}"
     )
     return s_rows
