@@ -258,3 +258,18 @@ def exact_sum(amount: Column, scale: int = 2) -> Column:
     units = (amount * F.lit(Decimal(10**scale))).cast("long")
     total = F.sum(units).cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))
     return F.round(total, 2).cast(TOTAL_MONEY)
+
+
+# ------------------------------------------------------------- calendar
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_month(ts: Column) -> Column:
+    """First day of the UTC calendar month of an instant."""
+    return F.trunc(utc_date(ts), "month")

@@ -79,7 +79,7 @@ def invoice_payout_holds(bills: DataFrame, invoices: DataFrame) -> DataFrame:
         F.coalesce(F.col("blocked_lines"), F.lit(0)).cast("bigint").alias("blocked_lines"),
         F.coalesce(F.col("disputed_amount"), F.lit(0)).cast(TOTAL_MONEY).alias("disputed_amount"),
         (F.coalesce(F.col("blocked_lines"), F.lit(0)) > 0).alias("hold"),
-        F.date_add(F.to_date("received_at"), F.col("payment_terms_days")).alias("due_date"),
+        F.date_add(rules.utc_date(F.col("received_at")), F.col("payment_terms_days")).alias("due_date"),
     )
 
 

@@ -13,11 +13,10 @@ batch rewrites the same folder from the same predecessor.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens.functions import rules
 from freightlens.operators.quality import blank
 
 LEDGER_COLUMNS = ("awb_number", "line_id", "invoice_id", "carrier", "billed_rate", "ingested_at")
@@ -26,7 +25,7 @@ _VALUES = LEDGER_COLUMNS[1:]
 
 def batch_key(unit: str = "day") -> Column:
     """The UTC calendar day (or the week or month holding it) of ingestion."""
-    day = F.to_date("ingested_at")
+    day = rules.utc_date(F.col("ingested_at"))
     if unit == "day":
         return day
     if unit in ("week", "month"):
@@ -104,23 +103,25 @@ def merge_in_batches(
     bills: DataFrame,
     root: str,
     unit: str = "day",
-    keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Cut ``bills`` into ingestion batches and merge them in key order.
 
+    The bills are written once, partitioned by batch key, so each merge
+    reads only its own partition folder instead of rescanning the table.
     Only the list of batch keys (one per day, week or month) reaches the
     Spark driver; every merge is a distributed job over the batch and the
     previous state. Returns the final ledger table.
     """
-    keyed = bills.withColumn("_batch", batch_key(unit).cast("string"))
-    if keys is None:
-        keys = [r[0] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
+    staged = f"{root.rstrip('/')}/batches"
+    bills.withColumn("_batch", batch_key(unit).cast("string")).write.partitionBy("_batch").parquet(staged)
+    arrived = spark.read.parquet(staged)
+    keys = [r[0] for r in arrived.select("_batch").distinct().orderBy("_batch").collect()]
     ledger = BillLedger(spark, root)
     previous = None
     for key in keys:
-        batch = keyed.where(F.col("_batch") == key).drop("_batch")
-        ledger.merge(batch, key, previous)
-        previous = key
+        batch = arrived.where(F.col("_batch") == key).drop("_batch")
+        ledger.merge(batch, str(key), previous)
+        previous = str(key)
     if previous is None:
         schema = bills.select(*LEDGER_COLUMNS).schema.add("versions", "bigint")
         return spark.createDataFrame([], schema)

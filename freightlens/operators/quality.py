@@ -148,7 +148,7 @@ def late_bill_arrivals(bills: DataFrame, late_after_seconds: int = LATE_AFTER_SE
     """Per carrier and UTC billing month: lines, late lines, worst delay."""
     delay_us = F.unix_micros("ingested_at") - F.unix_micros("billed_at")
     return (
-        bills.withColumn("month", F.trunc(F.to_date("billed_at"), "month"))
+        bills.withColumn("month", rules.utc_month(F.col("billed_at")))
         .groupBy("carrier", "month")
         .agg(
             F.count(F.lit(1)).alias("lines"),

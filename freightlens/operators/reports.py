@@ -67,7 +67,7 @@ def carrier_overbilling_report(rated: DataFrame) -> DataFrame:
 def monthly_carrier_overbilling(rated: DataFrame) -> DataFrame:
     """Exclusive overbilling per carrier and UTC billing month."""
     items = line_items.with_exclusive_amounts(rated).withColumn(
-        "month", F.trunc(F.to_date("billed_at"), "month")
+        "month", rules.utc_month(F.col("billed_at"))
     )
     return exclusive_sums(items, ("carrier", "month"), lines=True)
 
@@ -90,7 +90,7 @@ def carrier_signed_audit(rated: DataFrame, by: Sequence[str] = ("carrier",)) ->
 
 def carrier_signed_monthly(rated: DataFrame) -> DataFrame:
     """Signed overcharge per carrier and UTC billing month."""
-    monthly = rated.withColumn("month", F.trunc(F.to_date("billed_at"), "month"))
+    monthly = rated.withColumn("month", rules.utc_month(F.col("billed_at")))
     return carrier_signed_audit(monthly, ("carrier", "month"))
 
 
@@ -317,7 +317,7 @@ def invoice_debit_notes(rated: DataFrame) -> DataFrame:
 
 def carrier_monthly_net(rated: DataFrame) -> DataFrame:
     split = line_items.with_split_parts(rated).withColumn(
-        "month", F.trunc(F.to_date("billed_at"), "month")
+        "month", rules.utc_month(F.col("billed_at"))
     )
     return split_net_sums(split, ["carrier", "month"])
 

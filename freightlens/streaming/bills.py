@@ -147,7 +147,7 @@ def daily_totals(bills: DataFrame, card: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
             rules.exact_sum(F.col("total_overbilling"), rules.money_scale(items)).alias("total_overbilling"),
         )
-        .select("carrier", F.to_date(F.col("w.start")).alias("day"), "lines", "total_overbilling")
+        .select("carrier", rules.utc_date(F.col("w.start")).alias("day"), "lines", "total_overbilling")
     )
 
 
