@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 from freightlens.functions.sizing import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 
-def assign_weight_slab(
+def with_assigned_slab(
     bills: DataFrame, tiers: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """One row per fitting tier (``assigned_slab``), or one with NULL if none.
-
-    Overlapping tiers give a line several rows. ``label_agrees`` compares the
-    assigned slab with the billed true-slab label exactly.
-    """
+    """Every bill column plus ``assigned_slab``: one row per fitting tier, or
+    one row with NULL when no tier fits."""
     side = bounded_broadcast(
         tiers.select(
             F.col("carrier_name").alias("_t_carrier"),
@@ -36,7 +33,18 @@ def assign_weight_slab(
         & (F.col("actual_weight_g") > F.col("_t_lower"))
         & (F.col("actual_weight_g") <= F.col("_t_upper"))
     )
-    joined = bills.join(side, cond, "left")
+    return bills.join(side, cond, "left").drop("_t_carrier", "_t_lower", "_t_upper")
+
+
+def assign_weight_slab(
+    bills: DataFrame, tiers: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """One row per fitting tier (``assigned_slab``), or one with NULL if none.
+
+    Overlapping tiers give a line several rows. ``label_agrees`` compares the
+    assigned slab with the billed true-slab label exactly.
+    """
+    joined = with_assigned_slab(bills, tiers, broadcast_rows)
     return joined.select(
         "line_id",
         "carrier",
@@ -47,6 +55,21 @@ def assign_weight_slab(
     )
 
 
+def weight_verified_bills(
+    bills: DataFrame, tiers: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Bills whose true slab is the tier that fits the measured weight.
+
+    The labelled true slab is kept where no tier fits (no weight, no tiers
+    for the carrier, weight outside every tier); overlapping tiers give one
+    line per fitting tier, as in ``assign_weight_slab``.
+    """
+    assigned = with_assigned_slab(bills, tiers, broadcast_rows)
+    return assigned.withColumn(
+        "actual_weight_slab", F.coalesce(F.col("assigned_slab"), F.col("actual_weight_slab"))
+    ).drop("assigned_slab")
+
+
 def slab_label_disagreement(assigned: DataFrame) -> DataFrame:
     """Per carrier: rows, rows with no tier, rows whose label disagrees."""
     return assigned.groupBy("carrier").agg(

@@ -74,6 +74,13 @@ def assign_weight_slab(spark: SparkSession, folder: str) -> DataFrame:
     return weights.assign_weight_slab(t.bills(), t.weight_tiers())
 
 
+def weight_verified_overbilling(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship report with true slabs taken from measured weights."""
+    t = AuditTables(spark, folder)
+    verified = weights.weight_verified_bills(t.bills(), t.weight_tiers())
+    return reports.carrier_overbilling_report(rating.resolve_rates(verified, t.rate_cards()))
+
+
 def slab_label_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     return weights.slab_label_disagreement(assign_weight_slab(spark, folder))
 

@@ -229,3 +229,22 @@ ranked AS (
 )
 SELECT awb_number, line_id, invoice_id, carrier, billed_rate, ingested_at, CAST(versions AS BIGINT) AS versions
 FROM ranked WHERE rn = 1"""
+
+WEIGHT_VERIFIED_OVERBILLING_SQL = "WITH verified AS (" + """
+  SELECT b.* REPLACE (COALESCE(t.weight_slab, b.actual_weight_slab) AS actual_weight_slab)
+  FROM freight_bills b LEFT JOIN weight_tiers t
+    ON t.carrier_name = b.carrier AND b.actual_weight_g > t.lower_g AND b.actual_weight_g <= t.upper_g
+), """ + EXCLUSIVE_CTE.replace("FROM freight_bills b", "FROM verified b") + """,
+agg AS (
+  SELECT carrier,
+    CAST(SUM(weight_slab_overbilling) AS DECIMAL(38,2)) AS weight_slab_overbilling,
+    CAST(SUM(zone_overbilling) AS DECIMAL(38,2)) AS zone_overbilling,
+    CAST(SUM(weight_and_zone_overbilling) AS DECIMAL(38,2)) AS weight_and_zone_overbilling,
+    CAST(SUM(cod_overbilling) AS DECIMAL(38,2)) AS cod_overbilling,
+    CAST(SUM(rto_overbilling) AS DECIMAL(38,2)) AS rto_overbilling,
+    CAST(SUM(misc_overbilling) AS DECIMAL(38,2)) AS misc_overbilling,
+    CAST(SUM(total_overbilling) AS DECIMAL(38,2)) AS total_overbilling
+  FROM excl GROUP BY carrier
+)
+SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY total_overbilling DESC, carrier) AS INTEGER) AS position
+FROM agg"""

@@ -19,6 +19,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster. Reports shuffle only partial
+# aggregates (a few rows per carrier, month or invoice per task), and the
+# line-level outputs are map-only, so scans dominate: large file splits keep
+# task counts sane over 100 TB, and adaptive execution picks the final
+# shuffle width and splits skewed join partitions.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+}
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "freightlens",

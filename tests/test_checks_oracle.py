@@ -25,6 +25,7 @@ CASES = [
     (checks.current_rate_card_from_feed, checks_sql.CURRENT_RATE_CARD_FROM_FEED_SQL),
     (checks.rate_card_version_diff, checks_sql.RATE_CARD_VERSION_DIFF_SQL),
     (checks.audit_with_uploaded_cards, checks_sql.AUDIT_WITH_UPLOADED_CARDS_SQL),
+    (checks.weight_verified_overbilling, checks_sql.WEIGHT_VERIFIED_OVERBILLING_SQL),
 ]
 
 
