@@ -79,13 +79,24 @@ def resolve_rates(
     return _with_prices(lookup_billed_zone_rate(lookup_contract_rate(bills, card), card))
 
 
-def _keyed_card_side(card: DataFrame, prefix: str) -> DataFrame:
-    """The card with one row per key and all its prices (NULL ones kept)."""
-    return card.groupBy(
+def _keyed_card(card: DataFrame) -> DataFrame:
+    """The card with one row per key and all its prices (NULL ones kept).
+
+    A key's list holds its duplicate card rows only, so it stays as small as
+    the card itself.
+    """
+    return card.groupBy("carrier_name", "zone", "weight_slab").agg(
+        F.collect_list(F.struct(F.col("rate").alias("rate"))).alias("rates")
+    )
+
+
+def _keyed_side(keyed: DataFrame, prefix: str) -> DataFrame:
+    return keyed.select(
         F.col("carrier_name").alias(f"{prefix}_carrier"),
         F.col("zone").alias(f"{prefix}_zone"),
         F.col("weight_slab").alias(f"{prefix}_slab"),
-    ).agg(F.collect_list(F.struct(F.col("rate").alias("rate"))).alias(f"{prefix}_rates"))
+        F.col("rates").alias(f"{prefix}_rates"),
+    )
 
 
 def resolve_rates_marked(
@@ -101,9 +112,9 @@ def resolve_rates_marked(
     same rows as ``resolve_rates``; the marker lets one pass count bill rows
     (lines, billed amounts) and priced rows (findings) together.
     """
-    card = scan_rate_card(card)
-    a_side = bounded_broadcast(_keyed_card_side(card, "_ca"), broadcast_rows)
-    m_side = bounded_broadcast(_keyed_card_side(card, "_cm"), broadcast_rows)
+    keyed = bounded_broadcast(_keyed_card(scan_rate_card(card)), broadcast_rows)
+    a_side = _keyed_side(keyed, "_ca")
+    m_side = _keyed_side(keyed, "_cm")
     joined = bills.join(
         a_side,
         (F.col("carrier") == F.col("_ca_carrier"))
