@@ -58,6 +58,23 @@ def merge_lines(ledger: DataFrame | None, seen: DataFrame | None, batch: DataFra
     return new_ledger, pairs.distinct()
 
 
+def current_lines(bills: DataFrame) -> DataFrame:
+    """Every column of each waybill's current line, the one the ledger keeps.
+
+    The same rule as ``merge_lines`` (latest ``ingested_at``, ties to the
+    larger ``line_id``) applied to all the lines at once, so the result equals
+    the merged ledger whatever the batches were. ``max_by`` combines partially
+    before the shuffle, so a waybill billed many times costs one row per task;
+    lines without a waybill are left out, as the ledger quarantines them.
+    """
+    named, _ = split_named(bills)
+    values = [c for c in bills.columns if c != "awb_number"]
+    latest = named.groupBy("awb_number").agg(
+        F.max_by(F.struct(*values), F.struct("ingested_at", "line_id")).alias("_v")
+    )
+    return latest.select(*[F.col(f"_v.{c}").alias(c) if c in values else F.col(c) for c in bills.columns])
+
+
 def with_versions(ledger: DataFrame, seen: DataFrame) -> DataFrame:
     """The ledger with ``versions`` = distinct line ids seen per waybill."""
     versions = seen.groupBy("awb_number").agg(F.count(F.lit(1)).alias("versions"))

@@ -221,3 +221,14 @@ def merge_bill_ledger(spark: SparkSession, folder: str, unit: str = LEDGER_BATCH
     return ledger.merge_in_batches(
         spark, AuditTables(spark, folder).bills(), job_dir(spark, "bill_ledger"), unit
     )
+
+
+def ledger_current_overbilling(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship report over the ledger's current line per waybill.
+
+    A waybill billed again replaces its earlier lines, so a re-billed waybill
+    counts once, at its latest figures; lines without a waybill are left out.
+    """
+    t = AuditTables(spark, folder)
+    current = ledger.current_lines(t.bills())
+    return reports.carrier_overbilling_report(rating.resolve_rates(current, t.rate_cards()))

@@ -1,6 +1,6 @@
 """Check SQL (DuckDB dialect) for the quality, weight, invoice and card jobs."""
 
-from freightlens.plans.audit_sql import EXCLUSIVE_CTE, SPLIT_CTE
+from freightlens.plans.audit_sql import CARRIER_OVERBILLING_REPORT_SQL, EXCLUSIVE_CTE, SPLIT_CTE
 
 RATE_CARD_COVERAGE_GAPS_SQL = """
 WITH lookups AS (
@@ -248,3 +248,11 @@ agg AS (
 )
 SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY total_overbilling DESC, carrier) AS INTEGER) AS position
 FROM agg"""
+
+LEDGER_CURRENT_OVERBILLING_SQL = r"""WITH current_lines AS (
+  SELECT * FROM freight_bills
+  WHERE awb_number IS NOT NULL AND regexp_replace(awb_number, '^\s+|\s+$', '', 'g') <> ''
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY awb_number ORDER BY ingested_at DESC, line_id DESC) = 1
+), """ + CARRIER_OVERBILLING_REPORT_SQL.removeprefix("WITH ").replace(
+    "FROM freight_bills b", "FROM current_lines b"
+)

@@ -26,6 +26,7 @@ CASES = [
     (checks.rate_card_version_diff, checks_sql.RATE_CARD_VERSION_DIFF_SQL),
     (checks.audit_with_uploaded_cards, checks_sql.AUDIT_WITH_UPLOADED_CARDS_SQL),
     (checks.weight_verified_overbilling, checks_sql.WEIGHT_VERIFIED_OVERBILLING_SQL),
+    (checks.ledger_current_overbilling, checks_sql.LEDGER_CURRENT_OVERBILLING_SQL),
 ]
 
 

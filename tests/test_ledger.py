@@ -44,3 +44,9 @@ def test_unnamed_lines_are_quarantined(spark, odd, scratch_dir):
     quarantined = spark.read.parquet(f"{scratch_dir}/q/quarantine/batch=all")
     expected = bills.where(F.col("awb_number").isNull() | (F.trim(F.col("awb_number")) == "")).count()
     assert quarantined.count() == expected
+
+
+def test_current_lines_equal_the_merged_ledger(spark, odd):
+    merged = checks.merge_bill_ledger(spark, odd).drop("versions")
+    current = ledger.current_lines(AuditTables(spark, odd).bills()).select(*ledger.LEDGER_COLUMNS)
+    assert sorted(spark_rows(current)[1]) == sorted(spark_rows(merged)[1])
