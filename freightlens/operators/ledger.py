@@ -13,6 +13,8 @@ batch rewrites the same folder from the same predecessor.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from freightlens.operators.quality import blank
 
 LEDGER_COLUMNS = ("awb_number", "line_id", "invoice_id", "carrier", "billed_rate", "ingested_at")
 _VALUES = LEDGER_COLUMNS[1:]
+LEDGER_KEYS = ("awb_number", "line_id", "ingested_at")
 
 
 def batch_key(unit: str = "day") -> Column:
@@ -58,21 +61,28 @@ def merge_lines(ledger: DataFrame | None, seen: DataFrame | None, batch: DataFra
     return new_ledger, pairs.distinct()
 
 
-def current_lines(bills: DataFrame) -> DataFrame:
-    """Every column of each waybill's current line, the one the ledger keeps.
+def current_lines(bills: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each waybill's current line, the one the ledger keeps.
 
     The same rule as ``merge_lines`` (latest ``ingested_at``, ties to the
     larger ``line_id``) applied to all the lines at once, so the result equals
     the merged ledger whatever the batches were. ``max_by`` combines partially
     before the shuffle, so a waybill billed many times costs one row per task;
     lines without a waybill are left out, as the ledger quarantines them.
+
+    ``columns`` (default: all) are the columns to keep besides the waybill,
+    line id and ingestion time. The optimizer cannot prune fields of the
+    struct carried through ``max_by``, so naming only what the caller needs
+    keeps the scan and the shuffle narrow.
     """
-    named, _ = split_named(bills)
-    values = [c for c in bills.columns if c != "awb_number"]
+    wanted = list(bills.columns) if columns is None else list(columns)
+    keep = ["awb_number", "line_id", "ingested_at", *[c for c in wanted if c not in LEDGER_KEYS]]
+    named, _ = split_named(bills.select(*keep))
+    values = keep[1:]
     latest = named.groupBy("awb_number").agg(
         F.max_by(F.struct(*values), F.struct("ingested_at", "line_id")).alias("_v")
     )
-    return latest.select(*[F.col(f"_v.{c}").alias(c) if c in values else F.col(c) for c in bills.columns])
+    return latest.select("awb_number", *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def with_versions(ledger: DataFrame, seen: DataFrame) -> DataFrame:

@@ -32,6 +32,24 @@ RATED_COLUMNS = (
     "zone_wrong",
 )
 
+# Bill columns that pricing and the line-item rules read.
+PRICING_INPUT_COLUMNS = (
+    "line_id",
+    "awb_number",
+    "carrier",
+    "payment_mode",
+    "delivered",
+    "actual_weight_slab",
+    "billed_weight_slab",
+    "destination_zone",
+    "billed_zone",
+    "contracted_rate",
+    "billed_rate",
+    "cod_charge",
+    "rto_charge",
+    "misc_charges",
+)
+
 
 def _card_side(card: DataFrame, prefix: str) -> DataFrame:
     return card.select(

@@ -230,5 +230,5 @@ def ledger_current_overbilling(spark: SparkSession, folder: str) -> DataFrame:
     counts once, at its latest figures; lines without a waybill are left out.
     """
     t = AuditTables(spark, folder)
-    current = ledger.current_lines(t.bills())
+    current = ledger.current_lines(t.bills(), rating.PRICING_INPUT_COLUMNS)
     return reports.carrier_overbilling_report(rating.resolve_rates(current, t.rate_cards()))

@@ -50,3 +50,11 @@ def test_current_lines_equal_the_merged_ledger(spark, odd):
     merged = checks.merge_bill_ledger(spark, odd).drop("versions")
     current = ledger.current_lines(AuditTables(spark, odd).bills()).select(*ledger.LEDGER_COLUMNS)
     assert sorted(spark_rows(current)[1]) == sorted(spark_rows(merged)[1])
+
+
+def test_current_lines_keep_only_named_columns(spark, odd):
+    bills = AuditTables(spark, odd).bills()
+    narrow = ledger.current_lines(bills, ("carrier", "billed_rate"))
+    assert narrow.columns == ["awb_number", "line_id", "ingested_at", "carrier", "billed_rate"]
+    full = ledger.current_lines(bills).select(*narrow.columns)
+    assert sorted(spark_rows(narrow)[1]) == sorted(spark_rows(full)[1])

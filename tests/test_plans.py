@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from freightlens.plans import audit, dashboard
+from freightlens.plans import audit, checks, dashboard
 
 
 def _formatted(df) -> str:
@@ -19,10 +19,11 @@ REPORTS = [
     lambda spark, folder: audit.reports.carrier_overbilling_report(audit.priced_bills(spark, folder)),
     dashboard.overbilling_matrix,
     audit.reconciliation_metrics,
+    checks.ledger_current_overbilling,
 ]
 
 
-@pytest.mark.parametrize("job", REPORTS, ids=["signed", "exclusive", "matrix", "metrics"])
+@pytest.mark.parametrize("job", REPORTS, ids=["signed", "exclusive", "matrix", "metrics", "ledger"])
 def test_single_scan_broadcast_and_no_python(spark, sf001, job):
     df = job(spark, sf001)
     df.collect()
