@@ -115,6 +115,13 @@ def _places(kinds: list[str]) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["mark"], s["start"], s["end"])), ",")
 
 
+def _disclosure(n_all: float, n_term: Column) -> Column:
+    """Part of an entity's information that a term in ``n_term`` documents gives away."""
+    p_entity = F.least(F.col("n_entity") / n_all, F.lit(0.999999))
+    p_given_term = F.least(F.col("n_both") / n_term, F.lit(1.0))
+    return 1 - F.log(p_given_term) / F.log(p_entity)
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text") -> DataFrame:
     """Terms that disclose too much about an entity: ``entity``, ``term``, ``disclosure``.
 
@@ -140,14 +147,24 @@ def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text") -
     beside.write.parquet(path)
     beside = spark.read.schema(beside.schema).parquet(path)
 
-    holders = beside.groupBy("entity", "id", "text_hash").agg(F.lit(1).alias("one")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+    texts = ["id", "text_hash"]
+    holders = beside.select("entity", *texts).distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    terms = beside.select("entity", *texts, F.explode("terms").alias("term")).groupBy("entity", "term", *texts).agg(F.lit(1).alias("one"))
     pairs = (
-        beside.select("entity", "text_hash", "id", F.explode("terms").alias("term"))
-        .groupBy("entity", "term", "text_hash", "id").agg(F.lit(1).alias("one"))
-        .groupBy("entity", "term", "text_hash").agg(F.count("*").alias("documents"))
+        terms.groupBy("entity", "term", "text_hash").agg(F.count("*").alias("documents"))
         .groupBy("entity", "term").agg(F.sum("documents").alias("n_both"), F.count("*").alias("texts"))
         .filter(F.col("texts") >= MIN_TEXTS)
     )
+    # A term is in at least as many documents as hold it beside any entity. What
+    # discloses too little even by that count needs no count over all words.
+    n_beside = terms.select("term", *texts).distinct().groupBy("term").agg(F.count("*").alias("n_beside"))
+    n_all = float(max(docs.count(), 2))
+    pairs = (
+        pairs.join(holders, "entity")
+        .join(n_beside, "term")
+        .filter(_disclosure(n_all, F.col("n_beside")) >= DISCLOSURE)
+        .select("entity", "term", "n_both", "n_entity")
+    )
     path = job_dir(spark, "entity-terms")
     pairs.write.parquet(path)
     pairs = spark.read.schema(pairs.schema).parquet(path)
@@ -159,13 +176,9 @@ def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text") -
         .groupBy("term")
         .agg(F.count("*").alias("n_term"))
     )
-    n_all = float(max(docs.count(), 2))
-    p_entity = F.least(F.col("n_entity") / n_all, F.lit(0.999999))
-    p_given_term = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
     return (
-        pairs.join(holders, "entity")
-        .join(n_term, "term")
-        .select("entity", "term", (1 - F.log(p_given_term) / F.log(p_entity)).alias("disclosure"))
+        pairs.join(n_term, "term")
+        .select("entity", "term", _disclosure(n_all, F.col("n_term")).alias("disclosure"))
         .filter(F.col("disclosure") >= DISCLOSURE)
     )
 
