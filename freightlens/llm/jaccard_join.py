@@ -13,6 +13,8 @@ every text with every other:
    no more than the linking distance. So the region falls into rings of that
    width around the pivot, members are copied into the neighbouring rings, and
    each ring is joined like a region of its own, with more pivots each time.
+   Most distances are first bounded from below by small histograms of the sets'
+   hashes, and only those that may be short are measured.
 4. A region is done when links connect all its members.
 
 No link is missed, however large a region is.
@@ -36,6 +38,10 @@ SHINGLE = 5
 # Texts are linked when 100 * common shingles >= SIMILAR * all their shingles.
 SIMILAR = 75
 RINGS = 100 // (100 - SIMILAR)
+# Rings from this one on are kept as one: their distances needn't be known.
+FAR = 2
+# Pairs (24 bytes each) that are sent to all executors at once, at most.
+BROADCAST_PAIRS = 1_000_000
 # Counters that tell common shingles from rare ones, for the whole corpus.
 COUNTER_BITS = 17
 # How many times more pivots each next round has.
@@ -72,13 +78,14 @@ def _survey(batches, kind: pa.DataType):
     counts, seen = np.zeros(1 << COUNTER_BITS, np.int64), set()
     names = ["id", "size", "set", "counter", "times"]
     for batch in batches:
-        sizes, keys = [], []
+        sizes, keys, new = [], [], [np.zeros(0, np.uint64)]
         for shingles in shingle_sets(batch["text"]):
             sizes.append(len(shingles))
             keys.append(set_key(shingles))
             if keys[-1] not in seen:
                 seen.add(keys[-1])
-                np.add.at(counts, shingles >> np.uint64(64 - COUNTER_BITS), 1)
+                new.append(shingles >> np.uint64(64 - COUNTER_BITS))
+        counts += np.bincount(np.concatenate(new).astype(np.int64), minlength=len(counts))
         nothing = pa.nulls(len(sizes), pa.int64())
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), nothing, nothing], names)
     used = np.flatnonzero(counts)
@@ -113,25 +120,87 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def histogram(shingles: np.ndarray) -> np.ndarray:
+    """How many hashes fall into each of as many equal ranges as there are, or half as many."""
+    bits = max(len(shingles).bit_length() - 1, 0)
+    places = (shingles >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+    return np.minimum(np.bincount(places, minlength=1 << bits), 255).astype(np.uint8)
+
+
+def may_share(ours: np.ndarray, theirs: np.ndarray) -> int:
+    """The most shingles that two sets with these histograms can have in common."""
+    if len(ours) > len(theirs):
+        ours, theirs = theirs, ours
+    folded = theirs.reshape(len(ours), -1).sum(1, dtype=np.int64)
+    return int(np.minimum(ours, folded).sum())
+
+
+# Hashes are kept without their last three bytes. That two of a pair's hashes
+# differ only there is next to impossible, even for texts of many thousand words.
+_KEPT = 5
+
+
+def pack(shingles: np.ndarray) -> bytes:
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - _KEPT :].tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // _KEPT, 8), np.uint8)
+    wide[:, :_KEPT] = np.frombuffer(data, np.uint8).reshape(-1, _KEPT)
+    return wide.view("<u8").ravel()
+
+
+def _with_shingles(batches):
+    """A row per set: its size, histogram and shingles."""
+    seen: set[int] = set()
+    for batch in batches:
+        found = {set_key(s): s for s in shingle_sets(batch["text"])}
+        found = {key: s for key, s in found.items() if key not in seen}
+        seen |= found.keys()
+        columns = [
+            pa.array(found, pa.int64()),
+            pa.array([len(s) for s in found.values()], pa.int64()),
+            pa.array([histogram(s).tobytes() for s in found.values()], pa.binary()),
+            pa.array([pack(s) for s in found.values()], pa.binary()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["set", "size", "histogram", "shingles"])
+
+
+def _maybe_near(batches):
+    """The pairs whose distance may lie within the first ``FAR`` rings."""
+    for batch in batches:
+        near = []
+        for a, b, size_a, size_b in zip(*(batch[c].to_pylist() for c in ("ours", "theirs", "our_size", "their_size")), strict=True):
+            common = may_share(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8))
+            near.append(RINGS * common >= (RINGS - FAR) * (size_a + size_b - common))
+        yield batch.select(["set", "pivot"]).filter(pa.array(near, pa.bool_()))
+
+
+def _measure(batches):
+    """Count the ``common`` and ``total`` shingles of each pair."""
+    for batch in batches:
+        common, total = [], []
+        for both in batch["both"].to_pylist():
+            merged = np.sort(np.concatenate([unpack(s) for s in both]))
+            common.append(int((merged[1:] == merged[:-1]).sum()))
+            total.append(len(merged) - common[-1])
+        columns = [batch["set"], batch["pivot"], pa.array(common, pa.int64()), pa.array(total, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["set", "pivot", "common", "total"])
+
+
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``common`` and ``total`` shingles of each ``set`` and ``pivot``."""
-
-    def measure(batches):
-        for batch in batches:
-            common, total = [], []
-            for a, b in zip(batch["ours"], batch["theirs"], strict=True):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([a, b]))
-                common.append(int((both[1:] == both[:-1]).sum()))
-                total.append(len(both) - common[-1])
-            columns = [batch["set"], batch["pivot"], pa.array(common, pa.int64()), pa.array(total, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["set", "pivot", "common", "total"])
-
-    ours = sets.withColumnRenamed("shingles", "ours")
-    theirs = sets.select(F.col("set").alias("pivot"), F.col("shingles").alias("theirs"))
+    """``common`` and ``total`` shingles of each ``set`` and ``pivot`` that aren't far apart."""
+    ours = sets.select("set", F.col("size").alias("our_size"), F.col("histogram").alias("ours"))
+    theirs = sets.select(F.col("set").alias("pivot"), F.col("size").alias("their_size"), F.col("histogram").alias("theirs"))
+    near = pairs.join(ours, "set").join(theirs, "pivot").mapInArrow(_maybe_near, "set bigint, pivot bigint")
+    near = _stored(near, "jaccard-pairs")
+    ends = near.select("set", "pivot", F.explode(F.array("set", "pivot")).alias("end"))
     return (
-        pairs.join(ours, "set").join(theirs, "pivot").select("set", "pivot", "ours", "theirs")
-        .mapInArrow(measure, "set bigint, pivot bigint, common bigint, total bigint")
+        sets.select(F.col("set").alias("end"), "shingles")
+        .join(bounded_broadcast(ends, BROADCAST_PAIRS), "end")
+        .groupBy("set", "pivot")
+        .agg(F.collect_set("shingles").alias("both"))
+        .mapInArrow(_measure, "set bigint, pivot bigint, common bigint, total bigint")
     )
 
 
@@ -154,12 +223,12 @@ def _join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
 
         # Members that were pivots have met everyone in their region.
         met = (
-            paired.join(near, ["set", "pivot"])
+            paired.join(near, ["set", "pivot"], "left")
             .groupBy("region", "set", "home")
-            .agg(F.max(F.when(F.col("place") == 1, 1 - F.col("common") / F.col("total"))).alias("distance"))
+            .agg(F.coalesce(F.max(F.when(F.col("place") == 1, 1 - F.col("common") / F.col("total"))), F.lit(1.0)).alias("distance"))
             .join(pivots.filter(F.col("place") <= pivots_each).select("region", F.col("pivot").alias("set")), ["region", "set"], "left_anti")
             .join(roots, F.col("set") == F.col("node"), "left")
-            .select("region", "set", "home", F.floor(F.col("distance") * RINGS + 1e-9).alias("ring"), set_root.alias("root"))
+            .select("region", "set", "home", F.least(F.floor(F.col("distance") * RINGS + 1e-9), F.lit(FAR)).alias("ring"), set_root.alias("root"))
         )
         first = pivots.filter("place = 1").join(roots, F.col("pivot") == F.col("node"), "left")
         first = first.select("region", F.coalesce("root", "pivot").alias("pivot_root"))
@@ -218,12 +287,9 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     smallest = points.filter("size > 0").groupBy("set").agg(F.min("id").alias("point"))
     wanted = smallest.join(regions.select("set").distinct(), "set", "left_semi").select(F.col("point").alias("id"))
 
-    def with_shingles(batches):
-        for batch in batches:
-            found = {set_key(s): s.tobytes() for s in shingle_sets(batch["text"])}
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())], ["set", "shingles"])
-
-    chosen = texts.join(bounded_broadcast(wanted), "id", "left_semi").mapInArrow(with_shingles, "set bigint, shingles binary")
+    chosen = texts.join(bounded_broadcast(wanted), "id", "left_semi").mapInArrow(
+        _with_shingles, "set bigint, size bigint, histogram binary, shingles binary"
+    )
     links = _join_regions(regions, _stored(chosen, "shingle-sets"))
 
     ends = [smallest.select(F.col("set").alias(c), F.col("point").alias(f"{c}_point")) for c in ("set", "pivot")]

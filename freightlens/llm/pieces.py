@@ -76,7 +76,9 @@ class PieceCodec:
         self.characters = {names[i] for i in pieces if len(names[i]) == 1}
         self.unknown = min(scores, default=0.0) - UNKNOWN_PENALTY
         joined = any(SPACE in names[i].lstrip(SPACE) for i in pieces)
-        self._encode = SegmentEncoder(self._encode_all) if not joined else self._encode_all
+        after_space = lambda texts: self._encode_all([" " + t if t else "" for t in texts])
+        #: Ids of each text as 32-bit integers. A text starts as if after a space.
+        self.encode = after_space if joined else SegmentEncoder(self._encode_all, after_space=True)
 
     def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation of ``text``, in which spaces are signs."""
@@ -103,10 +105,6 @@ class PieceCodec:
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         return [np.array(self.segment(t.replace(SPACE, _OWN_SIGN).replace(" ", SPACE)), "<i4").tobytes() for t in texts]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as 32-bit integers. A text starts as if after a space."""
-        return self._encode([" " + t if t else "" for t in texts])
-
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode(errors="replace")[1:]
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 # Words remembered by a worker; beyond it, the memory starts anew.
-MEMORY = 400_000
+MEMORY = 1_000_000
 # Longer pieces are tokenised each time rather than kept.
 LONGEST_KEPT = 64
 
@@ -20,23 +20,36 @@ LONGEST_KEPT = 64
 class SegmentEncoder:
     """Turns texts into joined id bytes through ``encode``, which takes many words.
 
-    A word that follows a cut is passed with its space in front.
+    A word that follows a cut is passed with its space in front; with
+    ``after_space``, a text's first word is too.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode = encode
-        self.known: dict[str, bytes] = {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], after_space: bool = False):
+        self.encode, self.after_space = encode, after_space
+        #: Ids by word; None for what a space can't be cut off from, as it has more white space.
+        self.known: dict[str, bytes | None] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [_CUT.split(t) for t in texts]
+        split = [t.split(" ") for t in texts]
         if len(self.known) > MEMORY:
             self.known = {}
         known = self.known
-        new = list({w for words in cut for w in words[1:]} - known.keys())
-        known.update(zip(new, self.encode([" " + w for w in new]), strict=True))
-        firsts = self.encode([words[0] for words in cut])
-        joined = [first + b"".join(map(known.__getitem__, words[1:])) for first, words in zip(firsts, cut, strict=True)]
+        new = list(set().union(*split) - known.keys())
+        whole = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        known.update(dict.fromkeys(new))
+        known.update(zip(whole, self.encode([" " + w for w in whole]), strict=True))
+        firsts = [None] * len(texts) if self.after_space else self.encode([words[0] for words in split])
+        joined = []
+        for text, words, first in zip(texts, split, firsts, strict=True):
+            ids = [known[w] for w in words]
+            if first is not None:
+                ids[0] = first if known[words[0]] is not None else None
+            joined.append(b"".join(ids) if None not in ids else self._with_white_space(text))
         for w in new:
             if len(w) > LONGEST_KEPT:
                 del known[w]
         return joined
+
+    def _with_white_space(self, text: str) -> bytes:
+        first, *rest = _CUT.split(" " + text if self.after_space and text else text)
+        return b"".join(self.encode([first, *(" " + w for w in rest)]))

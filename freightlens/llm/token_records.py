@@ -18,6 +18,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from dataclasses import dataclass
 from functools import cache
 
@@ -37,7 +38,7 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 MANIFEST = "manifest.json"
 # Texts tokenised, and records checked, at once.
-BATCH = 256
+BATCH = 512
 
 
 def _zero_bytes_tables() -> list[np.ndarray]:
@@ -226,10 +227,10 @@ def byte_bpe_encoder(vocabulary: str, width: int) -> SegmentEncoder:
 
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
-    kind = f"<u{width}"
+    kind = "H" if width == 2 else "I"
 
     def encode(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return [array(kind, e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     return SegmentEncoder(encode)
 
