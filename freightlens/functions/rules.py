@@ -230,34 +230,26 @@ def category_label_position(label: Column) -> Column:
 
 # ------------------------------------------------------------------ totals
 
-# Money columns whose type tells the scale of a frame's line amounts.
-_SCALE_COLUMNS = ("b_rate", "billed_rate", "cod_charge", "misc_charges", "amount")
-
-
-def money_scale(df) -> int:
-    """Decimal places that hold every line amount of ``df`` exactly.
+def exact_sum(amount: Column) -> Column:
+    """Exact sum of decimal amounts, rounded to 2 places as ``decimal(38,2)``.
 
-    Line amounts inherit the bills' money scale (2 unless loaded finer), and
-    per-line rounded deltas have 2 places.
+    Amounts are summed at their own scale and the total is rounded once, half
+    away from zero. NULL amounts are skipped; a sum with no value is NULL.
     """
-    for name in _SCALE_COLUMNS:
-        if name in df.columns:
-            return max(2, df.schema[name].dataType.scale)
-    return 2
+    return F.round(F.sum(amount), 2).cast(TOTAL_MONEY)
 
 
-def exact_sum(amount: Column, scale: int = 2) -> Column:
-    """Exact sum of decimal amounts, rounded to 2 places as ``decimal(38,2)``.
+def share_percent(part: Column, whole: Column) -> Column:
+    """``part`` of ``whole`` in percent, rounded once, half away from zero, to one place.
 
-    Each amount becomes whole units of ``10**-scale`` in a 64-bit integer, so
-    the aggregation buffer is a plain long instead of a wide decimal; a sum
-    beyond the long range raises an error (ANSI) rather than wrapping. The
-    total is turned back into a decimal and rounded half away from zero.
-    NULL amounts are skipped; a sum with no value is NULL.
+    NULL where the whole is 0 or NULL, and where the share has more than four
+    digits before the point, as odd negative amounts can give.
     """
-    units = (amount * F.lit(Decimal(10**scale))).cast("long")
-    total = F.sum(units).cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))
-    return F.round(total, 2).cast(TOTAL_MONEY)
+    twice = 2 * F.abs(whole)
+    raised = 2000 * F.abs(part) + F.abs(whole)
+    tenths = F.try_divide(raised - F.try_mod(raised, twice), twice).try_cast("decimal(20,0)")
+    signed = F.when((part < 0) != (whole < 0), -tenths).otherwise(tenths)
+    return (signed * F.lit(Decimal("0.1"))).try_cast("decimal(5,1)")
 
 
 # ------------------------------------------------------------- calendar

@@ -23,7 +23,7 @@ def category_share(findings: DataFrame) -> DataFrame:
     Rank is by amount, ties by the fixed label order.
     """
     per_type = findings.groupBy("overbilling_type").agg(
-        rules.exact_sum(F.col("amount"), rules.money_scale(findings)).alias("amount")
+        rules.exact_sum(F.col("amount")).alias("amount")
     )
     total = F.sum("amount").over(Window.partitionBy())
     pos = rules.category_label_position(F.col("overbilling_type"))
@@ -31,7 +31,7 @@ def category_share(findings: DataFrame) -> DataFrame:
     return per_type.select(
         "overbilling_type",
         "amount",
-        F.round(F.try_divide(F.col("amount") * 100, total), 1).cast("decimal(5,1)").alias("share_pct"),
+        rules.share_percent(F.col("amount"), total).alias("share_pct"),
         F.row_number().over(rank).cast("int").alias("position"),
     )
 
@@ -42,7 +42,7 @@ def carrier_primary_driver(findings: DataFrame) -> DataFrame:
     Accepts the findings ledger or cells already summed from it.
     """
     cells = findings.groupBy("carrier", "overbilling_type").agg(
-        rules.exact_sum(F.col("amount"), rules.money_scale(findings)).alias("amount")
+        rules.exact_sum(F.col("amount")).alias("amount")
     )
     best = cells.groupBy("carrier").agg(
         F.min_by(F.struct("overbilling_type", "amount"), driver_order_key()).alias("best")
@@ -102,17 +102,15 @@ def cap_misc_charges(bills: DataFrame, cap: float | str = "0.00") -> DataFrame:
     cap_col = F.lit(cap).cast(LINE_MONEY)
     misc = F.col("misc_charges")
     allowed = F.when(misc > cap_col, cap_col).otherwise(misc)
-    scale = rules.money_scale(bills)
     sums = bills.groupBy("carrier").agg(
-        F.coalesce(rules.exact_sum(misc, scale), F.lit(0).cast(TOTAL_MONEY)).alias("billed"),
-        F.coalesce(rules.exact_sum(allowed, scale), F.lit(0).cast(TOTAL_MONEY)).alias("allowed"),
+        F.coalesce(rules.exact_sum(misc), F.lit(0).cast(TOTAL_MONEY)).alias("billed"),
+        F.coalesce(rules.exact_sum(allowed), F.lit(0).cast(TOTAL_MONEY)).alias("allowed"),
     )
     return sums.withColumn("saving", (F.col("billed") - F.col("allowed")).cast(TOTAL_MONEY))
 
 
 def _sums(items: DataFrame, columns) -> list:
-    scale = rules.money_scale(items)
-    return [rules.exact_sum(F.col(c), scale).alias(c) for c in columns]
+    return [rules.exact_sum(F.col(c)).alias(c) for c in columns]
 
 
 def zone_lane_overbilling(rated: DataFrame) -> DataFrame:
@@ -140,27 +138,41 @@ def weight_slab_transitions(rated: DataFrame) -> DataFrame:
 def payment_mode_fee_audit(bills: DataFrame) -> DataFrame:
     """Fee exposure by carrier, payment mode and delivery outcome as billed."""
     gated = line_items.with_payout_gate(bills)
-    scale = rules.money_scale(gated)
     zero = F.lit(0).cast(TOTAL_MONEY)
     return gated.groupBy("carrier", "payment_mode", "delivered").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(rules.exact_sum(F.col("cod_charge"), scale), zero).alias("cod_total"),
-        rules.exact_sum(F.col("cod_fee"), scale).alias("cod_flagged"),
-        F.coalesce(rules.exact_sum(F.col("rto_charge"), scale), zero).alias("rto_total"),
-        rules.exact_sum(F.col("rto_fee"), scale).alias("rto_flagged"),
+        F.coalesce(rules.exact_sum(F.col("cod_charge")), zero).alias("cod_total"),
+        rules.exact_sum(F.col("cod_fee")).alias("cod_flagged"),
+        F.coalesce(rules.exact_sum(F.col("rto_charge")), zero).alias("rto_total"),
+        rules.exact_sum(F.col("rto_fee")).alias("rto_flagged"),
     )
 
 
 def overbilling_rollup(findings: DataFrame) -> DataFrame:
-    """Findings at three levels: (carrier, category), carrier, grand total."""
-    rolled = findings.rollup("carrier", "overbilling_type").agg(
+    """Findings at three levels: (carrier, category), carrier, grand total.
+
+    Findings are summed per carrier and category first, so only those few rows
+    are rolled up. Without findings there is still a grand total, of 0 findings
+    and no amount.
+    """
+    cells = findings.groupBy("carrier", "overbilling_type").agg(
+        F.count(F.lit(1)).alias("findings"), rules.exact_sum(F.col("amount")).alias("amount")
+    )
+    nothing = findings.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("carrier"),
+        F.lit(None).cast("string").alias("overbilling_type"),
+        F.lit(0).cast("bigint").alias("findings"),
+        F.lit(None).cast(TOTAL_MONEY).alias("amount"),
+    )
+    rolled = cells.unionByName(nothing).rollup("carrier", "overbilling_type").agg(
         F.grouping_id("carrier", "overbilling_type").alias("_gid"),
-        F.count(F.lit(1)).alias("findings"),
-        rules.exact_sum(F.col("amount"), rules.money_scale(findings)).alias("amount"),
+        F.sum("findings").alias("findings"),
+        rules.exact_sum(F.col("amount")).alias("amount"),
     )
     level = (
         F.when(F.col("_gid") == 0, F.lit("cell"))
         .when(F.col("_gid") == 1, F.lit("carrier"))
         .otherwise(F.lit("all"))
     )
-    return rolled.select(level.alias("level"), "carrier", "overbilling_type", "findings", "amount")
+    out = rolled.select(level.alias("level"), "carrier", "overbilling_type", "findings", "amount")
+    return out.where((F.col("level") == "all") | (F.col("findings") > 0))

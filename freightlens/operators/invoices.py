@@ -34,7 +34,6 @@ def invoice_overbilling(marked: DataFrame, invoices: DataFrame) -> DataFrame:
     is joined.
     """
     split = line_items.with_split_parts(line_items.with_exclusive_amounts(marked))
-    scale = rules.money_scale(split)
     first = F.col("first_of_line")
     billed_parts = (
         _zero_if_null("billed_rate")
@@ -47,9 +46,9 @@ def invoice_overbilling(marked: DataFrame, invoices: DataFrame) -> DataFrame:
         .groupBy("invoice_id")
         .agg(
             F.count(F.when(first, 1)).alias("lines"),
-            rules.exact_sum(F.when(first, billed_parts), scale).alias("billed_total"),
-            rules.exact_sum(F.col("total_overbilling"), scale).alias("overbilling"),
-            rules.exact_sum(F.col("row_over") - F.col("row_under"), scale).alias("net"),
+            rules.exact_sum(F.when(first, billed_parts)).alias("billed_total"),
+            rules.exact_sum(F.col("total_overbilling")).alias("overbilling"),
+            rules.exact_sum(F.col("row_over") - F.col("row_under")).alias("net"),
         )
     )
     heads = invoices.select("invoice_id", "carrier", "status")
@@ -67,7 +66,7 @@ def invoice_payout_holds(bills: DataFrame, invoices: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count(F.when(F.col("blocked"), 1)).alias("blocked_lines"),
-            rules.exact_sum(F.col("disputed_amount"), rules.money_scale(bills)).alias("disputed_amount"),
+            rules.exact_sum(F.col("disputed_amount")).alias("disputed_amount"),
         )
     )
     out = invoices.join(gated, "invoice_id", "left")

@@ -1,21 +1,17 @@
-"""A bill ledger keyed by waybill, maintained by merging batches of lines.
+"""A bill ledger keyed by waybill, maintained by merging daily batches of lines.
 
-Each merge keeps, per waybill, the line with the latest ``ingested_at``
-(ties to the larger ``line_id``) and the set of distinct line ids seen so far.
-Both are idempotent and order-independent (a maximum and a set union), so
-re-running a batch leaves the ledger unchanged and the final ledger does not
-depend on how lines are cut into batches.
-
-Storage is copy-on-write Parquet: the state after a batch is written to its
-own folder, named by the batch key, and the next merge reads it. A replayed
-batch rewrites the same folder from the same predecessor.
+The ledger keeps, per waybill, the line with the latest ``ingested_at`` (ties to
+the larger ``line_id``) and the number of distinct lines seen. Both are
+idempotent and independent of order, so a merge needs to write no more than its
+own days: each UTC day of ingestion is a partition of the table, and reading
+takes the latest line over all days. Merging a day again replaces its partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions import rules
@@ -26,47 +22,18 @@ _VALUES = LEDGER_COLUMNS[1:]
 LEDGER_KEYS = ("awb_number", "line_id", "ingested_at")
 
 
-def batch_key(unit: str = "day") -> Column:
-    """The UTC calendar day (or the week or month holding it) of ingestion."""
-    day = rules.utc_date(F.col("ingested_at"))
-    if unit == "day":
-        return day
-    if unit in ("week", "month"):
-        return F.trunc(day, unit)
-    raise ValueError(f"unknown batch unit {unit!r}")
-
-
 def split_named(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines with a waybill, lines without one for quarantine)."""
     named = ~blank(F.col("awb_number"))
     return batch.where(named), batch.where(~named)
 
 
-def merge_lines(ledger: DataFrame | None, seen: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of named lines into (ledger, seen) and return both.
-
-    ``ledger`` has one row per waybill; ``seen`` one row per distinct
-    (awb_number, line_id). Pass ``None`` for an empty ledger.
-    """
-    rows = batch.select(*LEDGER_COLUMNS)
-    pairs = rows.select("awb_number", "line_id")
-    if ledger is not None:
-        rows = ledger.select(*LEDGER_COLUMNS).unionByName(rows)
-    if seen is not None:
-        pairs = seen.select("awb_number", "line_id").unionByName(pairs)
-    latest = rows.groupBy("awb_number").agg(
-        F.max_by(F.struct(*_VALUES), F.struct("ingested_at", "line_id")).alias("_v")
-    )
-    new_ledger = latest.select("awb_number", *[F.col(f"_v.{c}").alias(c) for c in _VALUES])
-    return new_ledger, pairs.distinct()
-
-
 def current_lines(bills: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each waybill's current line, the one the ledger keeps.
 
-    The same rule as ``merge_lines`` (latest ``ingested_at``, ties to the
-    larger ``line_id``) applied to all the lines at once, so the result equals
-    the merged ledger whatever the batches were. ``max_by`` combines partially
+    The ledger's rule (latest ``ingested_at``, ties to the larger ``line_id``)
+    applied to all the lines at once, so the result equals the merged ledger
+    whatever the batches were. ``max_by`` combines partially
     before the shuffle, so a waybill billed many times costs one row per task;
     lines without a waybill are left out, as the ledger quarantines them.
 
@@ -85,71 +52,34 @@ def current_lines(bills: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return latest.select("awb_number", *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def with_versions(ledger: DataFrame, seen: DataFrame) -> DataFrame:
-    """The ledger with ``versions`` = distinct line ids seen per waybill."""
-    versions = seen.groupBy("awb_number").agg(F.count(F.lit(1)).alias("versions"))
-    return ledger.join(versions, "awb_number")
-
-
 class BillLedger:
-    """Copy-on-write ledger tables below ``root``.
+    """Ledger tables below ``root``, each with a partition per UTC day of ingestion.
 
-    ``root/state/after=<key>/{ledger,seen}`` is the state after the batch
-    ``key``; ``root/quarantine/batch=<key>`` holds that batch's lines that
-    have no waybill.
+    ``lines`` has the lines with a waybill, ``quarantine`` whole bill lines
+    without one.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _state(self, key: str) -> str:
-        return f"{self.root}/state/after={key}"
-
-    def read(self, key: str) -> tuple[DataFrame, DataFrame]:
-        base = self._state(key)
-        return self.spark.read.parquet(f"{base}/ledger"), self.spark.read.parquet(f"{base}/seen")
-
-    def merge(self, batch: DataFrame, key: str, previous: str | None) -> None:
-        """Merge ``batch`` onto the state after ``previous`` (None: empty)."""
-        named, unnamed = split_named(batch)
-        unnamed.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={key}")
-        ledger, seen = self.read(previous) if previous is not None else (None, None)
-        new_ledger, new_seen = merge_lines(ledger, seen, named)
-        base = self._state(key)
-        new_ledger.write.mode("overwrite").parquet(f"{base}/ledger")
-        new_seen.write.mode("overwrite").parquet(f"{base}/seen")
-
-    def table(self, key: str) -> DataFrame:
-        ledger, seen = self.read(key)
-        return with_versions(ledger, seen).select(*LEDGER_COLUMNS, "versions")
-
-
-def merge_in_batches(
-    spark: SparkSession,
-    bills: DataFrame,
-    root: str,
-    unit: str = "day",
-) -> DataFrame:
-    """Cut ``bills`` into ingestion batches and merge them in key order.
-
-    The bills are written once, partitioned by batch key, so each merge
-    reads only its own partition folder instead of rescanning the table.
-    Only the list of batch keys (one per day, week or month) reaches the
-    Spark driver; every merge is a distributed job over the batch and the
-    previous state. Returns the final ledger table.
-    """
-    staged = f"{root.rstrip('/')}/batches"
-    bills.withColumn("_batch", batch_key(unit).cast("string")).write.partitionBy("_batch").parquet(staged)
-    arrived = spark.read.parquet(staged)
-    keys = [r[0] for r in arrived.select("_batch").distinct().orderBy("_batch").collect()]
-    ledger = BillLedger(spark, root)
-    previous = None
-    for key in keys:
-        batch = arrived.where(F.col("_batch") == key).drop("_batch")
-        ledger.merge(batch, str(key), previous)
-        previous = str(key)
-    if previous is None:
-        schema = bills.select(*LEDGER_COLUMNS).schema.add("versions", "bigint")
-        return spark.createDataFrame([], schema)
-    return ledger.table(previous)
+    def merge(self, bills: DataFrame) -> None:
+        """Merge the days in ``bills``, each of which must be there as a whole.
+
+        Only these days are written. Rebalancing gives each day few files, and
+        a day with very many lines several tasks.
+        """
+        named, unnamed = split_named(bills.withColumn("day", rules.utc_date(F.col("ingested_at"))))
+        for lines, table in ((named.select(*LEDGER_COLUMNS, "day"), "lines"), (unnamed, "quarantine")):
+            days = lines.hint("rebalance", "day").write.partitionBy("day")
+            days.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{table}")
+
+    def table(self) -> DataFrame:
+        """One row per waybill: its latest line, and ``versions``, its distinct lines."""
+        schema = "awb_number string, line_id bigint, invoice_id bigint, carrier string, billed_rate decimal(18,2)"
+        lines = self.spark.read.schema(f"{schema}, ingested_at timestamp, day date").parquet(f"{self.root}/lines")
+        latest = lines.groupBy("awb_number").agg(
+            F.max_by(F.struct(*_VALUES), F.struct("ingested_at", "line_id")).alias("_v"),
+            F.count_distinct("line_id").alias("versions"),
+        )
+        return latest.select("awb_number", *[F.col(f"_v.{c}").alias(c) for c in _VALUES], "versions")

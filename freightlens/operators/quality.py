@@ -70,7 +70,11 @@ def rate_card_coverage_gaps(bills: DataFrame, card: DataFrame, broadcast_rows: i
 
 
 def carrier_name_variants(bills: DataFrame, card: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Billed carrier spellings that miss the card only by case or edge spaces."""
+    """Billed carrier spellings that miss the card only by case or edge spaces.
+
+    Where the card itself spells a carrier in several ways, the canonical one
+    is the first of them in text order.
+    """
     names = card.select("carrier_name").distinct()
     per_text = bills.groupBy("carrier").agg(F.count(F.lit(1)).alias("lines"))
     unmatched = per_text.join(
@@ -78,9 +82,8 @@ def carrier_name_variants(bills: DataFrame, card: DataFrame, broadcast_rows: int
         "carrier",
         "left_anti",
     )
-    normal = names.select(
-        F.col("carrier_name").alias("canonical"),
-        F.lower(strip_whitespace(F.col("carrier_name"))).alias("_norm"),
+    normal = names.groupBy(F.lower(strip_whitespace(F.col("carrier_name"))).alias("_norm")).agg(
+        F.min("carrier_name").alias("canonical")
     )
     matched = unmatched.withColumn("_norm", F.lower(strip_whitespace(F.col("carrier")))).join(
         bounded_broadcast(normal, broadcast_rows), "_norm"
@@ -129,12 +132,12 @@ def duplicate_awb_billing(bills: DataFrame) -> DataFrame:
     lines = (
         bills.where(~blank(F.col("awb_number")))
         .select("awb_number", "line_id", "carrier", "billed_rate", "billed_at")
-        .dropDuplicates(["awb_number", "line_id"])
+        .distinct()
     )
     per_awb = lines.groupBy("awb_number").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("carrier").alias("carriers"),
-        rules.exact_sum(F.col("billed_rate"), rules.money_scale(lines)).alias("billed_total"),
+        rules.exact_sum(F.col("billed_rate")).alias("billed_total"),
         F.min("billed_at").alias("first_billed_at"),
         F.max("billed_at").alias("last_billed_at"),
     )
@@ -163,25 +166,19 @@ def orphan_invoice_lines(
 ) -> DataFrame:
     """Bill lines with no invoice reference or an unknown invoice, by carrier.
 
-    Bills are first reduced to one row per (carrier, invoice), so the anti
-    join against the invoice keys never sees a hot invoice's lines.
+    Bills are first reduced to one row per (carrier, invoice), so the
+    join with the invoice keys never sees a hot invoice's lines.
     """
     per_invoice = bills.groupBy("carrier", "invoice_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        rules.exact_sum(F.col("billed_rate"), rules.money_scale(bills)).alias("billed"),
-    )
-    known = bounded_broadcast(invoices.select("invoice_id").distinct(), broadcast_rows)
-    missing_ref = per_invoice.where(F.col("invoice_id").isNull()).withColumn(
-        "reason", F.lit("no_invoice_id")
-    )
-    unknown = (
-        per_invoice.where(F.col("invoice_id").isNotNull())
-        .join(known, "invoice_id", "left_anti")
-        .withColumn("reason", F.lit("unknown_invoice"))
+        rules.exact_sum(F.col("billed_rate")).alias("billed"),
     )
+    known = invoices.select("invoice_id", F.lit(True).alias("_known")).distinct()
+    reason = F.when(F.col("invoice_id").isNull(), F.lit("no_invoice_id")).otherwise(F.lit("unknown_invoice"))
     return (
-        missing_ref.unionByName(unknown)
-        .groupBy("carrier", "reason")
+        per_invoice.join(bounded_broadcast(known, broadcast_rows), "invoice_id", "left")
+        .where(F.col("_known").isNull())
+        .groupBy("carrier", reason.alias("reason"))
         .agg(
             F.sum("lines").alias("lines"),
             F.coalesce(F.sum("billed"), F.lit(0)).cast(TOTAL_MONEY).alias("billed_total"),

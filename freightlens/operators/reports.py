@@ -19,9 +19,9 @@ from freightlens.functions.rules import TOTAL_MONEY
 from freightlens.operators import line_items
 
 
-def _money_sum(col: Column | str, scale: int = 2) -> Column:
+def _money_sum(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return rules.exact_sum(c, scale)
+    return rules.exact_sum(c)
 
 
 def rank_by(df: DataFrame, total: str, tie: str = "carrier", nulls_first: bool = False) -> DataFrame:
@@ -41,8 +41,7 @@ EXCLUSIVE_REPORT_COLUMNS = (*rules.EXCLUSIVE_COLUMNS, "total_overbilling")
 
 def exclusive_sums(items: DataFrame, by: Sequence[str] = ("carrier",), lines: bool = False) -> DataFrame:
     """Sum the exclusive amounts of line items by ``by``."""
-    scale = rules.money_scale(items)
-    aggs = [_money_sum(c, scale).alias(c) for c in EXCLUSIVE_REPORT_COLUMNS]
+    aggs = [_money_sum(c).alias(c) for c in EXCLUSIVE_REPORT_COLUMNS]
     if lines:
         aggs.insert(0, F.count(F.lit(1)).alias("lines"))
     return items.groupBy(*by).agg(*aggs)
@@ -72,6 +71,20 @@ def monthly_carrier_overbilling(rated: DataFrame) -> DataFrame:
     return exclusive_sums(items, ("carrier", "month"), lines=True)
 
 
+def carrier_monthly_trend(rated: DataFrame) -> DataFrame:
+    """The monthly report with the total of the calendar month before and the change.
+
+    A carrier without lines in the month before has neither.
+    """
+    monthly = monthly_carrier_overbilling(rated).drop("lines")
+    by_month = Window.partitionBy("carrier").orderBy("month")
+    follows = F.add_months(F.lag("month").over(by_month), 1) == F.col("month")
+    previous = F.when(follows, F.lag("total_overbilling").over(by_month))
+    return monthly.withColumn("previous_total", previous).withColumn(
+        "change", (F.col("total_overbilling") - F.col("previous_total")).cast(TOTAL_MONEY)
+    )
+
+
 # --------------------------------------------------------------- signed (A1)
 
 
@@ -82,9 +95,8 @@ def carrier_signed_audit(rated: DataFrame, by: Sequence[str] = ("carrier",)) ->
     totals, so a line with a NULL delta adds its fees to the fee columns only.
     """
     items = line_items.with_signed_amounts(rated)
-    scale = rules.money_scale(items)
     return items.groupBy(*by).agg(
-        *[_money_sum(c, scale).alias(c) for c in (*rules.SIGNED_COLUMNS, "total_overcharge")]
+        *[_money_sum(c).alias(c) for c in (*rules.SIGNED_COLUMNS, "total_overcharge")]
     )
 
 
@@ -128,7 +140,7 @@ def signed_carrier_audit(rated: DataFrame) -> DataFrame:
 def findings_cells(findings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Findings summed by (category, carrier): the cells every view filters."""
     return findings.groupBy(*by, "overbilling_type", "carrier").agg(
-        _money_sum("amount", rules.money_scale(findings)).alias("amount")
+        _money_sum("amount").alias("amount")
     )
 
 
@@ -145,9 +157,8 @@ def exclusive_cells(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def category_sums(items: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """Per carrier (and ``by``): the six exclusive category sums, plus ``extra``."""
-    scale = rules.money_scale(items)
     return items.groupBy(*by, "carrier").agg(
-        *[_money_sum(c, scale).alias(c) for c in rules.EXCLUSIVE_COLUMNS], *extra
+        *[_money_sum(c).alias(c) for c in rules.EXCLUSIVE_COLUMNS], *extra
     )
 
 
@@ -178,15 +189,14 @@ def overbilling_matrix(findings: DataFrame, carriers: Sequence[str]) -> DataFram
     lowered = [c.lower() for c in carriers]
     if len(set(lowered)) != len(lowered):
         raise ValueError("carrier names that differ only by case cannot become columns")
-    scale = rules.money_scale(findings)
     aggs = [
         F.coalesce(
-            _money_sum(F.when(F.col("carrier") == F.lit(c), F.col("amount")), scale),
+            _money_sum(F.when(F.col("carrier") == F.lit(c), F.col("amount"))),
             F.lit(0).cast(TOTAL_MONEY),
         ).alias(c)
         for c in carriers
     ]
-    aggs.append(_money_sum("amount", scale).alias("Total Overbilling"))
+    aggs.append(_money_sum("amount").alias("Total Overbilling"))
     matrix = findings.groupBy("overbilling_type").agg(*aggs)
     return matrix.withColumn(
         "position", rules.category_label_position(F.col("overbilling_type"))
@@ -234,7 +244,7 @@ def _split_conditions() -> dict[str, Column]:
     }
 
 
-def reconciliation_aggregates(scale: int = 2) -> list[Column]:
+def reconciliation_aggregates() -> list[Column]:
     """The twelve split-policy amounts and four counts as aggregate columns.
 
     Sums are not coalesced, so an empty input gives NULL amounts (and zero
@@ -242,7 +252,7 @@ def reconciliation_aggregates(scale: int = 2) -> list[Column]:
     """
 
     def _when_sum(cond: Column, value: Column) -> Column:
-        return _money_sum(F.when(cond, value).otherwise(F.lit(0)), scale)
+        return _money_sum(F.when(cond, value).otherwise(F.lit(0)))
 
     c = _split_conditions()
     wo, zo, wu, zu = c["wo"], c["zo"], c["wu"], c["zu"]
@@ -251,15 +261,15 @@ def reconciliation_aggregates(scale: int = 2) -> list[Column]:
         _when_sum(c["weight_only"], wo).alias("weight_only_overcharge"),
         _when_sum(c["zone_only"], zo).alias("zone_only_overcharge"),
         _when_sum(c["both_over"], wo + zo).alias("weight_and_zone_both_overcharge"),
-        _money_sum("cod_overcharge", scale).alias("cod_overcharge"),
-        _money_sum("rto_overcharge", scale).alias("rto_overcharge"),
-        _money_sum("misc_overcharge", scale).alias("misc_overcharge"),
-        _money_sum(row_over, scale).alias("total_overcharge"),
+        _money_sum("cod_overcharge").alias("cod_overcharge"),
+        _money_sum("rto_overcharge").alias("rto_overcharge"),
+        _money_sum("misc_overcharge").alias("misc_overcharge"),
+        _money_sum(row_over).alias("total_overcharge"),
         _when_sum(c["weight_only"], wu).alias("weight_slab_undercharge"),
         _when_sum(c["zone_only"], zu).alias("zone_undercharge"),
         _when_sum(c["both_under"], wu + zu).alias("weight_and_zone_both_undercharge"),
-        _money_sum(row_under, scale).alias("total_undercharge"),
-        _money_sum(row_over - row_under, scale).alias("net_amount_owed"),
+        _money_sum(row_under).alias("total_undercharge"),
+        _money_sum(row_over - row_under).alias("net_amount_owed"),
         F.count(F.when(c["weight_only"] & (wo > 0), 1)).alias("weight_only_shipments"),
         F.count(F.when(c["zone_only"] & (zo > 0), 1)).alias("zone_only_shipments"),
         F.count(F.when(c["both_over"], 1)).alias("both_overcharge_shipments"),
@@ -270,7 +280,7 @@ def reconciliation_aggregates(scale: int = 2) -> list[Column]:
 def reconciliation_summary(rated: DataFrame) -> DataFrame:
     """One row: six overcharge categories, gross, undercharges, net, counts."""
     split = line_items.with_split_parts(rated)
-    return split.agg(*reconciliation_aggregates(rules.money_scale(split)))
+    return split.agg(*reconciliation_aggregates())
 
 
 def discrepancy_counts(rated: DataFrame) -> DataFrame:
@@ -295,11 +305,10 @@ def reconciliation_metrics(rated: DataFrame) -> DataFrame:
 
 def split_net_sums(split: DataFrame, by: Sequence[str]) -> DataFrame:
     """Split-policy gross, undercharge and net by ``by``; never NULL."""
-    scale = rules.money_scale(split)
     return split.groupBy(*by).agg(
-        _money_sum("row_over", scale).alias("gross"),
-        _money_sum("row_under", scale).alias("undercharge"),
-        _money_sum(F.col("row_over") - F.col("row_under"), scale).alias("net"),
+        _money_sum("row_over").alias("gross"),
+        _money_sum("row_under").alias("undercharge"),
+        _money_sum(F.col("row_over") - F.col("row_under")).alias("net"),
     )
 
 
@@ -330,13 +339,12 @@ def policy_bridge(rated: DataFrame) -> DataFrame:
     lines = line_items.with_signed_amounts(
         line_items.with_split_parts(line_items.with_exclusive_amounts(rated))
     )
-    scale = rules.money_scale(lines)
     sums = lines.groupBy("carrier").agg(
-        _money_sum("total_overbilling", scale).alias("exclusive_total"),
-        _money_sum("row_over", scale).alias("split_gross"),
-        _money_sum("row_under", scale).alias("undercharge"),
-        _money_sum(F.col("row_over") - F.col("row_under"), scale).alias("split_net"),
-        _money_sum("total_overcharge", scale).alias("signed_total"),
+        _money_sum("total_overbilling").alias("exclusive_total"),
+        _money_sum("row_over").alias("split_gross"),
+        _money_sum("row_under").alias("undercharge"),
+        _money_sum(F.col("row_over") - F.col("row_under")).alias("split_net"),
+        _money_sum("total_overcharge").alias("signed_total"),
     )
     return sums.select(
         "carrier",

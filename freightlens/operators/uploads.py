@@ -68,19 +68,18 @@ def upload_kpis(
 
 def upload_category_shares(cells: DataFrame) -> DataFrame:
     """Per upload and label as written: amount, share of the upload's gross
-    (one decimal, NULL when the gross is 0) and rank within the upload."""
+    (one decimal, see ``rules.share_percent``) and rank within the upload."""
     per_type = cells.groupBy("upload_id", "overbilling_type").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL_MONEY).alias("amount")
     )
     per_upload = Window.partitionBy("upload_id")
     gross = F.sum("amount").over(per_upload)
-    share = F.try_divide(F.col("amount") * 100, gross)
     rank = Window.partitionBy("upload_id").orderBy(F.desc("amount"), F.asc("overbilling_type"))
     return per_type.select(
         "upload_id",
         "overbilling_type",
         "amount",
-        F.round(share, 1).cast("decimal(5,1)").alias("share_pct"),
+        rules.share_percent(F.col("amount"), gross).alias("share_pct"),
         F.row_number().over(rank).cast("int").alias("position"),
     )
 

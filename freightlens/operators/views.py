@@ -232,29 +232,37 @@ def kpis_from_category_sums(
     )
 
 
-def matrix_with_totals(cells: DataFrame, sel: Selection, carriers: Sequence[str]) -> DataFrame:
+def matrix_with_totals(
+    cells: DataFrame,
+    sel: Selection,
+    carriers: Sequence[str],
+    total_column: bool = True,
+    total_row: bool = True,
+) -> DataFrame:
     """Filtered matrix: one column per chosen carrier, a ``Total`` column over
     the chosen carriers only, and a ``Total Overbilling`` footer row.
 
-    The body is a grouped conditional sum; the footer is a global aggregate,
-    which (unlike a grouped one) yields its row of zeros on an empty
-    selection.
+    ``total_column`` and ``total_row`` leave either out. A category that the
+    chosen carriers don't have keeps its row, with zeros. The footer is a
+    global aggregate, which gives its row of zeros on an empty selection too.
     """
     chosen = [c for c in carriers if sel.carriers is None or c in sel.carriers]
-    picked = cells.where(sel.cell_filter())
+    picked = cells.where(sel.label_filter())
+    wanted = {c: F.col("carrier") == F.lit(c) for c in chosen}
+    if total_column:
+        wanted["Total"] = sel.carrier_filter()
     aggs = [
-        F.coalesce(F.sum(F.when(F.col("carrier") == F.lit(c), F.col("amount"))), _zero())
-        .cast(TOTAL_MONEY)
-        .alias(c)
-        for c in chosen
+        F.coalesce(F.sum(F.when(cond, F.col("amount"))), _zero()).cast(TOTAL_MONEY).alias(name)
+        for name, cond in wanted.items()
     ]
-    aggs.append(F.coalesce(F.sum("amount"), _zero()).cast(TOTAL_MONEY).alias("Total"))
-    body = picked.groupBy("overbilling_type").agg(*aggs).withColumn(
-        "position", rules.category_label_position(F.col("overbilling_type"))
-    )
-    footer = picked.agg(*aggs).select(
+    position = rules.category_label_position(F.col("overbilling_type")).alias("position")
+    body = picked.groupBy("overbilling_type").agg(F.count(F.lit(1)), *aggs)
+    body = body.select("overbilling_type", *[F.col(f"`{c}`") for c in wanted], position)
+    if not total_row:
+        return body
+    footer = picked.agg(F.count(F.lit(1)), *aggs).select(
         F.lit("Total Overbilling").alias("overbilling_type"),
-        *[F.col(f"`{c}`") for c in [*chosen, "Total"]],
+        *[F.col(f"`{c}`") for c in wanted],
         F.lit(len(rules.CATEGORY_LABELS) + 1).alias("position"),
     )
     return body.unionByName(footer)

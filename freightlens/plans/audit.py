@@ -97,3 +97,8 @@ def card_fallback_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def carrier_monthly_net(spark: SparkSession, folder: str) -> DataFrame:
     return reports.carrier_monthly_net(priced_bills(spark, folder))
+
+
+def carrier_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each carrier's overbilling grows from month to month."""
+    return reports.carrier_monthly_trend(priced_bills(spark, folder))

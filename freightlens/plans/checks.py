@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from freightlens.functions.rules import TOTAL_MONEY
 from freightlens.operators import cards, invoices, ledger, line_items, quality, rating, reports, weights
 from freightlens.plans.audit import priced_bills
-from freightlens.session import job_dir
+from freightlens.session import job_dir, shared_dir
 from freightlens.sources import rate_card_json
 from freightlens.sources.sinks import write_table
 from freightlens.sources.tables import AuditTables
@@ -63,7 +64,7 @@ def bill_intake_validation(spark: SparkSession, folder: str) -> DataFrame:
     )
     path = job_dir(spark, "bill_intake")
     checked.write.partitionBy("status").parquet(path)
-    return spark.read.parquet(path).select("line_id", "valid", "reasons")
+    return spark.read.schema(checked.schema).parquet(path).select("line_id", "valid", "reasons")
 
 
 # ------------------------------------------------------------------ weights
@@ -118,8 +119,9 @@ def rate_card_json_load(spark: SparkSession, folder: str) -> DataFrame:
     could not be read, each with its doc_id and a reason.
     """
     path = job_dir(spark, "rate_card_json_load")
-    parsed_feed(spark, folder).write.partitionBy("status").parquet(path)
-    return rate_card_json.load_rate_card_json(spark.read.parquet(path))
+    parsed = parsed_feed(spark, folder)
+    parsed.write.partitionBy("status").parquet(path)
+    return rate_card_json.load_rate_card_json(spark.read.schema(parsed.schema).parquet(path))
 
 
 def feed_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,17 +212,16 @@ def sampled_carrier_overbilling(
 
 # ------------------------------------------------------------------ ledger
 
-# Ingestion batches merged per run of the ledger job. Lines arrive per UTC
-# day; merging a month of days at once gives the same ledger (the merge is
-# order-independent) with a twelfth of the jobs.
-LEDGER_BATCH_UNIT = "month"
+def merge_bill_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The waybill ledger of a folder's bills, after merging every day in them.
 
-
-def merge_bill_ledger(spark: SparkSession, folder: str, unit: str = LEDGER_BATCH_UNIT) -> DataFrame:
-    """The waybill ledger after merging every ingestion batch of the bills."""
-    return ledger.merge_in_batches(
-        spark, AuditTables(spark, folder).bills(), job_dir(spark, "bill_ledger"), unit
-    )
+    The ledger lies in a fixed place below the shared folder, one for each
+    source folder, so each run continues from the last.
+    """
+    source = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    book = ledger.BillLedger(spark, f"{shared_dir(spark)}/bill_ledger/{source}")
+    book.merge(AuditTables(spark, folder).bills())
+    return book.table()
 
 
 def ledger_current_overbilling(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,11 +21,12 @@ GROUP BY 1, 2, 3, 4"""
 CARRIER_NAME_VARIANTS_SQL = r"""
 WITH names AS (SELECT DISTINCT carrier_name FROM rate_cards),
 texts AS (SELECT carrier, COUNT(*) AS lines FROM freight_bills GROUP BY carrier)
-SELECT t.carrier, n.carrier_name AS canonical, CAST(t.lines AS BIGINT) AS lines
+SELECT t.carrier, MIN(n.carrier_name) AS canonical, CAST(ANY_VALUE(t.lines) AS BIGINT) AS lines
 FROM texts t JOIN names n
   ON lower(regexp_replace(t.carrier, '^\s+|\s+$', '', 'g'))
    = lower(regexp_replace(n.carrier_name, '^\s+|\s+$', '', 'g'))
-WHERE t.carrier NOT IN (SELECT carrier_name FROM names)"""
+WHERE t.carrier NOT IN (SELECT carrier_name FROM names)
+GROUP BY t.carrier"""
 
 RATE_CARD_VALIDATION_SQL = r"""
 SELECT rate_id,

@@ -75,7 +75,7 @@ def dashboard_kpis(
 ) -> DataFrame:
     """Filtered gross, undercharge as the dashboard applies it, net, top carrier."""
     lines = line_items.with_split_parts(line_items.with_exclusive_amounts(priced_bills(spark, folder)))
-    under_sum = rules.exact_sum(F.col("row_under"), rules.money_scale(lines)).alias("_under")
+    under_sum = rules.exact_sum(F.col("row_under")).alias("_under")
     sums = reports.category_sums(lines, extra=[under_sum])
     return views.kpis_from_category_sums(sums, sel, list(carrier_list))
 
@@ -85,9 +85,11 @@ def filtered_matrix(
     folder: str,
     sel: views.Selection = DRILLDOWN_SELECTION,
     carriers=DASHBOARD_CARRIERS,
+    total_column: bool = True,
+    total_row: bool = True,
 ) -> DataFrame:
-    """The dashboard table: chosen carriers, Total column, footer row."""
-    return views.matrix_with_totals(findings_cells(spark, folder), sel, list(carriers))
+    """The dashboard table: chosen carriers, with or without its totals."""
+    return views.matrix_with_totals(findings_cells(spark, folder), sel, list(carriers), total_column, total_row)
 
 
 def formatted_carrier_statement(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,11 +109,12 @@ def matrix_csv_export(
     folder: str,
     sel: views.Selection = DRILLDOWN_SELECTION,
     carriers=DASHBOARD_CARRIERS,
+    total_column: bool = True,
 ) -> DataFrame:
     """The dashboard table of a selection exported as CSV and read back."""
     chosen = [c for c in carriers if sel.carriers is None or c in sel.carriers]
-    matrix = views.matrix_with_totals(findings_cells(spark, folder), sel, list(carriers))
-    return sinks.export_matrix_csv(matrix, job_dir(spark, "matrix_csv"), chosen)
+    matrix = views.matrix_with_totals(findings_cells(spark, folder), sel, list(carriers), total_column, total_row=False)
+    return sinks.export_matrix_csv(matrix, job_dir(spark, "matrix_csv"), chosen, total_column)
 
 
 def overbilling_rollup(spark: SparkSession, folder: str) -> DataFrame:

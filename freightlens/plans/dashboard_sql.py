@@ -237,8 +237,9 @@ body AS (
     COALESCE(SUM(CASE WHEN carrier = 'Brisklane' THEN amount END), 0) AS "Brisklane",
     COALESCE(SUM(CASE WHEN carrier = 'Dunmore' THEN amount END), 0) AS "Dunmore",
     COALESCE(SUM(CASE WHEN carrier = 'Fynbolt Express' THEN amount END), 0) AS "Fynbolt Express",
-    COALESCE(SUM(amount), 0) AS "Total", l.label_pos AS position
-  FROM sel s LEFT JOIN labels l USING (overbilling_type)
+    COALESCE(SUM(CASE WHEN carrier IN (SELECT carrier FROM chosen) THEN amount END), 0) AS "Total",
+    l.label_pos AS position
+  FROM picked s LEFT JOIN labels l USING (overbilling_type)
   GROUP BY s.overbilling_type, l.label_pos
 ),
 footer AS (

@@ -32,7 +32,7 @@ def stream_pre_audit(
     stream = sb.read_bill_stream(spark, _source(spark, folder, source))
     out = sb.pre_audit(stream, AuditTables(spark, folder).rate_cards())
     sb.append_to_table(out, f"{w}/table", f"{w}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{w}/table")
+    return spark.read.schema(out.schema).parquet(f"{w}/table")
 
 
 def stream_bill_intake(
@@ -45,8 +45,9 @@ def stream_bill_intake(
     """
     w = _work(spark, "stream_bill_intake", work)
     stream = sb.read_bill_stream(spark, _source(spark, folder, source))
-    sb.append_to_table(sb.intake(stream), f"{w}/table", f"{w}/checkpoint", ["status"]).awaitTermination()
-    return spark.read.parquet(f"{w}/table").select("line_id", "valid", "reasons")
+    out = sb.intake(stream)
+    sb.append_to_table(out, f"{w}/table", f"{w}/checkpoint", ["status"]).awaitTermination()
+    return spark.read.schema(out.schema).parquet(f"{w}/table").select("line_id", "valid", "reasons")
 
 
 def stream_findings_ledger(
@@ -56,7 +57,7 @@ def stream_findings_ledger(
     stream = sb.read_bill_stream(spark, _source(spark, folder, source))
     out = sb.findings(stream, AuditTables(spark, folder).rate_cards())
     sb.append_to_table(out, f"{w}/table", f"{w}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{w}/table")
+    return spark.read.schema(out.schema).parquet(f"{w}/table")
 
 
 def stream_carrier_overbilling_totals(

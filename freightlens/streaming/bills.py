@@ -131,9 +131,8 @@ def findings(bills: DataFrame, card: DataFrame) -> DataFrame:
 def carrier_totals(bills: DataFrame, card: DataFrame) -> DataFrame:
     """Running exclusive overbilling per carrier (state: one row per carrier)."""
     items = line_items.with_exclusive_amounts(rating.resolve_rates(bills, card))
-    scale = rules.money_scale(items)
     return items.groupBy("carrier").agg(
-        *[rules.exact_sum(F.col(c), scale).alias(c) for c in (*rules.EXCLUSIVE_COLUMNS, "total_overbilling")]
+        *[rules.exact_sum(F.col(c)).alias(c) for c in (*rules.EXCLUSIVE_COLUMNS, "total_overbilling")]
     )
 
 
@@ -145,7 +144,7 @@ def daily_totals(bills: DataFrame, card: DataFrame) -> DataFrame:
         items.groupBy("carrier", F.window("billed_at", "1 day").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            rules.exact_sum(F.col("total_overbilling"), rules.money_scale(items)).alias("total_overbilling"),
+            rules.exact_sum(F.col("total_overbilling")).alias("total_overbilling"),
         )
         .select("carrier", rules.utc_date(F.col("w.start")).alias("day"), "lines", "total_overbilling")
     )
@@ -157,7 +156,7 @@ def invoice_holds(bills: DataFrame) -> DataFrame:
     return gated.groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("blocked"), 1)).alias("blocked_lines"),
-        rules.exact_sum(F.col("disputed_amount"), rules.money_scale(gated)).alias("disputed_amount"),
+        rules.exact_sum(F.col("disputed_amount")).alias("disputed_amount"),
     )
 
 

@@ -1,47 +1,50 @@
-"""The waybill ledger: batch-size independence, idempotent replays, SQL check."""
+"""The waybill ledger: merges by day, idempotent replays, SQL check."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from freightlens.functions.rules import utc_date
 from freightlens.operators import ledger
 from freightlens.plans import checks, checks_sql
 from freightlens.sources.tables import AuditTables
 from helpers import assert_same_rows, spark_rows
 
 
-def test_ledger_matches_sql(spark, odd):
-    assert_same_rows(checks.merge_bill_ledger(spark, odd), odd, checks_sql.MERGE_BILL_LEDGER_SQL)
+def files(spark, path: str) -> dict[str, int]:
+    """Data files below a folder, with their times."""
+    rows = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(path)
+    return {r["path"]: r["modificationTime"] for r in rows.select("path", "modificationTime").collect()}
 
 
-def test_daily_batches_equal_monthly_batches(spark, odd, scratch_dir):
-    bills = AuditTables(spark, odd).bills().where(F.col("ingested_at") < F.lit("2026-03-01"))
-    daily = ledger.merge_in_batches(spark, bills, f"{scratch_dir}/daily", "day")
-    monthly = ledger.merge_in_batches(spark, bills, f"{scratch_dir}/monthly", "month")
-    assert sorted(spark_rows(daily)[1]) == sorted(spark_rows(monthly)[1])
+def test_ledger_matches_sql_and_a_second_run_continues_it(spark, odd):
+    for _ in range(2):
+        assert_same_rows(checks.merge_bill_ledger(spark, odd), odd, checks_sql.MERGE_BILL_LEDGER_SQL)
 
 
-def test_rerunning_a_batch_changes_nothing(spark, odd, scratch_dir):
-    bills = AuditTables(spark, odd).bills().withColumn("_m", ledger.batch_key("month").cast("string"))
-    keys = [r[0] for r in bills.select("_m").distinct().orderBy("_m").collect()][:3]
+def test_a_merge_writes_only_its_own_day(spark, odd, scratch_dir):
+    bills = AuditTables(spark, odd).bills().withColumn("d", utc_date(F.col("ingested_at")))
+    days = [r["d"] for r in bills.groupBy("d").count().orderBy(F.desc("count"), "d").limit(3).collect()]
+    day = lambda d: bills.where(F.col("d") == d).drop("d")
     book = ledger.BillLedger(spark, f"{scratch_dir}/book")
-    prev = None
-    for k in keys:
-        book.merge(bills.where(F.col("_m") == k).drop("_m"), k, prev)
-        prev = k
-    before = sorted(spark_rows(book.table(prev))[1])
-    # Replay the last batch onto its predecessor, and merge it again on top.
-    book.merge(bills.where(F.col("_m") == keys[-1]).drop("_m"), keys[-1], keys[-2])
-    assert sorted(spark_rows(book.table(keys[-1]))[1]) == before
-    book.merge(bills.where(F.col("_m") == keys[-1]).drop("_m"), "again", keys[-1])
-    assert sorted(spark_rows(book.table("again"))[1]) == before
+    book.merge(day(days[0]))
+    before = files(spark, f"{scratch_dir}/book/lines")
+    book.merge(day(days[1]))
+    book.merge(day(days[2]))
+    after = files(spark, f"{scratch_dir}/book/lines")
+    assert before.items() < after.items()
+    merged = sorted(spark_rows(book.table())[1])
+    book.merge(day(days[1]))
+    assert sorted(spark_rows(book.table())[1]) == merged
+    at_once = ledger.BillLedger(spark, f"{scratch_dir}/once")
+    at_once.merge(bills.where(F.col("d").isin(days)).drop("d"))
+    assert sorted(spark_rows(at_once.table())[1]) == merged
 
 
 def test_unnamed_lines_are_quarantined(spark, odd, scratch_dir):
     bills = AuditTables(spark, odd).bills()
-    book = ledger.BillLedger(spark, f"{scratch_dir}/q")
-    book.merge(bills, "all", None)
-    quarantined = spark.read.parquet(f"{scratch_dir}/q/quarantine/batch=all")
+    ledger.BillLedger(spark, f"{scratch_dir}/q").merge(bills)
+    quarantined = spark.read.parquet(f"{scratch_dir}/q/quarantine")
     expected = bills.where(F.col("awb_number").isNull() | (F.trim(F.col("awb_number")) == "")).count()
     assert quarantined.count() == expected
 

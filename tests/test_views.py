@@ -33,14 +33,13 @@ def lines(spark, sf001):
 
 @pytest.mark.parametrize("sel", SELECTIONS, ids=[str(i) for i in range(len(SELECTIONS))])
 def test_one_pass_kpis_equal_cell_kpis(lines, sel):
-    scale = rules.money_scale(lines)
-    sums = reports.category_sums(lines, extra=[rules.exact_sum(F.col("row_under"), scale).alias("_under")])
+    sums = reports.category_sums(lines, extra=[rules.exact_sum(F.col("row_under")).alias("_under")])
     fast = views.kpis_from_category_sums(sums, sel, list(CARRIERS)).first()
     cells = reports.exclusive_cells(lines)
     if sel.undercharge == "selected":
-        under = lines.where(sel.carrier_filter()).agg(rules.exact_sum(F.col("row_under"), scale).alias("total_undercharge"))
+        under = lines.where(sel.carrier_filter()).agg(rules.exact_sum(F.col("row_under")).alias("total_undercharge"))
     else:
-        under = lines.agg(rules.exact_sum(F.col("row_under"), scale).alias("total_undercharge"))
+        under = lines.agg(rules.exact_sum(F.col("row_under")).alias("total_undercharge"))
     slow = views.filtered_kpis(cells, sel, list(CARRIERS), under).first()
     assert tuple(fast) == tuple(slow)
 
