@@ -13,6 +13,8 @@ in the documents that hold the entity.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +40,12 @@ MIN_TEXTS = 3
 CONTEXT = 40
 
 
-def find_spans(text: Column, pattern: str | Column) -> Column:
-    """Leftmost matches that don't overlap, with their places in code points."""
+def find_spans(text: Column, pattern: str | Column, valid: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """Leftmost matches that don't overlap, with their places in code points.
+
+    Those that aren't ``valid`` are dropped as they come, since a long text can
+    have many thousands and each kept one copies the list.
+    """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.split(text, pattern, -1)
@@ -49,7 +55,8 @@ def find_spans(text: Column, pattern: str | Column) -> Column:
         start = acc["at"] + part["gap"]
         end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("value"))
-        spans = F.when(part["match"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(span)))
+        kept = part["match"].isNotNull() & valid(part["match"])
+        spans = F.when(kept, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     none = F.array().cast(SPANS)
@@ -81,7 +88,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _valid_spans(kind: str) -> Column:
-    return F.filter(find_spans(F.col("text"), PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
+    return find_spans(F.col("text"), PATTERNS[kind], lambda value: _valid(kind, value))
 
 
 def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
