@@ -29,7 +29,7 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 
 from freightlens.llm.segments import SegmentEncoder
 from freightlens.session import job_dir
@@ -149,7 +149,7 @@ class TokenRecords(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return _Reader(self.options)
 
-    def writer(self, schema, overwrite) -> DataSourceWriter:
+    def writer(self, schema, overwrite) -> DataSourceArrowWriter:
         return _Writer(self.options)
 
 
@@ -161,29 +161,30 @@ class _Files:
         return pyarrow.fs.FileSystem.from_uri(self.path)
 
 
-class _Writer(_Files, DataSourceWriter):
-    def write(self, rows) -> WrittenFile:
+class _Writer(_Files, DataSourceArrowWriter):
+    def write(self, iterator) -> WrittenFile:
         store, folder = self.open()
         store.create_dir(folder)
         partition = TaskContext.get().partitionId()
         name = f"part-{partition:06d}-{uuid.uuid4().hex}"
-        ids, offsets, lengths, at = [], [], [], 0
+        ids, lengths = [], []
         with store.open_output_stream(f"{folder}/{name}.tokens") as out:
-            held: list[bytes] = []
-            for row in rows:
-                ids.append(row["id"])
-                offsets.append(at)
-                lengths.append(len(row["tokens"]))
-                at += lengths[-1] + 16
-                held.append(bytes(row["tokens"]))
-                if len(held) == BATCH:
-                    out.write(b"".join(frame(held)))
-                    held = []
-            out.write(b"".join(frame(held)))
-        starts = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]) // self.width
-        index = {"id": pa.array(ids, pa.int64()), "offset": pa.array(offsets, pa.int64()), "length": pa.array(lengths, pa.int64()), "start": starts[:-1]}
+            for batch in iterator:
+                ids.append(batch["id"])
+                for at in range(0, batch.num_rows, BATCH):
+                    records = batch["tokens"].slice(at, BATCH).to_pylist()
+                    lengths += map(len, records)
+                    out.write(b"".join(frame(records)))
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        starts = ends // self.width
+        index = {
+            "id": pa.chunked_array(ids, pa.int64()),
+            "offset": pa.array(ends[:-1] + 16 * np.arange(len(lengths))),
+            "length": pa.array(lengths, pa.int64()),
+            "start": pa.array(starts[:-1]),
+        }
         pq.write_table(pa.table(index), f"{folder}/{name}.index", filesystem=store)
-        return WrittenFile(partition, name, len(ids), int(starts[-1]))
+        return WrittenFile(partition, name, len(lengths), int(starts[-1]))
 
     def commit(self, messages: list[WrittenFile]) -> None:
         files = sorted((m for m in messages if m), key=lambda m: m.partition)
@@ -261,12 +262,18 @@ def write_tokens(docs: DataFrame, path: str, vocabulary_file: str, end_id: int =
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(tokens, pa.binary())], ["id", "tokens"])
 
     spark.dataSource.register(TokenRecords)
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    schema = "id bigint, tokens binary"
+    # Each text is tokenised once, however often the sort below reads its ids.
+    tokenised = job_dir(spark, "tokenised")
+    texts.mapInArrow(tokenise, schema).write.parquet(tokenised)
     ordered = (
-        docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-        .repartitionByRange("id", F.xxhash64("text"))
-        .sortWithinPartitions("id", F.xxhash64("text"))
+        spark.read.schema(schema)
+        .parquet(tokenised)
+        .repartitionByRange("id", F.xxhash64("tokens"))
+        .sortWithinPartitions("id", F.xxhash64("tokens"))
     )
-    ordered.mapInArrow(tokenise, "id bigint, tokens binary").write.format("token_records").mode("append").option("width", width).save(path)
+    ordered.write.format("token_records").mode("append").option("width", width).save(path)
     return spark.read.format("token_records").option("width", width).load(path)
 
 
