@@ -78,14 +78,19 @@ def _survey(batches, kind: pa.DataType):
     counts, seen = np.zeros(1 << COUNTER_BITS, np.int64), set()
     names = ["id", "size", "set", "counter", "times"]
     for batch in batches:
-        sizes, keys, new = [], [], [np.zeros(0, np.uint64)]
+        sizes, keys, new, held = [], [], [], 0
         for shingles in shingle_sets(batch["text"]):
             sizes.append(len(shingles))
             keys.append(set_key(shingles))
             if keys[-1] not in seen:
                 seen.add(keys[-1])
-                new.append(shingles >> np.uint64(64 - COUNTER_BITS))
-        counts += np.bincount(np.concatenate(new).astype(np.int64), minlength=len(counts))
+                new.append((shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int32))
+                held += len(shingles)
+            if held > len(counts):
+                counts += np.bincount(np.concatenate(new), minlength=len(counts))
+                new, held = [], 0
+        if new:
+            counts += np.bincount(np.concatenate(new), minlength=len(counts))
         nothing = pa.nulls(len(sizes), pa.int64())
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), nothing, nothing], names)
     used = np.flatnonzero(counts)
@@ -105,7 +110,7 @@ def _regions(batches, order: np.ndarray):
             least = -(-SIMILAR * len(shingles) // 100)
             first = len(shingles) - least + 1
             rank = (order[shingles >> np.uint64(64 - COUNTER_BITS)] << np.uint64(64 - COUNTER_BITS)) | (shingles >> np.uint64(COUNTER_BITS))
-            regions.append(np.partition(rank, first - 1)[:first])
+            regions.append(np.partition(rank, first - 1)[:first].copy())
             keys.append(key)
             lengths.append(first)
         if keys:
@@ -154,15 +159,13 @@ def _with_shingles(batches):
     """A row per set: its size, histogram and shingles."""
     seen: set[int] = set()
     for batch in batches:
-        found = {set_key(s): s for s in shingle_sets(batch["text"])}
-        found = {key: s for key, s in found.items() if key not in seen}
-        seen |= found.keys()
-        columns = [
-            pa.array(found, pa.int64()),
-            pa.array([len(s) for s in found.values()], pa.int64()),
-            pa.array([histogram(s).tobytes() for s in found.values()], pa.binary()),
-            pa.array([pack(s) for s in found.values()], pa.binary()),
-        ]
+        found = {}
+        for shingles in shingle_sets(batch["text"]):
+            if (key := set_key(shingles)) not in seen:
+                seen.add(key)
+                found[key] = len(shingles), histogram(shingles).tobytes(), pack(shingles)
+        columns = [pa.array(found, pa.int64())]
+        columns += [pa.array([row[i] for row in found.values()], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.binary()))]
         yield pa.RecordBatch.from_arrays(columns, ["set", "size", "histogram", "shingles"])
 
 
@@ -170,8 +173,8 @@ def _maybe_near(batches):
     """The pairs whose distance may lie within the first ``FAR`` rings."""
     for batch in batches:
         near = []
-        for a, b, size_a, size_b in zip(*(batch[c].to_pylist() for c in ("ours", "theirs", "our_size", "their_size")), strict=True):
-            common = may_share(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8))
+        for a, b, size_a, size_b in zip(batch["ours"], batch["theirs"], batch["our_size"].to_pylist(), batch["their_size"].to_pylist(), strict=True):
+            common = may_share(np.frombuffer(a.as_buffer(), np.uint8), np.frombuffer(b.as_buffer(), np.uint8))
             near.append(RINGS * common >= (RINGS - FAR) * (size_a + size_b - common))
         yield batch.select(["set", "pivot"]).filter(pa.array(near, pa.bool_()))
 
@@ -180,8 +183,8 @@ def _measure(batches):
     """Count the ``common`` and ``total`` shingles of each pair."""
     for batch in batches:
         common, total = [], []
-        for both in batch["both"].to_pylist():
-            merged = np.sort(np.concatenate([unpack(s) for s in both]))
+        for both in batch["both"]:
+            merged = np.sort(np.concatenate([unpack(s) for s in both.as_py()]))
             common.append(int((merged[1:] == merged[:-1]).sum()))
             total.append(len(merged) - common[-1])
         columns = [batch["set"], batch["pivot"], pa.array(common, pa.int64()), pa.array(total, pa.int64())]

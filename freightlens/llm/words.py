@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; the arrays take about 50 times as much memory.
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 512 * 1024
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
