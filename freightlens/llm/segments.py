@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-# Words remembered by a worker; beyond it, the memory starts anew.
+# Words remembered by a worker, if not told otherwise; beyond it, the memory starts anew.
 MEMORY = 1_000_000
 # Longer pieces are tokenised each time rather than kept.
 LONGEST_KEPT = 64
@@ -24,14 +24,14 @@ class SegmentEncoder:
     ``after_space``, a text's first word is too.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], after_space: bool = False):
-        self.encode, self.after_space = encode, after_space
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], after_space: bool = False, memory: int = MEMORY):
+        self.encode, self.after_space, self.memory = encode, after_space, memory
         #: Ids by word; None for what a space can't be cut off from, as it has more white space.
         self.known: dict[str, bytes | None] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
-        if len(self.known) > MEMORY:
+        if len(self.known) > self.memory:
             self.known = {}
         known = self.known
         new = list(set().union(*split) - known.keys())

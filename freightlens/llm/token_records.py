@@ -39,6 +39,9 @@ END_ID = 2
 MANIFEST = "manifest.json"
 # Texts tokenised, and records checked, at once.
 BATCH = 512
+# Words tokenised as one text, and words that a worker remembers.
+RUN = 2_000
+MEMORY = 250_000
 
 
 def _zero_bytes_tables() -> list[np.ndarray]:
@@ -230,10 +233,22 @@ def byte_bpe_encoder(vocabulary: str, width: int) -> SegmentEncoder:
     tokenizer.encode_special_tokens = True
     kind = "H" if width == 2 else "I"
 
+    # A byte-level vocabulary writes a space as this sign.
+    after_space = np.zeros(tokenizer.get_vocab_size(), bool)
+    after_space[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+
     def encode(words: list[str]) -> list[bytes]:
+        if all(w.rfind(" ") == 0 for w in words):
+            return [ids for at in range(0, len(words), RUN) for ids in encode_run(words[at : at + RUN])]
         return [array(kind, e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return SegmentEncoder(encode)
+    def encode_run(words: list[str]) -> list[bytes]:
+        """Tokenise words that each begin with their only space: the tokens with one are where words start."""
+        ids = np.array(tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, kind)
+        data, cuts = ids.tobytes(), (np.append(np.flatnonzero(after_space[ids]), len(ids)) * width).tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    return SegmentEncoder(encode, memory=MEMORY)
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary_file: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
