@@ -15,7 +15,8 @@ every text with every other:
    each ring is joined like a region of its own, with more pivots each time.
    Most distances are first bounded from below by small histograms of the sets'
    hashes, and only those that may be short are measured.
-4. A region is done when links connect all its members.
+4. A region is done when links connect all its members, or when all that could
+   still be similar have been measured.
 
 No link is missed, however large a region is.
 """
@@ -207,53 +208,81 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _open_regions(regions: DataFrame, pivots_each: int) -> DataFrame:
+    """What is left to do in each region, for those where anything is.
+
+    Once every home member has been a pivot, or all members outside the largest
+    component have, each pair that matters has met. Pivots come from whichever
+    are fewer: ``by_home`` tells which, ``first`` is one of them, and ``share`` is
+    the part of them that makes ``pivots_each``.
+    """
+    parts = regions.groupBy("region", "root").agg(
+        F.count("*").alias("members"), F.min("set").alias("low"), F.count_if("home").alias("homes"), F.min(F.when(F.col("home"), F.col("set"))).alias("home")
+    )
+    sums = parts.groupBy("region").agg(
+        F.sum("homes").alias("homes"),
+        F.min("home").alias("home"),
+        F.sum("members").alias("members"),
+        F.max(F.struct("members", "root")).alias("largest"),
+        F.min(F.struct("members", "root", "low")).alias("smallest"),
+    )
+    others = F.col("members") - F.col("largest.members")
+    by_home = F.col("homes") <= others
+    return sums.filter((F.col("homes") > 0) & (others > 0)).select(
+        "region",
+        by_home.alias("by_home"),
+        F.col("largest.root").alias("largest"),
+        F.when(by_home, F.col("home")).otherwise(F.col("smallest.low")).alias("first"),
+        (pivots_each / F.least("homes", others)).alias("share"),
+    )
+
+
 def _join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between the sets of each region, enough of them to connect what is similar.
 
     ``regions`` has ``region``, ``set`` and ``home``. Pairs of members that are
-    both guests have been dealt with elsewhere.
+    both guests are dealt with in another region. Every other pair is measured,
+    unless links connect it already or a pivot shows that it is too far apart.
     """
-    spark = regions.sparkSession
-    links, pivots_each, part = spark.createDataFrame([], "set bigint, pivot bigint"), 1, Window.partitionBy("region")
-    while regions.limit(1).count():
-        place = F.row_number().over(Window.partitionBy("region").orderBy("set"))
-        pivots = regions.filter("home").select("region", F.col("set").alias("pivot"), place.alias("place"))
-        paired = regions.join(pivots.filter(F.col("place") <= pivots_each), "region").filter("set <> pivot")
+    links, pivots_each = regions.sparkSession.createDataFrame([], "set bigint, pivot bigint"), 1
+    regions = regions.withColumn("root", F.col("set"))
+    while True:
+        open_ = _stored(_open_regions(regions, pivots_each), "jaccard-open-regions")
+        if not open_.limit(1).count():
+            return links
+        chance = F.pmod(F.xxhash64("set", F.lit(pivots_each)), F.lit(2**31)) / 2**31
+        may_be = F.when(F.col("by_home"), F.col("home")).otherwise(F.col("root") != F.col("largest"))
+        is_pivot = (F.col("set") == F.col("first")) | (may_be & (chance < F.col("share")))
+        members = regions.join(bounded_broadcast(open_), "region").select("region", "set", "home", "root", "first", is_pivot.alias("is_pivot"))
+
+        pivots = members.filter("is_pivot").select(
+            "region", F.col("set").alias("pivot"), F.col("home").alias("pivot_home"), F.col("root").alias("pivot_root")
+        )
+        paired = members.join(bounded_broadcast(pivots, BROADCAST_PAIRS), "region").filter(
+            "set <> pivot AND (pivot = first OR root <> pivot_root AND (home OR pivot_home))"
+        )
         near = _stored(_distances(paired.select("set", "pivot").distinct(), sets), "jaccard-distances")
-        links = _stored(links.union(near.filter(100 * F.col("common") >= SIMILAR * F.col("total")).select("set", "pivot")), "jaccard-links")
-        roots = components(links)
-        set_root = F.coalesce("root", "set")
+        similar = near.filter(100 * F.col("common") >= SIMILAR * F.col("total")).select("set", "pivot")
+        links = components(links.union(similar)).toDF("set", "pivot")
 
         # Members that were pivots have met everyone in their region.
-        met = (
-            paired.join(near, ["set", "pivot"], "left")
-            .groupBy("region", "set", "home")
-            .agg(F.coalesce(F.max(F.when(F.col("place") == 1, 1 - F.col("common") / F.col("total"))), F.lit(1.0)).alias("distance"))
-            .join(pivots.filter(F.col("place") <= pivots_each).select("region", F.col("pivot").alias("set")), ["region", "set"], "left_anti")
-            .join(roots, F.col("set") == F.col("node"), "left")
-            .select("region", "set", "home", F.least(F.floor(F.col("distance") * RINGS + 1e-9), F.lit(FAR)).alias("ring"), set_root.alias("root"))
-        )
-        first = pivots.filter("place = 1").join(roots, F.col("pivot") == F.col("node"), "left")
-        first = first.select("region", F.coalesce("root", "pivot").alias("pivot_root"))
-        placed = met.join(first, "region").select(
-            "set",
-            "root",
-            "region",
-            (F.col("home") & (F.col("root") != F.col("pivot_root"))).alias("home"),
-            "ring",
-            F.explode(F.array(F.col("ring") - 1, F.col("ring"), F.col("ring") + 1)).alias("near_ring"),
-        )
-        ringed = placed.select(
-            F.xxhash64("region", "near_ring").alias("region"), "set", "root", (F.col("home") & (F.col("ring") == F.col("near_ring"))).alias("home")
+        to_first = near.select("set", F.col("pivot").alias("first"), (1 - F.col("common") / F.col("total")).alias("distance"))
+        ring = F.least(F.floor(F.coalesce("distance", F.lit(1.0)) * RINGS + 1e-9), F.lit(FAR))
+        # Of two home members in neighbouring rings, the nearer one visits the other.
+        visited = F.when(F.col("home"), F.array("ring", F.col("ring") + 1)).otherwise(F.array(F.col("ring") - 1, "ring", F.col("ring") + 1))
+        placed = (
+            members.filter("NOT is_pivot")
+            .join(to_first, ["set", "first"], "left")
+            .join(links.select("set", F.col("pivot").alias("new_root")), "set", "left")
+            .select("region", "set", "home", F.coalesce("new_root", "set").alias("root"), ring.alias("ring"))
+            .select("*", F.explode(visited).alias("near_ring"))
+            .filter(F.col("near_ring").between(0, FAR))
         )
-        open_ = ringed.select(
-            "*",
-            F.max("home").over(part).alias("any_home"),
-            (F.min("root").over(part) != F.max("root").over(part)).alias("apart"),
+        regions = _stored(
+            placed.select(F.xxhash64("region", "near_ring").alias("region"), "set", (F.col("home") & (F.col("ring") == F.col("near_ring"))).alias("home"), "root"),
+            "jaccard-regions",
         )
-        regions = _stored(open_.filter("any_home AND apart").select("region", "set", "home"), "jaccard-regions")
         pivots_each *= MORE_PIVOTS
-    return links
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

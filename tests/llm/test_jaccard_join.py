@@ -60,6 +60,24 @@ def test_groups_equal_those_from_comparing_all_pairs(make_docs, odd_texts):
     assert found(link_similar(make_docs(rows))) == groups_by_comparing_all(rows)
 
 
+def test_a_single_link_joins_two_large_groups(make_docs):
+    """An article on two sites is similar across them only where few of a site's own lines stand."""
+    draw, article, texts, rest = random.Random(7), passage(50, 760), [], []
+    for site in (51, 52):
+        words = passage(site, 200)
+        lines = [words[i : i + 10] for i in range(0, 200, 10)]
+        for kept in [10] + [draw.choice([18, 19]) for _ in range(80)]:
+            texts.append(" ".join(article + [w for i in sorted(draw.sample(range(20), kept)) for w in lines[i]]))
+        # Other pages make the site's lines more common than the article.
+        rest += [" ".join(words + passage(100 * site + i, 200)) for i in range(120)]
+    few, others = shingles(texts[0]), [shingles(t) for t in texts[81:]]
+    assert [100 * len(few & s) >= 75 * len(few | s) for s in others] == [True] + [False] * 80
+    rows = list(enumerate(texts + rest))
+    groups = groups_by_comparing_all(rows)
+    assert {component for i, _, component in groups if i < len(texts)} == {0}
+    assert found(link_similar(make_docs(rows))) == groups
+
+
 def test_exactly_three_quarters_in_common_links(make_docs):
     """60 of 80 shingles are common: linked. One fewer is not."""
     words = passage(30, 64)
