@@ -2,8 +2,8 @@
 
 A template is a notice's wording with marked-up regions, in the notation of
 public licence lists: text between ``<<beginOptional>>`` and ``<<endOptional>>``
-may be left out, and ``<<var>>`` stands for any few words, such as a name. Each
-template is compiled into an automaton over words. It accepts a passage whose
+may be left out, ``<<var>>`` stands for any few words, such as a name, and
+``a|b`` for either of two words. Each template is compiled into an automaton over words. It accepts a passage whose
 mandatory wording matches word for word; case and punctuation don't matter.
 """
 
@@ -24,15 +24,50 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
+#: The MIT licence from the grant to the end of the disclaimer.
+MIT = """
+permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+<<beginOptional>> the software<<endOptional>> to deal in the software without restriction including without limitation the rights
+to use copy modify merge publish distribute sublicense|sublicence and or sell copies of the software and to permit persons to whom
+the software is furnished to do so subject to the following conditions
+the above copyright notice and this permission notice<<beginOptional>> including the next paragraph<<endOptional>>
+shall be included in all copies or substantial portions of the software
+the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of
+merchantability fitness for a particular purpose and noninfringement in no event shall <<var>> be liable for any claim damages or
+other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the
+use or other dealings in the software
+"""
+#: The BSD licences of two, three and four clauses, from the grant to the end of the disclaimer.
+BSD = """
+redistribution and use in source and binary forms with or without modification are permitted provided that the following
+conditions are met
+<<beginOptional>> 1|a<<endOptional>> redistributions of source code must retain the above copyright notice
+this list of conditions and the following disclaimer
+<<beginOptional>> 2|b<<endOptional>> redistributions in binary form must reproduce the above copyright notice
+this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution
+<<beginOptional>><<beginOptional>> 3|c<<endOptional>> all advertising materials mentioning features or use of this software must
+display the following acknowledgement|acknowledgment this product includes software developed by <<var>><<endOptional>>
+<<beginOptional>><<beginOptional>> 3|4|c|d<<endOptional>> neither the name|names of <<var>> nor the names of <<var>> may be used to
+endorse or promote products derived from this software without specific prior written permission<<endOptional>>
+<<beginOptional>><<beginOptional>> 3|4|c|d<<endOptional>> the name|names of <<var>> may not be used to
+endorse or promote products derived from this software without specific prior written permission<<endOptional>>
+this software is provided by <<var>> as is and any express|expressed or implied warranties including but not limited to the implied
+warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <<var>> be liable for any direct
+indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or
+services loss of use data or profits or business interruption however caused and on any theory of liability whether in contract
+strict liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of
+the possibility of such damage
+"""
 #: Label and template of whole notices.
 NOTICES = [
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", MIT),
+    ("mit", MIT.replace("noninfringement", "non infringement")),
     ("mit", "released under the<<beginOptional>> terms of the<<endOptional>> mit license"),
     ("apache-2", "licensed under the apache license version 2<<beginOptional>> 0<<endOptional>>"),
     ("apache-2", "licensed under the apache 2<<beginOptional>> 0<<endOptional>> license"),
     ("gpl-3", "licensed under the<<beginOptional>> terms of the<<endOptional>> gnu general public license<<beginOptional>> as published by <<var>><<endOptional>> version 3"),
     ("gpl-2", "licensed under the<<beginOptional>> terms of the<<endOptional>> gnu general public license<<beginOptional>> as published by <<var>><<endOptional>> version 2"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", BSD),
     ("cc-by-nc", "licensed under<<beginOptional>> a<<endOptional>><<beginOptional>> creative commons<<endOptional>> attribution noncommercial<<var>> license"),
     ("cc-by-nc", "licensed under cc by nc<<beginOptional>> 4 0<<endOptional>>"),
 ]
@@ -45,24 +80,29 @@ ANY = None
 class Automaton:
     """Steps of a template: a word's hash or ANY, and whether it may be left out.
 
-    An optional region is a group: leaving it means jumping to its end.
+    An optional region is a group: leaving it means jumping to its end. ``others``
+    has the words that may stand in place of a step's own.
     """
 
     label: str
     words: list[int | None]
     jumps: dict[int, list[int]]
+    others: dict[int, list[int]]
 
     def match(self, words: list[int]) -> int:
         """Length of the longest accepted run at the start of ``words``, else 0."""
         states, longest = self._reach({0}), 0
         for read, word in enumerate(words, 1):
-            states = self._reach({s + 1 for s in states if s < len(self.words) and self.words[s] in (ANY, word)})
+            states = self._reach({s + 1 for s in states if s < len(self.words) and self._takes(s, word)})
             if len(self.words) in states:
                 longest = read
             if not states:
                 break
         return longest
 
+    def _takes(self, step: int, word: int) -> bool:
+        return self.words[step] in (ANY, word) or word in self.others.get(step, ())
+
     def _reach(self, states: set[int]) -> set[int]:
         todo = list(states)
         while todo:
@@ -82,6 +122,7 @@ def compile_template(label: str, template: str) -> Automaton:
     """Compile a template; it must begin with two mandatory words."""
     words: list[int | None] = []
     jumps: dict[int, list[int]] = {}
+    others: dict[int, list[int]] = {}
     opened: list[int] = []
     for part in re.split(r"(<<\w+>>)", template):
         if part == "<<beginOptional>>":
@@ -94,10 +135,14 @@ def compile_template(label: str, template: str) -> Automaton:
                 jumps.setdefault(at, []).append(end)
             words += [ANY] * VAR_WORDS
         else:
-            words += word_hashes(part)
-    if opened or len(words) < 2 or ANY in words[:2] or {0, 1} & jumps.keys():
+            for word in part.split():
+                first, *rest = word.split("|")
+                words += word_hashes(first)
+                if rest:
+                    others[len(words) - 1] = word_hashes(" ".join(rest))
+    if opened or len(words) < 2 or ANY in words[:2] or {0, 1} & (jumps.keys() | others.keys()):
         raise ValueError(f"a template needs closed regions and two mandatory words to begin with: {template!r}")
-    return Automaton(label, words, jumps)
+    return Automaton(label, words, jumps, others)
 
 
 class LicenseScanner:

@@ -6,6 +6,52 @@ from texts import alphanumeric_words
 from freightlens.llm.license_scan import PHRASES, compile_template, licensed_documents, scan_licenses, word_hashes
 
 
+MIT = """\
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+BSD = """\
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED.  IN NO EVENT SHALL THE REGENTS OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF
+SUCH DAMAGE.
+"""
+
+
 def phrases_in(text: str | None) -> tuple:
     words = alphanumeric_words(text)
     found = [(i, label) for label, phrase in PHRASES for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
@@ -43,8 +89,38 @@ def test_templates_take_optional_and_replaceable_wording():
     assert match("copyright owned by x under terms") == 0
 
 
+def test_whole_notices_are_accepted_only_with_all_their_conditions(make_docs):
+    name_clause = BSD[BSD.index("3. Neither") : BSD.index("THIS SOFTWARE")]
+    advertising = (
+        "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+        "This product includes software developed by the University of California, Berkeley and its contributors.\n"
+    )
+    credit = "3. The end-user documentation included with the redistribution, if any, must include the following acknowledgment:\n"
+    texts = {
+        MIT: "mit",
+        "Copyright 2020 Ann\n" + MIT.replace("NONINFRINGEMENT", "NON-INFRINGEMENT").replace("\n", "\n# ") + "\nimport x": "mit",
+        BSD: "bsd",
+        BSD.replace(name_clause, ""): "bsd",
+        BSD.replace(name_clause, advertising + name_clause.replace("3.", "4.")): "bsd",
+        BSD.replace("1.", "*").replace("2.", "*").replace("3.", "*").replace("THE REGENTS", "THE COPYRIGHT HOLDERS"): "bsd",
+        MIT.replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil.\n\nTHE SOFTWARE IS", 1): "",
+        MIT.replace("and/or sell", "but not sell"): "",
+        MIT[:300]: "",
+        BSD.replace(name_clause, credit + name_clause.replace("3.", "4.")): "",
+        BSD.replace("must reproduce", "need not reproduce"): "",
+        BSD[:200]: "",
+    }
+    rows = {r["id"]: r["labels"] for r in scan_licenses(make_docs(list(texts))).collect()}
+    assert [rows[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_templates_take_either_of_two_words():
+    template = compile_template("x", "free to use|copy|change it")
+    assert [template.match(word_hashes(f"free to {w} it")) for w in ("use", "copy", "change", "sell", "")] == [4, 4, 4, 0, 0]
+
+
 def test_templates_that_cant_be_looked_up_are_refused():
-    for template in ("word", "<<var>> a b", "a<<beginOptional>> b", "a<<beginOptional>> b<<endOptional>> c"):
+    for template in ("word", "<<var>> a b", "a<<beginOptional>> b", "a<<beginOptional>> b<<endOptional>> c", "a b|c d"):
         with pytest.raises(ValueError, match="template"):
             compile_template("x", template)
 
