@@ -8,7 +8,12 @@ documents that hold the entity ``e``, a term ``t`` discloses the part
     pmi(e, t) / -log p(e) = 1 - log p(e | t) / log p(e)
 
 of what there is to know about it. Terms at or above ``DISCLOSURE`` are masked
-in the documents that hold the entity.
+in the documents that hold the entity. Terms are words, and pairs of neighbouring
+characters in Chinese text, which has no spaces.
+
+Any word that stands in one document only would seem to reveal all that is in
+it. So ``p(e | t)`` is smoothed: the fewer documents hold both, the more others
+the term is taken to stand in. One document alone is never enough.
 """
 
 from __future__ import annotations
@@ -34,10 +39,8 @@ SPANS = "array<struct<start:int,end:int,value:string>>"
 
 # Share of an entity's information that a term may disclose.
 DISCLOSURE = 0.9
-# Different texts in which a term must stand beside an entity to count at all.
-MIN_TEXTS = 3
-# Characters on each side of an entity in which terms count as beside it.
-CONTEXT = 40
+# Terms (16 bytes each) that are sent to all executors at once, at most.
+BROADCAST_TERMS = 1_000_000
 
 
 def find_spans(text: Column, pattern: str | Column, valid: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
@@ -122,72 +125,75 @@ def _places(kinds: list[str]) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["mark"], s["start"], s["end"])), ",")
 
 
-def _disclosure(n_all: float, n_term: Column) -> Column:
-    """Part of an entity's information that a term in ``n_term`` documents gives away."""
+def _disclosure(n_all: float, n_both: Column) -> Column:
+    """Part of an entity's information that a term gives away if ``n_both`` documents hold the two."""
     p_entity = F.least(F.col("n_entity") / n_all, F.lit(0.999999))
-    p_given_term = F.least(F.col("n_both") / n_term, F.lit(1.0))
+    p_given_term = n_both / (F.col("n_term") + n_all ** (1 - DISCLOSURE) / n_both)
     return 1 - F.log(p_given_term) / F.log(p_entity)
 
 
+def _terms(text: Column) -> Column:
+    """The different words of a text in lower case, and its pairs of Chinese characters."""
+    pairs = F.when(F.regexp_like(text, F.lit(r"\p{IsHan}{2}")), F.regexp_extract_all(text, F.lit(r"(?=(\p{IsHan}{2}))"), F.lit(1)))
+    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    return F.array_distinct(F.concat(words, F.coalesce(pairs, F.array().cast("array<string>"))))
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back."""
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text") -> DataFrame:
-    """Terms that disclose too much about an entity: ``entity``, ``term``, ``disclosure``.
+    """Terms that disclose too much about an entity of their document: ``id``, ``text_hash``, ``term``.
 
-    Counts cover all documents. Copies of one text count as one when it comes
-    to whether a term stands beside an entity often enough.
+    All counts are of whole documents, copies included.
     """
-    spark = docs.sparkSession
-    padded = F.concat(F.lit(" "), "text", F.lit(" "))
-    before = F.substr(padded, F.greatest(F.col("e.start") + 2 - CONTEXT, F.lit(1)), F.least(F.col("e.start") + 1, F.lit(CONTEXT)))
-    after = F.substr(padded, F.col("e.end") + 2, F.lit(CONTEXT))
-    beside = found.filter(F.size(_entities()) > 0).select(
-        "id", "text", "text_hash", F.explode(_entities()).alias("e")
-    ).select(
-        "id",
-        "text_hash",
-        F.xxhash64("e.mark", "e.value").alias("entity"),
-        F.array_union(
-            F.regexp_extract_all(F.lower(before), F.lit(r"(?<=[^\p{L}\p{N}])\p{L}{3,}(?=[^\p{L}\p{N}])"), F.lit(0)),
-            F.regexp_extract_all(F.lower(after), F.lit(r"(?<=[^\p{L}\p{N}])\p{L}{3,}(?=[^\p{L}\p{N}])"), F.lit(0)),
-        ).alias("terms"),
+    entities = F.array_distinct(F.transform(_entities(), lambda e: F.xxhash64(e["mark"], e["value"])))
+    holders = _stored(
+        found.filter(F.size(_entities()) > 0).select(
+            F.monotonically_increasing_id().alias("row"), "id", "text_hash", "text", entities.alias("entities")
+        ),
+        "entity-documents",
     )
-    path = job_dir(spark, "entity-context")
-    beside.write.parquet(path)
-    beside = spark.read.schema(beside.schema).parquet(path)
-
-    texts = ["id", "text_hash"]
-    holders = beside.select("entity", *texts).distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    terms = beside.select("entity", *texts, F.explode("terms").alias("term")).groupBy("entity", "term", *texts).agg(F.lit(1).alias("one"))
-    pairs = (
-        terms.groupBy("entity", "term", "text_hash").agg(F.count("*").alias("documents"))
-        .groupBy("entity", "term").agg(F.sum("documents").alias("n_both"), F.count("*").alias("texts"))
-        .filter(F.col("texts") >= MIN_TEXTS)
-    )
-    # A term is in at least as many documents as hold it beside any entity. What
-    # discloses too little even by that count needs no count over all words.
-    n_beside = terms.select("term", *texts).distinct().groupBy("term").agg(F.count("*").alias("n_beside"))
     n_all = float(max(docs.count(), 2))
-    pairs = (
-        pairs.join(holders, "entity")
-        .join(n_beside, "term")
-        .filter(_disclosure(n_all, F.col("n_beside")) >= DISCLOSURE)
-        .select("entity", "term", "n_both", "n_entity")
-    )
-    path = job_dir(spark, "entity-terms")
-    pairs.write.parquet(path)
-    pairs = spark.read.schema(pairs.schema).parquet(path)
+    held = holders.select("row", F.explode("entities").alias("entity"))
+    # No term discloses more than one that stands wherever the entity does.
+    n_entity = held.groupBy("entity").agg(F.count("*").alias("n_entity")).withColumn("n_term", F.col("n_entity"))
+    n_entity = n_entity.filter(_disclosure(n_all, F.col("n_entity")) >= DISCLOSURE).drop("n_term")
+    held = _stored(held.join(bounded_broadcast(n_entity), "entity"), "shared-entities")
 
-    words = F.array_distinct(F.split(F.lower(F.coalesce(text_col, F.lit(""))), r"[^\p{L}\p{N}]+"))
+    most = held.agg(F.max("n_entity")).first()[0] or 0
     n_term = (
-        docs.select(F.explode(words).alias("term"))
-        .join(bounded_broadcast(pairs.select("term").distinct()), "term", "left_semi")
-        .groupBy("term")
+        docs.select(F.explode(_terms(F.coalesce(text_col, F.lit("")))).alias("term"))
+        .groupBy(F.xxhash64("term").alias("term_hash"))
         .agg(F.count("*").alias("n_term"))
+        .filter(F.col("n_term").between(2, most**DISCLOSURE * n_all ** (1 - DISCLOSURE) + 1))
+    )
+    terms = (
+        holders.join(bounded_broadcast(held.select("row").distinct()), "row", "left_semi")
+        .select("row", "id", "text_hash", F.explode(_terms(F.col("text"))).alias("term"))
+        .filter(F.regexp_like("term", F.lit(r"^(?:[\p{L}&&[^\p{IsHan}]]+|\p{IsHan}{2})$")))
+        .withColumn("term_hash", F.xxhash64("term"))
     )
-    return (
-        pairs.join(n_term, "term")
-        .select("entity", "term", _disclosure(n_all, F.col("n_term")).alias("disclosure"))
-        .filter(F.col("disclosure") >= DISCLOSURE)
+    n_term = _stored(n_term.join(terms.select("term_hash").distinct(), "term_hash", "left_semi"), "term-counts")
+    # How many documents hold both is counted only where it can be enough.
+    both = _stored(
+        terms.join(bounded_broadcast(n_term, BROADCAST_TERMS), "term_hash")
+        .join(held, "row")
+        .filter(_disclosure(n_all, F.least("n_term", "n_entity")) >= DISCLOSURE)
+        .select("id", "text_hash", "entity", "term", "n_term", "n_entity"),
+        "entity-terms",
     )
+    revealing = (
+        both.groupBy("entity", "term", "n_term", "n_entity")
+        .agg(F.count("*").alias("n_both"))
+        .filter(_disclosure(n_all, F.col("n_both")) >= DISCLOSURE)
+        .select("entity", "term")
+    )
+    return both.join(bounded_broadcast(revealing), ["entity", "term"]).select("id", "text_hash", "term")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,22 +203,16 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     for each row of ``docs``, repeated rows and null ids included; a null text
     holds nothing.
     """
-    spark = docs.sparkSession
     found = find_entities(docs, id_col, text_col)
-    revealing = revealing_terms(docs, found, text_col)
-    leaks = (
-        found.filter(F.size(_entities()) > 0)
-        .select("id", "text_hash", F.explode(F.transform(_entities(), lambda e: F.xxhash64(e["mark"], e["value"]))).alias("entity"))
-        .join(bounded_broadcast(revealing), "entity")
-        .groupBy("id", "text_hash")
-        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    )
-    path = job_dir(spark, "leaking-documents")
-    leaks.write.parquet(path)
-    leaks = spark.read.schema(leaks.schema).parquet(path).withColumnsRenamed({"id": "leak_id", "text_hash": "leak_hash"})
+    leaks = revealing_terms(docs, found, text_col).groupBy("id", "text_hash").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    leaks = _stored(leaks, "leaking-documents").withColumnsRenamed({"id": "leak_id", "text_hash": "leak_hash"})
     same = F.col("id").eqNullSafe(F.col("leak_id")) & (F.col("text_hash") == F.col("leak_hash"))
+    is_pair = lambda t: F.regexp_like(t, F.lit(r"^\p{IsHan}"))
+    either = lambda terms: F.when(F.size(terms) > 0, F.array_join(terms, "|")).otherwise(r"(?!)")
+    words, pairs = either(F.filter("terms", lambda t: ~is_pair(t))), either(F.filter("terms", is_pair))
+    # Pairs that overlap are one span.
     pattern = F.concat(
-        F.lit(r"(?<![\p{L}\p{N}])(?iu:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])")
+        F.lit(r"(?<![\p{L}\p{N}])(?iu:"), words, F.lit(r")(?![\p{L}\p{N}])|(?:(?="), pairs, F.lit(r")\p{IsHan})++\p{IsHan}")
     )
     outside = lambda s: ~F.exists(_entities(), lambda e: (s["start"] < e["end"]) & (e["start"] < s["end"]))
     term = F.when(F.col("terms").isNull(), F.array().cast(SPANS)).otherwise(

@@ -79,6 +79,22 @@ def test_a_name_that_reveals_a_number_is_masked_beside_it(name_beside_number):
     assert masked[-2:] == ["Quillon and please", None]
 
 
+def test_names_anywhere_in_a_document_are_masked(make_docs):
+    """Letters, names and numbers are made up for the test."""
+    body = "we write about the order and thank you for it " * 5
+    head = [f"Dear Quillon, {body} number {i} +44 20 7946 0958" for i in range(2)]
+    chinese = [f"{w}请联系王伟。电话 +86 10 5550 1234" for w in ("今天", "明天", "后天")]
+    copies = ["Ask Bo Tarrask " + body + "a.b@mail.example.org"] * 40
+    plain = [f"Dear all, ask {body} number 今天请联系我们。明天请联系他。后天电话 mail example org {i}" for i in range(300)]
+    single = "Dear Zedwick, +44 20 7946 0000"
+    masked = [r["text"] for r in mask_personal_data(make_docs([*head, *chinese, *copies, single, *plain])).orderBy("doc_id").collect()]
+    assert masked[0] == f"Dear [TERM], {body} number 0 [PHONE]"
+    assert "王" not in masked[2] and "伟" not in masked[2] and masked[2].startswith("今天请联")
+    assert masked[5] == f"Ask [TERM] [TERM] {body}[EMAIL]"
+    assert masked[45] == "Dear Zedwick, [PHONE]"
+    assert masked[46:] == plain
+
+
 def test_rows_and_columns_stay(spark, make_docs):
     docs = make_docs([(1, "a@b.cd"), (1, "a@b.cd"), (None, "x"), (2, None)]).selectExpr("*", "1 AS record", "2 AS term", "3 AS id")
     masked = mask_personal_data(docs)
