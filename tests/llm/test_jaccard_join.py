@@ -1,44 +1,13 @@
 from __future__ import annotations
 
 import random
-import re
-from collections import Counter, defaultdict
+from collections import Counter
 
-from texts import lower_ascii, passage
+from texts import groups_by_comparing_all, passage, shingles
 
 from freightlens.llm.jaccard_join import keep_one_of_each, link_similar, similar_documents
 
 
-def shingles(text: str | None) -> frozenset:
-    words = re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text))
-    return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
-
-
-def groups_by_comparing_all(rows: list[tuple[int, str | None]]) -> Counter:
-    """Set size and smallest linked id of each row, from every pair with a common shingle."""
-    sets, smallest = {}, {}
-    for i, text in rows:
-        s = shingles(text)
-        sets[i], smallest[s] = s, min(i, smallest.get(s, i))
-    holders, parent = defaultdict(list), {s: s for s in smallest}
-
-    def root(s):
-        while parent[s] is not s:
-            s = parent[s]
-        return s
-
-    for s in smallest:
-        for other, common in Counter(o for gram in s for o in holders[gram]).items():
-            if 100 * common >= 75 * (len(s) + len(other) - common):
-                a, b = root(s), root(other)
-                if a is not b:
-                    low, high = sorted((a, b), key=smallest.get)
-                    parent[high] = low
-        for gram in s:
-            holders[gram].append(s)
-    return Counter((i, len(sets[i]), smallest[root(sets[i])] if sets[i] else i) for i, _ in rows)
-
-
 def found(df) -> Counter:
     return Counter(map(tuple, df.collect()))
 
