@@ -4,12 +4,12 @@ One hash function orders all shingles, and a text's sketch is its smallest
 hashes. Texts that are mostly the same keep mostly the same hashes, so:
 
 1. Texts with equal shingles are one set from here on.
-2. Every retained hash that several sets share has an inverted list of them. Two
-   similar sets share so many that they meet in the lists of their rarest ones,
-   so a set stands in those lists only. Common words, lines and passages, which
-   would make long lists, are passed over that way.
-3. Each list has a centre, the set whose hashes others share most, such as the
-   text that the others were copied from. Lists with the same centre are one.
+2. An inverted list has the sets that retain the same two hashes next to each
+   other. (A word pair alone is common in a large corpus, two of them in a row are
+   not.) Similar sets share so many of these that they meet in the lists of their
+   rarest ones, so a set stands in those lists only.
+3. Each list has a centre, the set that shares most with others, such as the text
+   that they were copied from. Lists with the same centre are one.
 4. Within lists, the sketch of the union of two sets estimates their similarity.
    What may be similar is measured on full sets, and links join up to groups.
 
@@ -19,13 +19,16 @@ their similarity implies, which happens to less than one pair in a billion.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions.sizing import bounded_broadcast
-from freightlens.llm.similar_sets import least_shared, link_groups, set_key, shingle_sets, stored_sets
+from freightlens.llm.similar_sets import link_groups, set_key, shingle_sets, stored_sets
+from freightlens.llm.words import mix
 from freightlens.session import job_dir
 from freightlens.sources.sinks import write_table
 
@@ -34,64 +37,73 @@ SHINGLE = 2
 SIMILAR = 80
 SKETCH = 64
 
-SKETCHES = "id bigint, size bigint, set bigint, sketch array<bigint>"
+SKETCHES = "id bigint, size bigint, set bigint, neighbours array<bigint>, places int"
+
 
+def least_neighbours(size: int, percent: int, sketch: int) -> int:
+    """How many neighbours a sketch shares with that of a similar set, at least.
+
+    Each hash that only one of the sets has parts two neighbours at most. Where
+    sketches don't hold whole sets, this is six standard deviations below the mean.
+    """
+    share = percent / 100
+    if size <= share * sketch:
+        return max(1, math.ceil((2 * share - 1) * size - 1 - 1e-9))
+    both = share * share
+    spread = (sketch - 1) * both * (1 - both) + 2 * (sketch - 2) * (share - both) * both
+    return max(1, int((sketch - 1) * both - 6 * spread**0.5))
 
-def sketches(docs: DataFrame, shingle: int, sketch: int) -> DataFrame:
-    """Each text's number of shingles, the name of its set, and its sketch where the task hasn't had the set yet."""
+
+def sketches(docs: DataFrame, percent: int, shingle: int, sketch: int) -> DataFrame:
+    """Each text's number of shingles and the name of its set.
+
+    Where the task hasn't had the set yet, there are also the neighbours in its
+    sketch, and in how many of the rarest ones' lists it must stand.
+    """
 
     def sketched(batches):
         seen: set[int] = set()
         for batch in batches:
-            sizes, keys, heads = [], [], []
+            sizes, keys, pairs, places = [], [], [], []
             for shingles in shingle_sets(batch["text"], shingle):
                 sizes.append(len(shingles))
                 keys.append(set_key(shingles))
-                heads.append(None if keys[-1] in seen or not len(shingles) else shingles[:sketch].view(np.int64))
+                head = shingles[:sketch]
+                new = len(head) > 1 and keys[-1] not in seen
+                pairs.append(mix(head[:-1] * np.uint64(3) + head[1:]).view(np.int64) if new else None)
+                places.append(len(head) - least_neighbours(len(shingles), percent, sketch) if new else None)
                 seen.add(keys[-1])
-            columns = [batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(heads, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "set", "sketch"])
+            columns = [batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())]
+            columns += [pa.array(pairs, pa.list_(pa.int64())), pa.array(places, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "set", "neighbours", "places"])
 
     return docs.mapInArrow(sketched, SKETCHES)
 
 
-def _places(sizes: pa.Array, percent: int, sketch: int) -> np.ndarray:
-    """In how many of its rarest hashes' lists a set of each size must stand."""
-    sizes = sizes.to_numpy()
-    return np.minimum(sizes, sketch) - least_shared(sizes, percent, sketch) + 1
-
-
-def inverted_lists(sets: DataFrame, percent: int, sketch: int) -> DataFrame:
+def inverted_lists(sets: DataFrame) -> DataFrame:
     """``group``, ``set``, ``size`` and ``is_centre``: the lists in which similar sets meet."""
-
-    def with_places(batches):
-        for batch in batches:
-            places = pa.array(_places(batch["size"], percent, sketch), pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, places], [*batch.schema.names, "places"])
-
-    retained = sets.mapInArrow(with_places, "set bigint, size bigint, sketch array<bigint>, places bigint").select(
-        "set", "size", "places", F.size("sketch").alias("retained"), F.explode("sketch").alias("hash")
-    )
-    holders = retained.groupBy("hash").agg(F.count("*").alias("holders")).filter("holders > 1")
+    retained = sets.select("set", F.explode("neighbours").alias("pair"))
+    holders = retained.groupBy("pair").agg(F.count("*").alias("holders")).filter("holders > 1")
+    # Neighbours that no other set has are the rarest and take up places too.
+    free = F.col("places") - F.size("neighbours")
     shared = (
-        retained.join(holders, "hash")
-        .groupBy("set", "size", "places", "retained")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "hash"))).alias("shared"))
-        # Hashes that no other set retained are the rarest and take up places too.
-        .withColumn("left", F.col("places") - (F.col("retained") - F.size("shared")))
-        .filter("left > 0")
+        retained.join(holders, "pair")
+        .groupBy("set")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "pair"))).alias("shared"))
+        .join(sets.select("set", "size", free.alias("free")), "set")
+        .filter(F.size("shared") + F.col("free") > 0)
         .select(
             "set",
             "size",
-            F.aggregate("shared", F.lit(0), lambda sum_, s: sum_ + F.length(F.bin(s["holders"]))).alias("shares"),
-            F.explode(F.slice("shared", F.lit(1), F.col("left").cast("int"))).alias("kept"),
+            F.aggregate("shared", F.lit(0), lambda total, s: total + F.length(F.bin(s["holders"]))).alias("shares"),
+            F.explode(F.slice("shared", F.lit(1), F.size("shared") + F.col("free"))).alias("kept"),
         )
-        .select("set", "size", "shares", F.col("kept.hash").alias("hash"))
+        .select("set", "size", "shares", F.col("kept.pair").alias("pair"))
     )
     lists = write_table(shared, job_dir(sets.sparkSession, "inverted-lists"))
-    centres = lists.groupBy("hash").agg(F.max(F.struct("shares", "set")).alias("centre"), F.count("*").alias("members"))
-    centres = centres.filter("members > 1").select("hash", F.col("centre.set").alias("group"))
-    return lists.join(centres, "hash").select("group", "set", "size").distinct().withColumn("is_centre", F.col("group") == F.col("set"))
+    centres = lists.groupBy("pair").agg(F.max(F.struct("shares", "set")).alias("centre"), F.count("*").alias("members"))
+    centres = centres.filter("members > 1").select("pair", F.col("centre.set").alias("group"))
+    return lists.join(centres, "pair").select("group", "set", "size").distinct().withColumn("is_centre", F.col("group") == F.col("set"))
 
 
 def group_near_copies(
@@ -101,16 +113,17 @@ def group_near_copies(
 
     Gives ``id``, ``n_shingles`` and ``component``, the smallest id that links
     lead to, its own included. Ids must be whole numbers. Null and blank texts
-    have no shingles and no links. Rows without an id take their group's smallest
-    id. Repeated rows come back as often as they are given.
+    have no shingles and no links. Rows without an id are linked to equal texts
+    only. Repeated rows come back as often as they are given. ``percent`` must be
+    75 at least.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    sketched = write_table(sketches(texts, shingle, sketch), job_dir(spark, "sketches"))
+    sketched = write_table(sketches(texts, percent, shingle, sketch), job_dir(spark, "sketches"))
     points = sketched.select("id", "size", "set").filter("size > 0").groupBy("set").agg(F.min("id").alias("point"))
 
-    sets = sketched.filter("sketch IS NOT NULL").select("set", "size", "sketch").dropDuplicates(["set"])
-    groups = write_table(inverted_lists(sets, percent, sketch), job_dir(spark, "near-copy-groups"))
+    sets = sketched.filter("places IS NOT NULL").select("set", "size", "neighbours", "places").dropDuplicates(["set"])
+    groups = write_table(inverted_lists(sets), job_dir(spark, "near-copy-groups"))
     wanted = points.join(groups.select("set").distinct(), "set", "left_semi").select(F.col("point").alias("id"))
     full = stored_sets(texts.join(bounded_broadcast(wanted), "id", "left_semi"), shingle)
     roots = link_groups(groups, full, percent, sketch).withColumnRenamed("node", "set")
