@@ -1,10 +1,9 @@
-"""A bill ledger keyed by waybill, maintained by merging daily batches of lines.
+"""A bill ledger keyed by waybill, maintained by merging batches of lines.
 
 The ledger keeps, per waybill, the line with the latest ``ingested_at`` (ties to
-the larger ``line_id``) and the number of distinct lines seen. Both are
-idempotent and independent of order, so a merge needs to write no more than its
-own days: each UTC day of ingestion is a partition of the table, and reading
-takes the latest line over all days. Merging a day again replaces its partition.
+the larger ``line_id``) and the number of distinct lines seen. Neither depends on
+the order of merges or on how lines are cut into batches. A merge writes only the
+lines that are new, so merging a batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -14,11 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions import rules
 from freightlens.operators.quality import blank
+from freightlens.sources.run_log import RunLog
 
 LEDGER_COLUMNS = ("awb_number", "line_id", "invoice_id", "carrier", "billed_rate", "ingested_at")
 _VALUES = LEDGER_COLUMNS[1:]
+LEDGER_SCHEMA = (
+    "awb_number string, line_id bigint, invoice_id bigint, carrier string, billed_rate decimal(18,2), ingested_at timestamp"
+)
+# Merges after which the ledger becomes one row per waybill again.
+COMPACT_EVERY = 16
 LEDGER_KEYS = ("awb_number", "line_id", "ingested_at")
 
 
@@ -53,33 +57,47 @@ def current_lines(bills: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 
 class BillLedger:
-    """Ledger tables below ``root``, each with a partition per UTC day of ingestion.
+    """A ledger below ``root`` that bills are merged into, in batches of any size.
 
-    ``lines`` has the lines with a waybill, ``quarantine`` whole bill lines
-    without one.
+    ``lines`` has each line with a waybill once, ``quarantine`` whole bill lines
+    without one. From time to time all lines so far become one row per waybill,
+    so reading the ledger takes that table and the few merges since.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
+        self.log = RunLog(spark, root)
+        self.compact_every = compact_every
 
     def merge(self, bills: DataFrame) -> None:
-        """Merge the days in ``bills``, each of which must be there as a whole.
+        """Add the lines of ``bills`` that the ledger doesn't have yet.
 
-        Only these days are written. Rebalancing gives each day few files, and
-        a day with very many lines several tasks.
+        Copies of a line arrive with the same ``ingested_at``, so only merges that
+        cover the batch's span of time are searched for them.
         """
-        named, unnamed = split_named(bills.withColumn("day", rules.utc_date(F.col("ingested_at"))))
-        for lines, table in ((named.select(*LEDGER_COLUMNS, "day"), "lines"), (unnamed, "quarantine")):
-            days = lines.hint("rebalance", "day").write.partitionBy("day")
-            days.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{table}")
+        span = bills.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        if span[0] is None:
+            return
+        near = [run for run in self.log.runs("merge") if run["first"] <= span[1] and run["last"] >= span[0]]
+        new = {}
+        for name, lines in zip(("lines", "quarantine"), split_named(bills), strict=True):
+            lines = lines.select(*LEDGER_COLUMNS) if name == "lines" else lines
+            known = self.log.read(name, "line_id bigint, ingested_at timestamp", near)
+            known = known.where(F.col("ingested_at").between(*span)).select("line_id")
+            new[name] = lines.dropDuplicates(["line_id"]).join(known, "line_id", "left_anti")
+        self.log.add("merge", new, *span)
+        if len(self._merges_since_compaction()) >= self.compact_every:
+            self.log.add("current", {"current": self.table()})
+
+    def _merges_since_compaction(self) -> list:
+        last = max((run["run"] for run in self.log.runs("current")), default=0)
+        return [run for run in self.log.runs("merge") if run["run"] > last]
 
     def table(self) -> DataFrame:
         """One row per waybill: its latest line, and ``versions``, its distinct lines."""
-        schema = "awb_number string, line_id bigint, invoice_id bigint, carrier string, billed_rate decimal(18,2)"
-        lines = self.spark.read.schema(f"{schema}, ingested_at timestamp, day date").parquet(f"{self.root}/lines")
-        latest = lines.groupBy("awb_number").agg(
+        current = self.log.read("current", f"{LEDGER_SCHEMA}, versions bigint", self.log.runs("current")[-1:])
+        lines = self.log.read("lines", LEDGER_SCHEMA, self._merges_since_compaction()).withColumn("versions", F.lit(1))
+        latest = current.unionByName(lines).groupBy("awb_number").agg(
             F.max_by(F.struct(*_VALUES), F.struct("ingested_at", "line_id")).alias("_v"),
-            F.count_distinct("line_id").alias("versions"),
+            F.sum("versions").alias("versions"),
         )
         return latest.select("awb_number", *[F.col(f"_v.{c}").alias(c) for c in _VALUES], "versions")

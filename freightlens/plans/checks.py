@@ -213,7 +213,7 @@ def sampled_carrier_overbilling(
 # ------------------------------------------------------------------ ledger
 
 def merge_bill_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The waybill ledger of a folder's bills, after merging every day in them.
+    """The waybill ledger of a folder's bills, after merging all of them.
 
     The ledger lies in a fixed place below the shared folder, one for each
     source folder, so each run continues from the last.

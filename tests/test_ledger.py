@@ -1,7 +1,8 @@
-"""The waybill ledger: merges by day, idempotent replays, SQL check."""
+"""The waybill ledger: merges in any batches, idempotent replays, SQL check."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from freightlens.functions.rules import utc_date
@@ -22,31 +23,41 @@ def test_ledger_matches_sql_and_a_second_run_continues_it(spark, odd):
         assert_same_rows(checks.merge_bill_ledger(spark, odd), odd, checks_sql.MERGE_BILL_LEDGER_SQL)
 
 
-def test_a_merge_writes_only_its_own_day(spark, odd, scratch_dir):
+@pytest.mark.parametrize("compact_every", [2, 100])
+def test_batches_of_any_size_and_order_give_the_same_ledger(spark, odd, scratch_dir, compact_every):
+    """Half days merged twice and out of order equal one merge of everything."""
     bills = AuditTables(spark, odd).bills().withColumn("d", utc_date(F.col("ingested_at")))
-    days = [r["d"] for r in bills.groupBy("d").count().orderBy(F.desc("count"), "d").limit(3).collect()]
-    day = lambda d: bills.where(F.col("d") == d).drop("d")
-    book = ledger.BillLedger(spark, f"{scratch_dir}/book")
-    book.merge(day(days[0]))
-    before = files(spark, f"{scratch_dir}/book/lines")
-    book.merge(day(days[1]))
-    book.merge(day(days[2]))
-    after = files(spark, f"{scratch_dir}/book/lines")
-    assert before.items() < after.items()
-    merged = sorted(spark_rows(book.table())[1])
-    book.merge(day(days[1]))
-    assert sorted(spark_rows(book.table())[1]) == merged
+    days = [r["d"] for r in bills.groupBy("d").count().orderBy(F.desc("count"), "d").limit(2).collect()]
+    some = bills.where(F.col("d").isin(days))
+    book = ledger.BillLedger(spark, f"{scratch_dir}/book", compact_every)
+    for day, half in ((1, 0), (0, 1), (1, 0), (0, 0), (1, 1), (0, 1)):
+        before = files(spark, f"{scratch_dir}/book") if book.log.runs() else {}
+        book.merge(some.where((F.col("d") == days[day]) & (F.col("line_id") % 2 == half)).drop("d"))
+        assert before.items() <= files(spark, f"{scratch_dir}/book").items()
     at_once = ledger.BillLedger(spark, f"{scratch_dir}/once")
-    at_once.merge(bills.where(F.col("d").isin(days)).drop("d"))
-    assert sorted(spark_rows(at_once.table())[1]) == merged
+    at_once.merge(some.drop("d"))
+    assert sorted(spark_rows(book.table())[1]) == sorted(spark_rows(at_once.table())[1])
+    assert len(book._merges_since_compaction()) < compact_every
+
+
+def test_an_unfinished_merge_does_not_count(spark, odd, scratch_dir):
+    bills = AuditTables(spark, odd).bills()
+    book = ledger.BillLedger(spark, f"{scratch_dir}/book")
+    bills.select(*ledger.LEDGER_COLUMNS).write.parquet(f"{scratch_dir}/book/lines/unfinished")
+    assert book.table().count() == 0
+    book.merge(bills.limit(0))
+    assert book.table().count() == 0
 
 
-def test_unnamed_lines_are_quarantined(spark, odd, scratch_dir):
+def test_unnamed_lines_are_quarantined_once(spark, odd, scratch_dir):
     bills = AuditTables(spark, odd).bills()
-    ledger.BillLedger(spark, f"{scratch_dir}/q").merge(bills)
-    quarantined = spark.read.parquet(f"{scratch_dir}/q/quarantine")
-    expected = bills.where(F.col("awb_number").isNull() | (F.trim(F.col("awb_number")) == "")).count()
-    assert quarantined.count() == expected
+    book = ledger.BillLedger(spark, f"{scratch_dir}/q")
+    book.merge(bills)
+    book.merge(bills)
+    quarantined = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch_dir}/q/quarantine")
+    unnamed = bills.where(F.col("awb_number").isNull() | (F.trim(F.col("awb_number")) == ""))
+    assert quarantined.count() == unnamed.select("line_id").distinct().count()
+    assert quarantined.columns == bills.columns
 
 
 def test_current_lines_equal_the_merged_ledger(spark, odd):
