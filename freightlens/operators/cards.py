@@ -24,6 +24,23 @@ def current_card(records: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROW
     return out.select("carrier_name", "version", "zone", "weight_slab", "rate")
 
 
+def dated_card(records: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Every record that was ever current, with the time for which it was.
+
+    A record is valid from its upload (``valid_from``) until a higher readable
+    version of the same uploader arrives (``valid_until``, NULL if none has). A
+    record that arrives after a higher version is never current. At any instant
+    the valid records are what ``current_card`` gives for the uploads until then.
+    """
+    uploads = records.groupBy("feed_carrier", "version").agg(F.min("received_at").alias("arrived"))
+    higher = Window.partitionBy("feed_carrier").orderBy(F.desc("version")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = uploads.select("feed_carrier", "version", F.min("arrived").over(higher).alias("valid_until"))
+    dated = records.join(bounded_broadcast(ends, broadcast_rows), ["feed_carrier", "version"])
+    return dated.where(F.col("valid_until").isNull() | (F.col("received_at") < F.col("valid_until"))).select(
+        "carrier_name", "version", "zone", "weight_slab", "rate", F.col("received_at").alias("valid_from"), "valid_until"
+    )
+
+
 def version_diff(records: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Keys added, removed or re-priced between consecutive loaded versions.
 

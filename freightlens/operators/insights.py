@@ -6,7 +6,7 @@ windows run over already-aggregated rows (one per category or carrier).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions import rules
@@ -54,14 +54,15 @@ def carrier_primary_driver(findings: DataFrame) -> DataFrame:
     )
 
 
-def violation_incidence(rated: DataFrame) -> DataFrame:
-    """Per carrier and category: flagged lines over eligible lines.
+def rule_counts(items: DataFrame, *keys: str | Column) -> DataFrame:
+    """Flagged and eligible lines of each category by ``keys``.
+
+    ``items`` has the exclusive amounts beside the bill columns.
 
     Eligible lines are prepaid ones for the COD rule, delivered ones for the
     RTO rule and all lines otherwise. One aggregation computes all twelve
-    counts; ``inline`` then turns them into six rows per carrier.
+    counts; ``inline`` then turns them into six rows per group.
     """
-    items = line_items.with_exclusive_amounts(rated)
     eligible = {
         "cod_overbilling": F.col("payment_mode") == F.lit(rules.PREPAID),
         "rto_overbilling": F.col("delivered"),
@@ -73,7 +74,7 @@ def violation_incidence(rated: DataFrame) -> DataFrame:
         aggs.append(
             (F.count(F.when(cond, 1)) if cond is not None else F.count(F.lit(1))).alias(f"e_{r.column}")
         )
-    counts = items.groupBy("carrier").agg(*aggs)
+    counts = items.groupBy(*keys).agg(*aggs)
     rows = F.array(
         *[
             F.struct(
@@ -84,12 +85,86 @@ def violation_incidence(rated: DataFrame) -> DataFrame:
             for r in rules.exclusive_rules()
         ]
     )
-    return counts.select("carrier", F.inline(rows)).select(
-        "carrier",
-        "overbilling_type",
-        "flagged",
-        "eligible",
-        F.try_divide(F.col("flagged").cast("double"), F.col("eligible").cast("double")).alias("rate"),
+    return counts.select(*counts.columns[: len(keys)], F.inline(rows))
+
+
+def _share(part: str, whole: str) -> Column:
+    return F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
+
+
+def violation_incidence(rated: DataFrame) -> DataFrame:
+    """Per carrier and category: flagged lines over eligible lines."""
+    return rule_counts(line_items.with_exclusive_amounts(rated), "carrier").withColumn("rate", _share("flagged", "eligible"))
+
+
+# Standard deviations above the usual rate from which a rate is no chance.
+CONTROL_LIMIT = 3
+# Rates that differ by less are the same; the limit is a rounded number.
+SAME_RATE = 1e-9
+
+
+def with_control_limit(counts: DataFrame) -> DataFrame:
+    """Add ``rate``, ``upper_limit`` and ``alarm`` to counts with a ``usual_rate``.
+
+    The limit is that of a p-chart: with so few or so many eligible lines, a rate
+    above it is next to impossible if nothing has changed.
+    """
+    usual = F.col("usual_rate")
+    limit = usual + CONTROL_LIMIT * F.sqrt(usual * (1 - usual) / F.col("eligible"))
+    return counts.withColumns({"rate": _share("flagged", "eligible"), "upper_limit": limit}).withColumn(
+        "alarm", F.col("rate") - F.col("upper_limit") > SAME_RATE
+    )
+
+
+def violation_control_chart(rated: DataFrame) -> DataFrame:
+    """Weeks in which a rule fired for a carrier far more often than is usual for it.
+
+    Lines are first counted by carrier, category and week, so the window that
+    finds the usual rate runs over one row per week.
+    """
+    week = F.trunc(rules.utc_date(F.col("billed_at")), "week").alias("week")
+    weekly = rule_counts(line_items.with_exclusive_amounts(rated), "carrier", week)
+    whole = Window.partitionBy("carrier", "overbilling_type")
+    usual = F.sum("flagged").over(whole) / F.sum("eligible").over(whole)
+    return with_control_limit(weekly.where("eligible > 0").withColumn("usual_rate", usual)).select(
+        "carrier", "overbilling_type", "week", "flagged", "eligible", "rate", "usual_rate", "upper_limit", "alarm"
+    )
+
+
+# What a segment of shipments can have in common.
+SEGMENT_ATTRIBUTES = ("payment_mode", "delivered", "destination_zone", "actual_weight_slab")
+# Violations that a segment must be expected to have before its rate says anything.
+EXPECTED_VIOLATIONS = 5
+
+
+def systemic_error_segments(rated: DataFrame) -> DataFrame:
+    """Kinds of shipment for which a rule fires more often than usual for the carrier.
+
+    A segment fixes one or more attributes; NULL is a value like any other.
+    Re-delivered copies count once, and a line is flagged if any of its priced
+    rows is. Lines are counted by all attributes first, so only those counts are
+    added up once for each choice of attributes.
+    """
+    amounts = [F.max(c).alias(c) for c in rules.EXCLUSIVE_COLUMNS]
+    lines = line_items.with_exclusive_amounts(rated).groupBy("line_id", "carrier", *SEGMENT_ATTRIBUTES).agg(*amounts)
+    counts = rule_counts(lines, "carrier", *SEGMENT_ATTRIBUTES)
+    fixed = [F.col("choice").bitwiseAND(1 << i) != 0 for i in range(len(SEGMENT_ATTRIBUTES))]
+    choices = F.sequence(F.lit(0), F.lit(2 ** len(SEGMENT_ATTRIBUTES) - 1))
+    segments = (
+        counts.withColumn("choice", F.explode(choices))
+        .withColumns({c: F.when(is_fixed, F.col(c)) for c, is_fixed in zip(SEGMENT_ATTRIBUTES, fixed)})
+        .groupBy("carrier", "overbilling_type", "choice", *SEGMENT_ATTRIBUTES)
+        .agg(F.sum("flagged").alias("flagged"), F.sum("eligible").alias("eligible"))
+    )
+    whole = segments.where("choice = 0").select(
+        "carrier", "overbilling_type", F.col("flagged").alias("all_flagged"), F.col("eligible").alias("all_eligible")
+    )
+    expected = F.col("eligible") * F.col("all_flagged") >= EXPECTED_VIOLATIONS * F.col("all_eligible")
+    told = segments.where("choice > 0 AND eligible > 0").join(whole, ["carrier", "overbilling_type"]).where(expected)
+    names = F.concat_ws(",", *[F.when(is_fixed, F.lit(c)) for c, is_fixed in zip(SEGMENT_ATTRIBUTES, fixed)])
+    told = told.withColumns({"attributes": names, "usual_rate": _share("all_flagged", "all_eligible")})
+    return with_control_limit(told).select(
+        "carrier", "overbilling_type", "attributes", *SEGMENT_ATTRIBUTES, "flagged", "eligible", "rate", "usual_rate", "upper_limit", "alarm"
     )
 
 

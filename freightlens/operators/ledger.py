@@ -74,7 +74,7 @@ class BillLedger:
         Copies of a line arrive with the same ``ingested_at``, so only merges that
         cover the batch's span of time are searched for them.
         """
-        span = bills.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        span = bills.agg(*[F.unix_micros(f("ingested_at")) for f in (F.min, F.max)]).first()
         if span[0] is None:
             return
         near = [run for run in self.log.runs("merge") if run["first"] <= span[1] and run["last"] >= span[0]]
@@ -82,7 +82,7 @@ class BillLedger:
         for name, lines in zip(("lines", "quarantine"), split_named(bills), strict=True):
             lines = lines.select(*LEDGER_COLUMNS) if name == "lines" else lines
             known = self.log.read(name, "line_id bigint, ingested_at timestamp", near)
-            known = known.where(F.col("ingested_at").between(*span)).select("line_id")
+            known = known.where(F.col("ingested_at").between(*[F.timestamp_micros(F.lit(t)) for t in span])).select("line_id")
             new[name] = lines.dropDuplicates(["line_id"]).join(known, "line_id", "left_anti")
         self.log.add("merge", new, *span)
         if len(self._merges_since_compaction()) >= self.compact_every:

@@ -12,7 +12,9 @@ and both joins reuse the same broadcast; the bill table is never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions import rules
@@ -51,12 +53,13 @@ PRICING_INPUT_COLUMNS = (
 )
 
 
-def _card_side(card: DataFrame, prefix: str) -> DataFrame:
+def _card_side(card: DataFrame, prefix: str, keep: Sequence[Column] = ()) -> DataFrame:
     return card.select(
         F.col("carrier_name").alias(f"{prefix}_carrier"),
         F.col("zone").alias(f"{prefix}_zone"),
         F.col("weight_slab").alias(f"{prefix}_slab"),
         F.col("rate").alias(f"{prefix}_rate"),
+        *keep,
     )
 
 
@@ -97,6 +100,35 @@ def resolve_rates(
     return _with_prices(lookup_billed_zone_rate(lookup_contract_rate(bills, card), card))
 
 
+def resolve_rates_in_force(
+    bills: DataFrame,
+    card: DataFrame,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """``resolve_rates`` with a card whose prices change over time.
+
+    Besides the lookup columns, ``card`` has ``valid_from`` and ``valid_until``
+    (NULL: still valid). A line only finds prices valid when it was billed, the
+    first instant included and the last one not.
+    """
+    validity = F.col("valid_from"), F.col("valid_until")
+    card = bounded_broadcast(scan_rate_card(card, keep=validity), broadcast_rows)
+
+    def lookup(lines: DataFrame, zone: str, prefix: str) -> DataFrame:
+        side = _card_side(card, prefix, keep=validity)
+        cond = (
+            (F.col("carrier") == F.col(f"{prefix}_carrier"))
+            & (F.col(zone) == F.col(f"{prefix}_zone"))
+            & (F.col("actual_weight_slab") == F.col(f"{prefix}_slab"))
+            & (F.col("billed_at") >= F.col("valid_from"))
+            & (F.col("valid_until").isNull() | (F.col("billed_at") < F.col("valid_until")))
+        )
+        used = [c for c in side.columns if c != f"{prefix}_rate"]
+        return lines.join(side, cond, "left").drop(*used)
+
+    return _with_prices(lookup(lookup(bills, "destination_zone", "_ca"), "billed_zone", "_cm"))
+
+
 def _keyed_card(card: DataFrame) -> DataFrame:
     """The card with one row per key and all its prices (NULL ones kept).
 

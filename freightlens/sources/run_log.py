@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
-MARKER = "run bigint, folder string, kind string, first timestamp, last timestamp"
+MARKER = "run bigint, folder string, kind string, first bigint, last bigint"
 
 
 class RunLog:
@@ -34,10 +34,10 @@ class RunLog:
             return []
         return sorted((m for m in markers if kind in (None, m["kind"])), key=lambda m: m["run"])
 
-    def add(self, kind: str, tables: dict[str, DataFrame], first=None, last=None) -> None:
+    def add(self, kind: str, tables: dict[str, DataFrame], first: int | None = None, last: int | None = None) -> None:
         """Write a run's tables, then the marker that makes them count.
 
-        ``first`` and ``last`` tell what span of time the run covers.
+        ``first`` and ``last`` tell what the run covers, such as its first and last month.
         """
         folder = uuid.uuid4().hex
         for name, table in tables.items():

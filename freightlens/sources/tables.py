@@ -7,7 +7,9 @@ the scans of whatever the downstream report needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,13 +43,14 @@ def scan_shipments(bills: DataFrame, money_scale: int = 2) -> DataFrame:
     return bills.select(*out)
 
 
-def scan_rate_card(card: DataFrame, money_scale: int = 2) -> DataFrame:
-    """Reduce any card source to the four lookup columns, rate as decimal."""
+def scan_rate_card(card: DataFrame, money_scale: int = 2, keep: Sequence[Column] = ()) -> DataFrame:
+    """Reduce any card source to the four lookup columns, rate as decimal, and those in ``keep``."""
     return card.select(
         F.col("carrier_name").cast("string").alias("carrier_name"),
         F.col("zone").cast("string").alias("zone"),
         F.col("weight_slab").cast("string").alias("weight_slab"),
         F.col("rate").cast(T.DecimalType(18, money_scale)).alias("rate"),
+        *keep,
     )
 
 

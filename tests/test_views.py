@@ -51,7 +51,9 @@ def test_empty_selection_gives_zero_rows(spark, lines):
     top = views.top_carrier(cells, none).first()
     assert (top.carrier, top.amount) == ("N/A", Decimal("0.00"))
     table = views.matrix_with_totals(cells, none, list(CARRIERS)).collect()
-    assert [(r.overbilling_type, r.Total) for r in table] == [("Total Overbilling", Decimal("0.00"))]
+    assert [r.overbilling_type for r in table][-1] == "Total Overbilling"
+    assert {r.overbilling_type for r in table[:-1]} == {r.overbilling_type for r in cells.collect()}
+    assert all(r.Total == Decimal("0.00") for r in table)
     kpis = views.filtered_kpis(cells, none, list(CARRIERS)).first()
     assert tuple(kpis) == (Decimal("0.00"), Decimal("0.00"), Decimal("0.00"), "N/A", Decimal("0.00"))
 
