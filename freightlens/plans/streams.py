@@ -66,8 +66,9 @@ def stream_carrier_overbilling_totals(
     w = _work(spark, "stream_carrier_totals", work)
     stream = sb.read_bill_stream(spark, _source(spark, folder, source))
     out = sb.carrier_totals(stream, AuditTables(spark, folder).rate_cards())
-    sb.upsert_by_batch(out, f"{w}/table", f"{w}/checkpoint").awaitTermination()
-    return sb.current_rows(spark, f"{w}/table", ["carrier"])
+    table = sb.keyed_table(spark, out, f"{w}/table", ["carrier"])
+    sb.upsert_by_batch(out, table, f"{w}/checkpoint").awaitTermination()
+    return table.current("rows")
 
 
 def stream_daily_overbilling(
@@ -76,8 +77,9 @@ def stream_daily_overbilling(
     w = _work(spark, "stream_daily_overbilling", work)
     stream = sb.read_bill_stream(spark, _source(spark, folder, source))
     out = sb.daily_totals(stream, AuditTables(spark, folder).rate_cards())
-    sb.upsert_by_batch(out, f"{w}/table", f"{w}/checkpoint").awaitTermination()
-    return sb.current_rows(spark, f"{w}/table", ["carrier", "day"])
+    table = sb.keyed_table(spark, out, f"{w}/table", ["carrier", "day"])
+    sb.upsert_by_batch(out, table, f"{w}/checkpoint").awaitTermination()
+    return table.current("rows")
 
 
 def stream_invoice_holds(
@@ -85,27 +87,18 @@ def stream_invoice_holds(
 ) -> DataFrame:
     w = _work(spark, "stream_invoice_holds", work)
     stream = sb.read_bill_stream(spark, _source(spark, folder, source))
-    sb.upsert_by_batch(sb.invoice_holds(stream), f"{w}/table", f"{w}/checkpoint").awaitTermination()
-    current = sb.current_rows(spark, f"{w}/table", ["invoice_id"])
-    return current.withColumn("hold", F.col("blocked_lines") > 0)
+    out = sb.invoice_holds(stream)
+    table = sb.keyed_table(spark, out, f"{w}/table", ["invoice_id"])
+    sb.upsert_by_batch(out, table, f"{w}/checkpoint").awaitTermination()
+    return table.current("rows").withColumn("hold", F.col("blocked_lines") > 0)
 
 
 def stream_duplicate_awb_alerts(
     spark: SparkSession, folder: str, source: sb.StreamSource | None = None, work: str | None = None
 ) -> DataFrame:
-    """Alerts for lines whose waybill was billed before.
-
-    Two queries share the source: one keeps the first line of every waybill
-    in Spark's state store, the other appends every named line. The alert
-    table is their join: each line that is not its waybill's first.
-    """
+    """Alerts for lines whose waybill was billed before."""
     w = _work(spark, "stream_duplicate_awb_alerts", work)
-    src = _source(spark, folder, source)
-    firsts = sb.first_line_per_awb(sb.read_bill_stream(spark, src))
-    lines = sb.awb_lines(sb.read_bill_stream(spark, src))
-    q1 = sb.upsert_by_batch(firsts, f"{w}/firsts", f"{w}/checkpoint_firsts")
-    q2 = sb.append_to_table(lines, f"{w}/lines", f"{w}/checkpoint_lines")
-    q1.awaitTermination()
-    q2.awaitTermination()
-    current = sb.current_rows(spark, f"{w}/firsts", ["awb_number"])
-    return sb.duplicate_awb_alerts(spark.read.parquet(f"{w}/lines"), current)
+    tables = sb.alert_tables(spark, f"{w}/table")
+    stream = sb.read_bill_stream(spark, _source(spark, folder, source))
+    sb.find_duplicate_awbs(stream, tables, f"{w}/checkpoint").awaitTermination()
+    return sb.duplicate_awb_alerts(tables)

@@ -2,8 +2,7 @@
 
 Each run writes folders of its own and then one marker row. Only runs with a
 marker count, so a run that fails halfway leaves nothing behind that readers
-see, and nothing written before is ever changed or deleted. One job at a time
-may write to a log.
+see, and nothing written before is changed. One job at a time may write to a log.
 """
 
 from __future__ import annotations
@@ -23,11 +22,13 @@ class RunLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        #: The tables of each folder that this object wrote.
+        self._written: dict[str, list[str]] = {}
 
     def runs(self, kind: str | None = None) -> list[Row]:
         """Markers of finished runs, oldest first: one small row for each."""
         try:
-            markers = self.spark.read.schema(MARKER).parquet(f"{self.root}/runs").collect()
+            markers = self.spark.read.schema(MARKER).option("recursiveFileLookup", True).parquet(f"{self.root}/runs").collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -44,7 +45,19 @@ class RunLog:
             table.write.parquet(f"{self.root}/{name}/{folder}")
         number = max((m["run"] for m in self.runs()), default=0) + 1
         marker = self.spark.createDataFrame([(number, folder, kind, first, last)], MARKER)
-        marker.coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
+        marker.coalesce(1).write.parquet(f"{self.root}/runs/{folder}")
+        self._written[folder] = [*tables, "runs"]
+
+    def forget(self, runs: Iterable[Row]) -> None:
+        """Delete runs that a later one has made superfluous, their markers first.
+
+        Only those that this object wrote go; runs of earlier jobs stay where they are.
+        """
+        jvm = self.spark.sparkContext._jvm
+        for run in runs:
+            for name in reversed(self._written.pop(run["folder"], [])):
+                path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/{run['folder']}")
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def read(self, name: str, schema: str, runs: Iterable[Row]) -> DataFrame:
         """A table's rows from the given runs."""

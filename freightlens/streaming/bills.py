@@ -6,10 +6,9 @@ joined to each micro-batch. Every job writes through a checkpointed,
 exactly-once sink:
 
 * stateless jobs append to a Parquet file sink;
-* stateful jobs keep their aggregation state in Spark's state store and
-  write each micro-batch's changed rows to ``<table>/batch_id=<n>``;
-  the current table is the latest row per key (``current_rows``). Rewriting
-  a batch's folder on replay makes restarts idempotent.
+* stateful jobs keep their aggregation state in Spark's state store and hand
+  each micro-batch's changed rows to a table that keeps the latest row per key
+  (``streaming.tables``), where a repeated batch replaces its first attempt.
 
 No watermark is set: bills can arrive months after billing, and every row
 must count. State is therefore kept per key for the life of the query; its
@@ -31,6 +30,7 @@ from freightlens.functions.rules import LINE_MONEY, TOTAL_MONEY
 from freightlens.operators import line_items, quality, rating
 from freightlens.sources import schemas
 from freightlens.sources.tables import scan_shipments
+from freightlens.streaming.tables import BatchTables, first_of, latest_by
 
 
 @dataclass(frozen=True)
@@ -81,21 +81,15 @@ def append_to_table(df: DataFrame, table: str, checkpoint: str, partition_by: Se
     return _run(writer, checkpoint)
 
 
-def upsert_by_batch(df: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Write each micro-batch of an aggregation's updated rows to its own folder."""
+def keyed_table(spark: SparkSession, df: DataFrame, root: str, keys: Sequence[str]) -> BatchTables:
+    """The table that an aggregation's updated rows make up, one row per key."""
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    return BatchTables(spark, root, {"rows": (schema, latest_by(*keys))})
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    return _run(df.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-
-
-def current_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row per key of a table written by ``upsert_by_batch``."""
-    log = spark.read.parquet(table)
-    values = [c for c in log.columns if c not in (*keys, "batch_id")]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def upsert_by_batch(df: DataFrame, table: BatchTables, checkpoint: str) -> StreamingQuery:
+    """Keep ``table`` current with an aggregation's updated rows."""
+    return _run(df.writeStream.outputMode("update").foreachBatch(lambda batch, i: table.write(i, {"rows": batch})), checkpoint)
 
 
 # --------------------------------------------------------------- jobs
@@ -160,29 +154,34 @@ def invoice_holds(bills: DataFrame) -> DataFrame:
     )
 
 
-def first_line_per_awb(bills: DataFrame) -> DataFrame:
-    """Earliest line of each waybill by (ingested_at, line_id); state per AWB."""
-    named = bills.where(~quality.blank(F.col("awb_number")))
-    return named.groupBy("awb_number").agg(
-        F.min(F.struct("ingested_at", "line_id")).alias("first")
-    ).select("awb_number", F.col("first.line_id").alias("first_line_id"))
+LINE = "awb_number string, line_id bigint, ingested_at timestamp"
 
 
-def awb_lines(bills: DataFrame) -> DataFrame:
-    """The (awb, line, ingested_at) of every named line, for the alert view."""
-    return bills.where(~quality.blank(F.col("awb_number"))).select("awb_number", "line_id", "ingested_at")
+def alert_tables(spark: SparkSession, root: str) -> BatchTables:
+    """Each waybill's ``firsts`` line, and the ``repeats`` that came after it."""
+    return BatchTables(spark, root, {"firsts": (LINE, latest_by("awb_number")), "repeats": (LINE, first_of("line_id"))})
 
 
-def duplicate_awb_alerts(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Every distinct line of a waybill except its first, with the first's id.
+def find_duplicate_awbs(bills: DataFrame, tables: BatchTables, checkpoint: str) -> StreamingQuery:
+    """Keep first lines and repeats of all waybills current, batch by batch.
 
-    Both inputs hold at most one row per line or per waybill after the
-    distinct, so the join never multiplies rows; adaptive execution splits a
-    waybill with very many lines across tasks.
+    A batch only looks at its own waybills. Their lines and the first ones known
+    so far compete for first place, and the others are repeats. So a line that
+    came first for a while becomes a repeat as soon as an earlier one arrives.
     """
-    distinct_lines = lines.dropDuplicates(["line_id"])
-    return (
-        distinct_lines.join(firsts, "awb_number")
-        .where(F.col("line_id") != F.col("first_line_id"))
-        .select("awb_number", "line_id", "first_line_id", "ingested_at")
-    )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.where(~quality.blank(F.col("awb_number"))).select("awb_number", "line_id", "ingested_at").dropDuplicates(["line_id"])
+        known = tables.current("firsts", before=batch_id).join(lines.select("awb_number").distinct(), "awb_number", "left_semi")
+        rivals = lines.union(known).distinct()
+        first = rivals.groupBy("awb_number").agg(F.min(F.struct("ingested_at", "line_id")).alias("first"))
+        repeats = rivals.join(first, "awb_number").where(F.col("line_id") != F.col("first.line_id")).drop("first")
+        tables.write(batch_id, {"firsts": first.select("awb_number", "first.line_id", "first.ingested_at"), "repeats": repeats})
+
+    return _run(bills.writeStream.foreachBatch(update), checkpoint)
+
+
+def duplicate_awb_alerts(tables: BatchTables) -> DataFrame:
+    """Every line of a waybill except its first, with the first's id."""
+    firsts = tables.current("firsts").select("awb_number", F.col("line_id").alias("first_line_id"))
+    return tables.current("repeats").join(firsts, "awb_number").select("awb_number", "line_id", "first_line_id", "ingested_at")
