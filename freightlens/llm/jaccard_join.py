@@ -4,26 +4,23 @@ Jaccard distance is a metric, and that is what keeps the join from comparing
 every text with every other:
 
 1. Texts with equal sets of shingles become one point.
-2. The first pivots are single shingles. A set lies in the regions of its least
-   common shingles, as many as it takes for any two similar sets to meet in one
-   of them. Regions with the same members are joined once.
-3. In each region a pivot set is chosen and its distance to all members is
-   measured. What is near enough is linked. By the triangle inequality, two
-   other members can only be similar if their distances to the pivot differ by
-   no more than the linking distance. So the region falls into rings of that
-   width around the pivot, members are copied into the neighbouring rings, and
-   each ring is joined like a region of its own, with more pivots each time.
-   Most distances are first bounded from below by small histograms of the sets'
-   hashes, and only those that may be short are measured.
-4. A region is done when links connect all its members, or when all that could
-   still be similar have been measured.
+2. Any two similar sets share one of their least common shingles. The sets that
+   share such a shingle go to the same pivot, the one among them that shares most
+   with others. That makes one region around each pivot.
+3. Every member's distance to its pivot is measured, and those near enough are
+   linked. By the triangle inequality, two other members can only be similar if
+   their distances to the pivot differ by no more than the linking distance. So
+   the region falls into rings of that width, and each ring is joined in a window
+   of its own, with copies of the members of the next ring inwards.
+4. Where links don't connect a window yet, its members are joined exactly, block
+   by block: all that are outside its largest part meet all members.
 
 No link is missed, however large a region is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -32,43 +29,15 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.sizing import bounded_broadcast
 from freightlens.llm.components import components
-from freightlens.llm.words import WHITE_SPACE, Words, gram_hashes, mix, text_chunks
+from freightlens.llm.similar_sets import join_open_groups, pivot_rings, set_key, shingle_sets, stored_sets
 from freightlens.session import job_dir
+from freightlens.sources.sinks import write_table
 
 SHINGLE = 5
 # Texts are linked when 100 * common shingles >= SIMILAR * all their shingles.
 SIMILAR = 75
-RINGS = 100 // (100 - SIMILAR)
-# Rings from this one on are kept as one: their distances needn't be known.
-FAR = 2
-# Pairs (24 bytes each) that are sent to all executors at once, at most.
-BROADCAST_PAIRS = 1_000_000
 # Counters that tell common shingles from rare ones, for the whole corpus.
 COUNTER_BITS = 17
-# How many times more pivots each next round has.
-MORE_PIVOTS = 8
-
-
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted shingle hashes of each text.
-
-    A text with fewer than ``SHINGLE`` words has all of them as its only
-    shingle; one without words has none.
-    """
-    for _, data, bounds in text_chunks(texts):
-        words = Words(data, bounds, WHITE_SPACE)
-        hashes = words.hashes
-        grams = gram_hashes(hashes, SHINGLE)
-        for a, b in zip(words.of_text[:-1].tolist(), words.of_text[1:].tolist(), strict=True):
-            if b - a >= SHINGLE:
-                yield np.unique(grams[a : b - SHINGLE + 1])
-            else:
-                yield gram_hashes(hashes[a:b], b - a) if b > a else hashes[:0]
-
-
-def set_key(shingles: np.ndarray) -> int:
-    """A 64-bit name for a set, as Spark's bigint."""
-    return int(mix(shingles + np.uint64(0x51_7C_C1_B7)).sum(dtype=np.uint64).astype(np.int64))
 
 
 def _survey(batches, kind: pa.DataType):
@@ -77,10 +46,10 @@ def _survey(batches, kind: pa.DataType):
     Copies within the task are counted once.
     """
     counts, seen = np.zeros(1 << COUNTER_BITS, np.int64), set()
-    names = ["id", "size", "set", "counter", "times"]
+    names = ["id", "text_hash", "size", "set", "counter", "times"]
     for batch in batches:
         sizes, keys, new, held = [], [], [], 0
-        for shingles in shingle_sets(batch["text"]):
+        for shingles in shingle_sets(batch["text"], SHINGLE):
             sizes.append(len(shingles))
             keys.append(set_key(shingles))
             if keys[-1] not in seen:
@@ -93,10 +62,10 @@ def _survey(batches, kind: pa.DataType):
         if new:
             counts += np.bincount(np.concatenate(new), minlength=len(counts))
         nothing = pa.nulls(len(sizes), pa.int64())
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), nothing, nothing], names)
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), nothing, nothing], names)
     used = np.flatnonzero(counts)
     nothing = pa.nulls(len(used), pa.int64())
-    yield pa.RecordBatch.from_arrays([pa.nulls(len(used), kind), nothing, nothing, pa.array(used, pa.int64()), pa.array(counts[used])], names)
+    yield pa.RecordBatch.from_arrays([pa.nulls(len(used), kind), nothing, nothing, nothing, pa.array(used, pa.int64()), pa.array(counts[used])], names)
 
 
 def _regions(batches, order: np.ndarray):
@@ -104,7 +73,7 @@ def _regions(batches, order: np.ndarray):
     seen: set[int] = set()
     for batch in batches:
         regions, keys, lengths = [], [], []
-        for shingles in shingle_sets(batch["text"]):
+        for shingles in shingle_sets(batch["text"], SHINGLE):
             if len(shingles) < 3 or (key := set_key(shingles)) in seen:  # smaller sets are equal or not similar
                 continue
             seen.add(key)
@@ -119,186 +88,42 @@ def _regions(batches, order: np.ndarray):
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["region", "set"])
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back."""
-    path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def histogram(shingles: np.ndarray) -> np.ndarray:
-    """How many hashes fall into each of as many equal ranges as there are, or half as many."""
-    bits = max(len(shingles).bit_length() - 1, 0)
-    places = (shingles >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
-    return np.minimum(np.bincount(places, minlength=1 << bits), 255).astype(np.uint8)
-
-
-def may_share(ours: np.ndarray, theirs: np.ndarray) -> int:
-    """The most shingles that two sets with these histograms can have in common."""
-    if len(ours) > len(theirs):
-        ours, theirs = theirs, ours
-    folded = theirs.reshape(len(ours), -1).sum(1, dtype=np.int64)
-    return int(np.minimum(ours, folded).sum())
-
-
-# Hashes are kept without their last three bytes. That two of a pair's hashes
-# differ only there is next to impossible, even for texts of many thousand words.
-_KEPT = 5
-
-
-def pack(shingles: np.ndarray) -> bytes:
-    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - _KEPT :].tobytes()
-
-
-def unpack(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // _KEPT, 8), np.uint8)
-    wide[:, :_KEPT] = np.frombuffer(data, np.uint8).reshape(-1, _KEPT)
-    return wide.view("<u8").ravel()
-
-
-def _with_shingles(batches):
-    """A row per set: its size, histogram and shingles."""
-    seen: set[int] = set()
-    for batch in batches:
-        found = {}
-        for shingles in shingle_sets(batch["text"]):
-            if (key := set_key(shingles)) not in seen:
-                seen.add(key)
-                found[key] = len(shingles), histogram(shingles).tobytes(), pack(shingles)
-        columns = [pa.array(found, pa.int64())]
-        columns += [pa.array([row[i] for row in found.values()], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.binary()))]
-        yield pa.RecordBatch.from_arrays(columns, ["set", "size", "histogram", "shingles"])
-
+def _join_regions(members: DataFrame, sizes: DataFrame, sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node`` and ``root`` of all sets that are similar to others.
 
-def _maybe_near(batches):
-    """The pairs whose distance may lie within the first ``FAR`` rings."""
-    for batch in batches:
-        near = []
-        for a, b, size_a, size_b in zip(batch["ours"], batch["theirs"], batch["our_size"].to_pylist(), batch["their_size"].to_pylist(), strict=True):
-            common = may_share(np.frombuffer(a.as_buffer(), np.uint8), np.frombuffer(b.as_buffer(), np.uint8))
-            near.append(RINGS * common >= (RINGS - FAR) * (size_a + size_b - common))
-        yield batch.select(["set", "pivot"]).filter(pa.array(near, pa.bool_()))
-
-
-def _measure(batches):
-    """Count the ``common`` and ``total`` shingles of each pair."""
-    for batch in batches:
-        common, total = [], []
-        for both in batch["both"]:
-            merged = np.sort(np.concatenate([unpack(s) for s in both.as_py()]))
-            common.append(int((merged[1:] == merged[:-1]).sum()))
-            total.append(len(merged) - common[-1])
-        columns = [batch["set"], batch["pivot"], pa.array(common, pa.int64()), pa.array(total, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["set", "pivot", "common", "total"])
-
-
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``common`` and ``total`` shingles of each ``set`` and ``pivot`` that aren't far apart."""
-    ours = sets.select("set", F.col("size").alias("our_size"), F.col("histogram").alias("ours"))
-    theirs = sets.select(F.col("set").alias("pivot"), F.col("size").alias("their_size"), F.col("histogram").alias("theirs"))
-    near = pairs.join(ours, "set").join(theirs, "pivot").mapInArrow(_maybe_near, "set bigint, pivot bigint")
-    near = _stored(near, "jaccard-pairs")
-    ends = near.select("set", "pivot", F.explode(F.array("set", "pivot")).alias("end"))
-    return (
-        sets.select(F.col("set").alias("end"), "shingles")
-        .join(bounded_broadcast(ends, BROADCAST_PAIRS), "end")
-        .groupBy("set", "pivot")
-        .agg(F.collect_set("shingles").alias("both"))
-        .mapInArrow(_measure, "set bigint, pivot bigint, common bigint, total bigint")
-    )
-
-
-def _open_regions(regions: DataFrame, pivots_each: int) -> DataFrame:
-    """What is left to do in each region, for those where anything is.
-
-    Once every home member has been a pivot, or all members outside the largest
-    component have, each pair that matters has met. Pivots come from whichever
-    are fewer: ``by_home`` tells which, ``first`` is one of them, and ``share`` is
-    the part of them that makes ``pivots_each``.
+    ``members`` has the ``region`` and ``set`` of all that share a shingle, and
+    ``sets`` fetches the shingles of the sets in a table.
     """
-    parts = regions.groupBy("region", "root").agg(
-        F.count("*").alias("members"), F.min("set").alias("low"), F.count_if("home").alias("homes"), F.min(F.when(F.col("home"), F.col("set"))).alias("home")
-    )
-    sums = parts.groupBy("region").agg(
-        F.sum("homes").alias("homes"),
-        F.min("home").alias("home"),
-        F.sum("members").alias("members"),
-        F.max(F.struct("members", "root")).alias("largest"),
-        F.min(F.struct("members", "root", "low")).alias("smallest"),
-    )
-    others = F.col("members") - F.col("largest.members")
-    by_home = F.col("homes") <= others
-    return sums.filter((F.col("homes") > 0) & (others > 0)).select(
-        "region",
-        by_home.alias("by_home"),
-        F.col("largest.root").alias("largest"),
-        F.when(by_home, F.col("home")).otherwise(F.col("smallest.low")).alias("first"),
-        (pivots_each / F.least("homes", others)).alias("share"),
-    )
-
-
-def _join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between the sets of each region, enough of them to connect what is similar.
+    spark = members.sparkSession
+    shares = members.groupBy("set").agg(F.count("*").alias("shares"))
+    pivots = members.join(shares, "set").groupBy("region").agg(F.max(F.struct("shares", "set"))["set"].alias("group"))
+    others = members.join(pivots, "region").filter("group <> set").select("group", "set").distinct().withColumn("is_centre", F.lit(False))
+    others = write_table(others, job_dir(spark, "jaccard-regions"))
+    regions = others.union(others.select("group", F.col("group").alias("set"), F.lit(True)).distinct()).join(sizes, "set")
+    shingles = sets(regions.select("set").distinct())
 
-    ``regions`` has ``region``, ``set`` and ``home``. Pairs of members that are
-    both guests are dealt with in another region. Every other pair is measured,
-    unless links connect it already or a pivot shows that it is too far apart.
-    """
-    links, pivots_each = regions.sparkSession.createDataFrame([], "set bigint, pivot bigint"), 1
-    regions = regions.withColumn("root", F.col("set"))
-    while True:
-        open_ = _stored(_open_regions(regions, pivots_each), "jaccard-open-regions")
-        if not open_.limit(1).count():
-            return links
-        chance = F.pmod(F.xxhash64("set", F.lit(pivots_each)), F.lit(2**31)) / 2**31
-        may_be = F.when(F.col("by_home"), F.col("home")).otherwise(F.col("root") != F.col("largest"))
-        is_pivot = (F.col("set") == F.col("first")) | (may_be & (chance < F.col("share")))
-        members = regions.join(bounded_broadcast(open_), "region").select("region", "set", "home", "root", "first", is_pivot.alias("is_pivot"))
-
-        pivots = members.filter("is_pivot").select(
-            "region", F.col("set").alias("pivot"), F.col("home").alias("pivot_home"), F.col("root").alias("pivot_root")
-        )
-        paired = members.join(bounded_broadcast(pivots, BROADCAST_PAIRS), "region").filter(
-            "set <> pivot AND (pivot = first OR root <> pivot_root AND (home OR pivot_home))"
-        )
-        near = _stored(_distances(paired.select("set", "pivot").distinct(), sets), "jaccard-distances")
-        similar = near.filter(100 * F.col("common") >= SIMILAR * F.col("total")).select("set", "pivot")
-        links = components(links.union(similar)).toDF("set", "pivot")
-
-        # Members that were pivots have met everyone in their region.
-        to_first = near.select("set", F.col("pivot").alias("first"), (1 - F.col("common") / F.col("total")).alias("distance"))
-        ring = F.least(F.floor(F.coalesce("distance", F.lit(1.0)) * RINGS + 1e-9), F.lit(FAR))
-        # Of two home members in neighbouring rings, the nearer one visits the other.
-        visited = F.when(F.col("home"), F.array("ring", F.col("ring") + 1)).otherwise(F.array(F.col("ring") - 1, "ring", F.col("ring") + 1))
-        placed = (
-            members.filter("NOT is_pivot")
-            .join(to_first, ["set", "first"], "left")
-            .join(links.select("set", F.col("pivot").alias("new_root")), "set", "left")
-            .select("region", "set", "home", F.coalesce("new_root", "set").alias("root"), ring.alias("ring"))
-            .select("*", F.explode(visited).alias("near_ring"))
-            .filter(F.col("near_ring").between(0, FAR))
-        )
-        regions = _stored(
-            placed.select(F.xxhash64("region", "near_ring").alias("region"), "set", (F.col("home") & (F.col("ring") == F.col("near_ring"))).alias("home"), "root"),
-            "jaccard-regions",
-        )
-        pivots_each *= MORE_PIVOTS
+    rings = write_table(pivot_rings(regions, shingles, SIMILAR), job_dir(spark, "jaccard-rings")).filter("group <> set")
+    near = components(rings.filter("near").select("set", "group"))
+    windows = rings.withColumn("window", F.explode(F.array("ring", F.col("ring") + 1)))
+    windows = windows.select(F.xxhash64("group", "window").alias("group"), "set").join(sizes, "set")
+    return join_open_groups(windows, near, shingles, SIMILAR)
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group ``docs`` by similarity of their texts.
 
-    Gives ``id``, ``n_shingles`` and ``component``, the smallest id that links
-    lead to, its own included. Ids must be whole numbers. Null and blank texts
-    have no shingles and no links. Rows without an id are linked to equal texts
+    Gives ``id``, ``n_shingles``, ``component``, the smallest id that links lead
+    to, its own included, and ``text_hash``, the text's ``xxhash64``. Ids must be
+    whole numbers. Null and blank texts have no shingles and no links. Rows without an id are linked to equal texts
     only. Repeated rows come back as often as they are given.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    survey = _stored(
-        texts.mapInArrow(lambda b: _survey(b, pa.int64()), "id bigint, size bigint, set bigint, counter bigint, times bigint"), "shingle-survey"
+    surveyed = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        lambda b: _survey(b, pa.int64()), "id bigint, text_hash bigint, size bigint, set bigint, counter bigint, times bigint"
     )
-    points = survey.filter("counter IS NULL").select("id", "size", "set")
+    survey = write_table(surveyed, job_dir(spark, "shingle-survey"))
+    points = survey.filter("counter IS NULL").select("id", "text_hash", "size", "set")
 
     counts = survey.filter("counter IS NOT NULL").groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
     times = np.zeros(1 << COUNTER_BITS, np.int64)
@@ -306,30 +131,21 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     order = np.empty(len(times), np.uint64)
     order[np.argsort(times, kind="stable")] = np.arange(len(times), dtype=np.uint64)
 
-    region = Window.partitionBy("region")
-    name = F.xxhash64("set")
-    low, high = F.pmod(name, F.lit(2**31)), F.pmod(F.shiftright(name, 31), F.lit(2**31))
-    members = texts.mapInArrow(lambda b: _regions(b, order), "region bigint, set bigint").select(
-        "set",
-        F.count("*").over(region).alias("members"),
-        F.xxhash64(F.sum(low).over(region), F.sum(high).over(region)).alias("region"),
-    )
-    regions = _stored(members.filter("members > 1").select("region", "set").distinct().withColumn("home", F.lit(True)), "jaccard-regions")
+    in_region = F.count("*").over(Window.partitionBy("region"))
+    members = texts.mapInArrow(lambda b: _regions(b, order), "region bigint, set bigint").withColumn("members", in_region)
+    members = write_table(members.filter("members > 1").select("region", "set").distinct(), job_dir(spark, "jaccard-members"))
 
-    smallest = points.filter("size > 0").groupBy("set").agg(F.min("id").alias("point"))
-    wanted = smallest.join(regions.select("set").distinct(), "set", "left_semi").select(F.col("point").alias("id"))
+    smallest = points.filter("size > 0").groupBy("set").agg(F.min("id").alias("point"), F.max("size").alias("size"))
 
-    chosen = texts.join(bounded_broadcast(wanted), "id", "left_semi").mapInArrow(
-        _with_shingles, "set bigint, size bigint, histogram binary, shingles binary"
-    )
-    links = _join_regions(regions, _stored(chosen, "shingle-sets"))
+    def sets(wanted: DataFrame) -> DataFrame:
+        ids = smallest.join(wanted, "set", "left_semi").select(F.col("point").alias("id"))
+        return stored_sets(texts.join(bounded_broadcast(ids), "id", "left_semi"), SHINGLE)
 
-    ends = [smallest.select(F.col("set").alias(c), F.col("point").alias(f"{c}_point")) for c in ("set", "pivot")]
-    edges = links.join(ends[0], "set").join(ends[1], "pivot").select("set_point", "pivot_point")
-    roots = smallest.join(components(edges), F.col("point") == F.col("node"), "left")
-    roots = roots.select("set", F.coalesce("root", "point").alias("root"))
-    return points.join(roots, "set", "left").select(
-        "id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("root")).otherwise(F.col("id")).alias("component")
+    roots = _join_regions(members, smallest.select("set", "size"), sets).withColumnRenamed("node", "set")
+    named = smallest.join(bounded_broadcast(roots), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    component = named.join(named.groupBy("root").agg(F.min("point").alias("component")), "root").select("set", "component")
+    return points.join(component, "set", "left").select(
+        "id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("id")).alias("component"), "text_hash"
     )
 
 
@@ -342,8 +158,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the smallest id of each group of similar texts.
 
-    Rows without an id, and rows that repeat the kept id, stay.
+    Rows go by id and text together, so where an id stands for several texts,
+    each is judged by its own group. Rows without an id, and rows that repeat the
+    kept id, stay.
     """
-    grouped = link_similar(docs, id_col, text_col)
-    dropped = grouped.filter("id <> component").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(bounded_broadcast(dropped), id_col, "left_anti").select(docs.columns)
+    grouped = link_similar(docs, id_col, text_col).filter("id <> component")
+    dropped = grouped.select(F.col("id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct()
+    same = (docs[id_col] == F.col("dropped_id")) & (F.xxhash64(docs[text_col]) == F.col("dropped_hash"))
+    return docs.join(bounded_broadcast(dropped), same, "left_anti").select(docs.columns)

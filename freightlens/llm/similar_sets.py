@@ -131,27 +131,18 @@ def connecting(similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ours = lower
 
 
-def _link_cells(batches, percent: int, sketch: int):
-    """Links between the sets that each cell holds and those that stream by it."""
-
-    def links(theirs: list, keys: list) -> pa.RecordBatch:
-        root, of_theirs = connecting(similar_pairs(held, theirs, percent, sketch))
-        names = np.array(held_keys)
-        found = np.flatnonzero(of_theirs >= 0)
-        ends = np.append(np.array(keys)[found], names), np.append(names[of_theirs[found]], names[root])
-        real = ends[0] != ends[1]
-        return pa.RecordBatch.from_arrays([pa.array(e[real], pa.int64()) for e in ends], ["u", "v"])
-
-    cell, held, held_keys = None, [], []
+def _cells(batches):
+    """Each cell's group, the sets that it holds with their keys, and a block of those that stream by with theirs."""
+    cell, group, held, held_keys = None, None, [], []
     for batch in batches:
         theirs, keys, size = [], [], 0
-        rows = zip(*(batch[c].to_pylist() for c in ("cell", "streams", "set", "shingles")), strict=True)
-        for now, streams, key, shingles in rows:
+        rows = zip(*(batch[c].to_pylist() for c in ("cell", "group", "streams", "set", "shingles")), strict=True)
+        for now, now_group, streams, key, shingles in rows:
             if theirs and (now != cell or size > BLOCK):
-                yield links(theirs, keys)
+                yield group, held, held_keys, theirs, keys
                 theirs, keys, size = [], [], 0
             if now != cell:
-                cell, held, held_keys = now, [], []
+                cell, group, held, held_keys = now, now_group, [], []
             shingles = np.frombuffer(shingles, np.uint64)
             if streams and not held:  # no set fell into this block
                 continue
@@ -163,29 +154,62 @@ def _link_cells(batches, percent: int, sketch: int):
                 held.append(shingles)
                 held_keys.append(key)
         if theirs:
-            yield links(theirs, keys)
+            yield group, held, held_keys, theirs, keys
+
+
+def _links(batches, percent: int, sketch: int):
+    """Links of the sets that cells hold with each other and with those that stream by."""
+    for _, held, held_keys, theirs, keys in _cells(batches):
+        root, of_theirs = connecting(similar_pairs(held, theirs, percent, sketch))
+        names = np.array(held_keys)
+        found = np.flatnonzero(of_theirs >= 0)
+        ends = np.append(np.array(keys)[found], names), np.append(names[of_theirs[found]], names[root])
+        real = ends[0] != ends[1]
+        yield pa.RecordBatch.from_arrays([pa.array(e[real], pa.int64()) for e in ends], ["u", "v"])
+
 
+def _rings(batches, percent: int):
+    """How far the sets that stream by are from the pivot that the cell holds."""
+    for group, pivot, _, theirs, keys in _cells(batches):
+        common = common_counts(pivot, theirs)[0]
+        union = len(pivot[0]) + np.array([len(s) for s in theirs]) - common
+        rings = 100 * (union - common) // ((100 - percent) * union)
+        columns = [np.full(len(keys), group), np.array(keys), rings, 100 * common >= percent * union]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["group", "set", "ring", "near"])
 
-def _measured(groups: DataFrame, sets: DataFrame, percent: int, sketch: int) -> DataFrame:
-    """Links of each group's ``held`` sets with its members, enough to connect what is similar.
+
+def _in_cells(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each group's ``held`` sets and the members that stream by them, cell by cell.
 
     Large groups are cut both ways: into blocks of held sets, and into parts of
     the members, so that no cell has more than its share.
     """
-    spare = F.coalesce(F.sum(F.when(F.col("held"), F.col("size"))), F.lit(0))
+    held_size = F.coalesce(F.sum(F.when(F.col("held"), F.col("size"))), F.lit(0))
     plan = groups.groupBy("group").agg(
-        F.ceil(spare / BLOCK).cast("int").alias("blocks"), F.ceil(F.sum("size") / STREAM).cast("int").alias("parts")
+        F.ceil(held_size / BLOCK).cast("int").alias("blocks"), F.ceil(F.sum("size") / STREAM).cast("int").alias("parts")
     )
     placed = groups.join(bounded_broadcast(plan.filter("blocks > 0")), "group")
-    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"), F.pmod(F.xxhash64("set", F.lit(1)), F.col("parts")).cast("int")
+    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    part = F.pmod(F.xxhash64("set", F.lit(1)), F.col("parts")).cast("int")
 
-    def cell(block, part):
-        return F.xxhash64("group", block, part).alias("cell")
+    def copies(rows: DataFrame, number: str) -> DataFrame:
+        return rows.withColumn("to", F.explode(F.sequence(F.lit(0), F.col(number) - 1)))
 
-    streams = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("to")).select(cell(F.col("to"), own[1]), F.lit(True).alias("streams"), "set")
-    held = placed.filter("held").select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("to")).select(cell(own[0], F.col("to")), F.lit(False).alias("streams"), "set")
+    streams = copies(placed, "blocks").select("group", F.xxhash64("group", "to", part).alias("cell"), F.lit(True).alias("streams"), "set")
+    held = copies(placed.filter("held"), "parts").select("group", F.xxhash64("group", block, "to").alias("cell"), F.lit(False).alias("streams"), "set")
     rows = streams.union(held).join(sets, "set").repartition("cell").sortWithinPartitions("cell", "streams")
-    return rows.select("cell", "streams", "set", "shingles").mapInArrow(lambda b: _link_cells(b, percent, sketch), "u bigint, v bigint")
+    return rows.select("cell", "group", "streams", "set", "shingles")
+
+
+def pivot_rings(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``group``, ``set``, ``ring`` and ``near``: how far members are from their group's centre.
+
+    A ring is as wide as the distance at which sets stop being similar, so similar
+    sets are in the same ring or in neighbouring ones. ``near`` sets are similar to
+    the centre itself.
+    """
+    rows = _in_cells(groups.withColumn("held", F.col("is_centre")), sets)
+    return rows.mapInArrow(lambda b: _rings(b, percent), "group bigint, set bigint, ring bigint, near boolean")
 
 
 def link_groups(groups: DataFrame, sets: DataFrame, percent: int, sketch: int = 0) -> DataFrame:
@@ -195,15 +219,22 @@ def link_groups(groups: DataFrame, sets: DataFrame, percent: int, sketch: int =
     member of each group; ``sets`` has ``set`` and ``shingles``. Sets are similar
     if ``percent`` of their union is in both.
     """
-    spark = groups.sparkSession
-    near = _measured(groups.withColumn("held", F.col("is_centre")), sets, percent, sketch)
-    near = components(near)
+    rows = _in_cells(groups.withColumn("held", F.col("is_centre")), sets)
+    near = components(rows.mapInArrow(lambda b: _links(b, percent, sketch), "u bigint, v bigint"))
+    # A group's centre has met everyone.
+    return join_open_groups(groups.filter("NOT is_centre"), near, sets, percent, sketch)
+
+
+def join_open_groups(groups: DataFrame, near: DataFrame, sets: DataFrame, percent: int, sketch: int = 0) -> DataFrame:
+    """``node`` and ``root`` of ``near``, with the links that groups still lack.
+
+    In groups that ``near`` doesn't connect, the members outside the largest part
+    are measured against all others.
+    """
     parts = groups.join(bounded_broadcast(near.withColumnRenamed("node", "set")), "set", "left")
-    parts = write_table(parts.withColumn("root", F.coalesce("root", "set")), job_dir(spark, "set-groups"))
+    parts = write_table(parts.withColumn("root", F.coalesce("root", "set")), job_dir(groups.sparkSession, "set-groups"))
     sizes = parts.groupBy("group", "root").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("group").agg(F.max(F.struct("members", "root")).alias("largest"), F.count("*").alias("roots"))
-    # A group's centre has met everyone: what is left needs two others.
     apart = largest.filter("roots > 1").select("group", F.col("largest.root").alias("largest"))
-    open_groups = parts.join(bounded_broadcast(apart), "group").filter("NOT is_centre")
-    rest = _measured(open_groups.withColumn("held", F.col("root") != F.col("largest")), sets, percent, sketch)
-    return components(near.toDF("u", "v").union(rest))
+    rows = _in_cells(parts.join(bounded_broadcast(apart), "group").withColumn("held", F.col("root") != F.col("largest")), sets)
+    return components(near.toDF("u", "v").union(rows.mapInArrow(lambda b: _links(b, percent, sketch), "u bigint, v bigint")))

@@ -9,7 +9,7 @@ from freightlens.llm.jaccard_join import keep_one_of_each, link_similar, similar
 
 
 def found(df) -> Counter:
-    return Counter(map(tuple, df.collect()))
+    return Counter(tuple(r)[:3] for r in df.collect())
 
 
 def test_groups_equal_those_from_comparing_all_pairs(make_docs, odd_texts):
@@ -74,5 +74,11 @@ def test_one_of_each_group_stays_with_all_columns(make_docs):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2, 4, 5]
 
 
+def test_an_id_with_two_texts_loses_only_the_similar_one(make_docs):
+    text = " ".join(passage(41, 50))
+    kept = keep_one_of_each(make_docs([(1, text), (2, text + " more"), (2, "a text of its own")]))
+    assert sorted((r["doc_id"], len(r["text"])) for r in kept.collect()) == [(1, len(text)), (2, 17)]
+
+
 def test_no_documents(make_docs):
     assert link_similar(make_docs([])).collect() == []
