@@ -1,12 +1,13 @@
-"""Exact similarity join of texts by the Jaccard distance of their word runs.
+"""Similarity join of texts by the Jaccard distance of their word runs.
 
 Jaccard distance is a metric, and that is what keeps the join from comparing
 every text with every other:
 
 1. Texts with equal sets of shingles become one point.
-2. Any two similar sets share one of their least common shingles. The sets that
-   share such a shingle go to the same pivot, the one among them that shares most
-   with others. That makes one region around each pivot.
+2. Each pivot has a region of its own. A set belongs to the regions of the pivots
+   that it shares rare neighbours with: two of its smallest hashes that follow
+   each other. Similar sets share so many of these that they meet in a region. Its
+   pivot is the member that shares most with others.
 3. Every member's distance to its pivot is measured, and those near enough are
    linked. By the triangle inequality, two other members can only be similar if
    their distances to the pivot differ by no more than the linking distance. So
@@ -15,98 +16,36 @@ every text with every other:
 4. Where links don't connect a window yet, its members are joined exactly, block
    by block: all that are outside its largest part meet all members.
 
-No link is missed, however large a region is.
+All pairs within regions are decided on full sets. That two similar sets don't
+meet in any region happens to less than one pair in a billion.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions.sizing import bounded_broadcast
 from freightlens.llm.components import components
-from freightlens.llm.similar_sets import join_open_groups, pivot_rings, set_key, shingle_sets, stored_sets
+from freightlens.llm.near_copies import SKETCH, inverted_lists, sketches
+from freightlens.llm.similar_sets import join_open_groups, pivot_rings, stored_sets
 from freightlens.session import job_dir
 from freightlens.sources.sinks import write_table
 
 SHINGLE = 5
 # Texts are linked when 100 * common shingles >= SIMILAR * all their shingles.
 SIMILAR = 75
-# Counters that tell common shingles from rare ones, for the whole corpus.
-COUNTER_BITS = 17
 
 
-def _survey(batches, kind: pa.DataType):
-    """A row per text with its set's size and key, then the task's shingle counts.
+def join_regions(regions: DataFrame, shingles: DataFrame, percent: int = SIMILAR) -> DataFrame:
+    """``node`` and ``root`` of all sets that are similar to others in their region.
 
-    Copies within the task are counted once.
-    """
-    counts, seen = np.zeros(1 << COUNTER_BITS, np.int64), set()
-    names = ["id", "text_hash", "size", "set", "counter", "times"]
-    for batch in batches:
-        sizes, keys, new, held = [], [], [], 0
-        for shingles in shingle_sets(batch["text"], SHINGLE):
-            sizes.append(len(shingles))
-            keys.append(set_key(shingles))
-            if keys[-1] not in seen:
-                seen.add(keys[-1])
-                new.append((shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int32))
-                held += len(shingles)
-            if held > len(counts):
-                counts += np.bincount(np.concatenate(new), minlength=len(counts))
-                new, held = [], 0
-        if new:
-            counts += np.bincount(np.concatenate(new), minlength=len(counts))
-        nothing = pa.nulls(len(sizes), pa.int64())
-        yield pa.RecordBatch.from_arrays([batch["id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), nothing, nothing], names)
-    used = np.flatnonzero(counts)
-    nothing = pa.nulls(len(used), pa.int64())
-    yield pa.RecordBatch.from_arrays([pa.nulls(len(used), kind), nothing, nothing, nothing, pa.array(used, pa.int64()), pa.array(counts[used])], names)
-
-
-def _regions(batches, order: np.ndarray):
-    """The regions of each set: its shingles that come first in the common order."""
-    seen: set[int] = set()
-    for batch in batches:
-        regions, keys, lengths = [], [], []
-        for shingles in shingle_sets(batch["text"], SHINGLE):
-            if len(shingles) < 3 or (key := set_key(shingles)) in seen:  # smaller sets are equal or not similar
-                continue
-            seen.add(key)
-            least = -(-SIMILAR * len(shingles) // 100)
-            first = len(shingles) - least + 1
-            rank = (order[shingles >> np.uint64(64 - COUNTER_BITS)] << np.uint64(64 - COUNTER_BITS)) | (shingles >> np.uint64(COUNTER_BITS))
-            regions.append(np.partition(rank, first - 1)[:first].copy())
-            keys.append(key)
-            lengths.append(first)
-        if keys:
-            columns = [np.concatenate(regions).view(np.int64), np.repeat(np.array(keys, np.int64), lengths)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["region", "set"])
-
-
-def _join_regions(members: DataFrame, sizes: DataFrame, sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``node`` and ``root`` of all sets that are similar to others.
-
-    ``members`` has the ``region`` and ``set`` of all that share a shingle, and
-    ``sets`` fetches the shingles of the sets in a table.
+    ``regions`` has ``group``, ``set``, ``size`` and ``is_centre``, true for the pivot.
     """
-    spark = members.sparkSession
-    shares = members.groupBy("set").agg(F.count("*").alias("shares"))
-    pivots = members.join(shares, "set").groupBy("region").agg(F.max(F.struct("shares", "set"))["set"].alias("group"))
-    others = members.join(pivots, "region").filter("group <> set").select("group", "set").distinct().withColumn("is_centre", F.lit(False))
-    others = write_table(others, job_dir(spark, "jaccard-regions"))
-    regions = others.union(others.select("group", F.col("group").alias("set"), F.lit(True)).distinct()).join(sizes, "set")
-    shingles = sets(regions.select("set").distinct())
-
-    rings = write_table(pivot_rings(regions, shingles, SIMILAR), job_dir(spark, "jaccard-rings")).filter("group <> set")
+    rings = write_table(pivot_rings(regions, shingles, percent), job_dir(regions.sparkSession, "jaccard-rings")).filter("group <> set")
     near = components(rings.filter("near").select("set", "group"))
-    windows = rings.withColumn("window", F.explode(F.array("ring", F.col("ring") + 1)))
-    windows = windows.select(F.xxhash64("group", "window").alias("group"), "set").join(sizes, "set")
-    return join_open_groups(windows, near, shingles, SIMILAR)
+    windows = rings.withColumn("window", F.explode(F.array("ring", F.col("ring") + 1))).select(F.xxhash64("group", "window").alias("group"), "set")
+    return join_open_groups(windows.join(regions.select("set", "size").distinct(), "set"), near, shingles, percent)
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -114,34 +53,21 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Gives ``id``, ``n_shingles``, ``component``, the smallest id that links lead
     to, its own included, and ``text_hash``, the text's ``xxhash64``. Ids must be
-    whole numbers. Null and blank texts have no shingles and no links. Rows without an id are linked to equal texts
-    only. Repeated rows come back as often as they are given.
+    whole numbers. Null and blank texts have no shingles and no links. Rows
+    without an id are linked to equal texts only. Repeated rows come back as often
+    as they are given.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    surveyed = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        lambda b: _survey(b, pa.int64()), "id bigint, text_hash bigint, size bigint, set bigint, counter bigint, times bigint"
-    )
-    survey = write_table(surveyed, job_dir(spark, "shingle-survey"))
-    points = survey.filter("counter IS NULL").select("id", "text_hash", "size", "set")
-
-    counts = survey.filter("counter IS NOT NULL").groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
-    times = np.zeros(1 << COUNTER_BITS, np.int64)
-    times[counts["counter"].to_numpy()] = counts["times"].to_numpy()
-    order = np.empty(len(times), np.uint64)
-    order[np.argsort(times, kind="stable")] = np.arange(len(times), dtype=np.uint64)
-
-    in_region = F.count("*").over(Window.partitionBy("region"))
-    members = texts.mapInArrow(lambda b: _regions(b, order), "region bigint, set bigint").withColumn("members", in_region)
-    members = write_table(members.filter("members > 1").select("region", "set").distinct(), job_dir(spark, "jaccard-members"))
-
-    smallest = points.filter("size > 0").groupBy("set").agg(F.min("id").alias("point"), F.max("size").alias("size"))
+    points = write_table(sketches(texts.withColumn("text_hash", F.xxhash64("text")), SIMILAR, SHINGLE, SKETCH), job_dir(spark, "jaccard-points"))
+    smallest = points.filter("size > 0").groupBy("set").agg(F.min("id").alias("point"))
 
-    def sets(wanted: DataFrame) -> DataFrame:
-        ids = smallest.join(wanted, "set", "left_semi").select(F.col("point").alias("id"))
-        return stored_sets(texts.join(bounded_broadcast(ids), "id", "left_semi"), SHINGLE)
+    sets = points.filter("places IS NOT NULL").select("set", "size", "neighbours", "places").dropDuplicates(["set"])
+    regions = write_table(inverted_lists(sets), job_dir(spark, "jaccard-regions"))
+    wanted = smallest.join(regions.select("set").distinct(), "set", "left_semi").select(F.col("point").alias("id"))
+    shingles = stored_sets(texts.join(bounded_broadcast(wanted), "id", "left_semi"), SHINGLE)
+    roots = join_regions(regions, shingles).withColumnRenamed("node", "set")
 
-    roots = _join_regions(members, smallest.select("set", "size"), sets).withColumnRenamed("node", "set")
     named = smallest.join(bounded_broadcast(roots), "set", "left").withColumn("root", F.coalesce("root", "set"))
     component = named.join(named.groupBy("root").agg(F.min("point").alias("component")), "root").select("set", "component")
     return points.join(component, "set", "left").select(

@@ -37,7 +37,7 @@ SHINGLE = 2
 SIMILAR = 80
 SKETCH = 64
 
-SKETCHES = "id bigint, size bigint, set bigint, neighbours array<bigint>, places int"
+SKETCHES = "size bigint, set bigint, neighbours array<bigint>, places int"
 
 
 def least_neighbours(size: int, percent: int, sketch: int) -> int:
@@ -55,7 +55,7 @@ def least_neighbours(size: int, percent: int, sketch: int) -> int:
 
 
 def sketches(docs: DataFrame, percent: int, shingle: int, sketch: int) -> DataFrame:
-    """Each text's number of shingles and the name of its set.
+    """Each text's number of shingles and the name of its set, beside the other columns of ``docs``.
 
     Where the task hasn't had the set yet, there are also the neighbours in its
     sketch, and in how many of the rarest ones' lists it must stand.
@@ -73,11 +73,13 @@ def sketches(docs: DataFrame, percent: int, shingle: int, sketch: int) -> DataFr
                 pairs.append(mix(head[:-1] * np.uint64(3) + head[1:]).view(np.int64) if new else None)
                 places.append(len(head) - least_neighbours(len(shingles), percent, sketch) if new else None)
                 seen.add(keys[-1])
-            columns = [batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())]
+            columns = [*batch.select(others).columns, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())]
             columns += [pa.array(pairs, pa.list_(pa.int64())), pa.array(places, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "set", "neighbours", "places"])
+            yield pa.RecordBatch.from_arrays(columns, [*others, "size", "set", "neighbours", "places"])
 
-    return docs.mapInArrow(sketched, SKETCHES)
+    others = [c for c in docs.columns if c != "text"]
+    kinds = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in others]
+    return docs.mapInArrow(sketched, ", ".join([*kinds, SKETCHES]))
 
 
 def inverted_lists(sets: DataFrame) -> DataFrame:
