@@ -149,6 +149,11 @@ class AdditiveModel:
     def _coarse(bins: np.ndarray) -> np.ndarray:
         return bins * PAIR_BINS // BINS
 
+    @property
+    def learned(self) -> bool:
+        """Whether there were labelled texts to learn from."""
+        return any(len(e) for e in self.edges)
+
     def bins(self, signals: np.ndarray) -> np.ndarray:
         return np.stack([np.searchsorted(e, signals[:, i], "right") for i, e in enumerate(self.edges)])
 
@@ -234,7 +239,12 @@ def score_documents(docs: DataFrame, model: AdditiveModel, id_col: str = "doc_id
 
 
 def keep_good(docs: DataFrame, model: AdditiveModel, least: float = KEEP_SCORE, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose texts score ``least`` or more, with all columns."""
+    """The rows of ``docs`` whose texts score ``least`` or more, with all columns.
+
+    A model that had nothing to learn from rejects nothing.
+    """
+    if not model.learned:
+        return docs
 
     def keep(batches):
         for batch in batches:

@@ -37,9 +37,9 @@ def test_corpus_counts_and_verdicts(spark, corpus):
 def test_verdicts_agree_with_labels(spark, data_root):
     """The rules never see the labels."""
     folder = f"{data_root}/sf0.1"
-    labels = spark.read.parquet(f"{folder}/labels.parquet").filter("quality IS NOT NULL").select("doc_id", "quality")
-    judged = document_quality(spark, folder).join(labels, "doc_id").groupBy("quality", "kept").count().collect()
-    share = {(r["quality"], r["kept"]): r["count"] for r in judged}
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter("quality IS NOT NULL").selectExpr("doc_id", "quality AS label")
+    judged = document_quality(spark, folder).join(labels, "doc_id").groupBy("label", "kept").count().collect()
+    share = {(r["label"], r["kept"]): r["count"] for r in judged}
     assert share[1, True] / (share[1, True] + share.get((1, False), 0)) > 0.95
     assert share.get((0, False), 0) / (share.get((0, True), 0) + share[0, False]) > 0.5
 
@@ -47,8 +47,9 @@ def test_verdicts_agree_with_labels(spark, data_root):
 def test_one_odd_signal_does_not_reject_a_good_text(make_docs):
     good = [" ".join(passage(n, 60)) for n in range(60, 160)]
     judged = judge_documents(make_docs([*good, "BUY NOW!!! $$$ ### " * 20])).collect()
-    assert all(r["quality"] > 0.5 for r in judged[:100])
-    assert next(r for r in judged if r["id"] == 100)["quality"] < 0.5
+    quality = {r["id"]: r["quality"] for r in judged}
+    assert all(quality[i] > 0.5 for i in range(100))
+    assert quality[100] < 0.5
 
 
 def test_no_documents(make_docs):
