@@ -230,7 +230,6 @@ def byte_bpe_encoder(vocabulary: str, width: int) -> SegmentEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
     kind = "H" if width == 2 else "I"
 
     # A byte-level vocabulary writes a space as this sign.
@@ -277,18 +276,11 @@ def write_tokens(docs: DataFrame, path: str, vocabulary_file: str, end_id: int =
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(tokens, pa.binary())], ["id", "tokens"])
 
     spark.dataSource.register(TokenRecords)
+    order = "id", F.xxhash64("text")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    schema = "id bigint, tokens binary"
-    # Each text is tokenised once, however often the sort below reads its ids.
-    tokenised = job_dir(spark, "tokenised")
-    texts.mapInArrow(tokenise, schema).write.parquet(tokenised)
-    ordered = (
-        spark.read.schema(schema)
-        .parquet(tokenised)
-        .repartitionByRange("id", F.xxhash64("tokens"))
-        .sortWithinPartitions("id", F.xxhash64("tokens"))
-    )
-    ordered.write.format("token_records").mode("append").option("width", width).save(path)
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Texts are tokenised on their way into the files, each of them once.
+    ordered.mapInArrow(tokenise, "id bigint, tokens binary").write.format("token_records").mode("append").option("width", width).save(path)
     return spark.read.format("token_records").option("width", width).load(path)
 
 

@@ -39,6 +39,7 @@ def odd_texts() -> list[str | None]:
         "\n".join(["the same line again"] * 30),
         "<|endoftext|> it's  two  spaces \n\n and\ttabs ",
         "NUL \0 inside",
+        "a <|endoftext|> b<|endoftext|>c <|endoftext|>",
     ]
 
 

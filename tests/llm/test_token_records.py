@@ -18,7 +18,6 @@ def vocabulary() -> str:
 @pytest.fixture(scope="session")
 def ids_of(vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
