@@ -24,17 +24,25 @@ class SegmentEncoder:
     ``after_space``, a text's first word is too.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], after_space: bool = False, memory: int = MEMORY):
+    def __init__(
+        self, encode: Callable[[list[str]], list[bytes]], after_space: bool = False, memory: int = MEMORY, keep_reused: bool = False
+    ):
         self.encode, self.after_space, self.memory = encode, after_space, memory
+        #: With ``keep_reused``, words met again since the memory last began anew; they outlast it.
+        self.reused: set[str] | None = set() if keep_reused else None
         #: Ids by word; None for what a space can't be cut off from, as it has more white space.
         self.known: dict[str, bytes | None] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
         if len(self.known) > self.memory:
-            self.known = {}
+            self.known = {w: self.known[w] for w in self.reused or ()}
+            self.reused = None if self.reused is None else set()
         known = self.known
-        new = list(set().union(*split) - known.keys())
+        words = set().union(*split)
+        new = list(words - known.keys())
+        if self.reused is not None:
+            self.reused |= words & known.keys()
         whole = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
         known.update(dict.fromkeys(new))
         known.update(zip(whole, self.encode([" " + w for w in whole]), strict=True))

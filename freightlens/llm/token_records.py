@@ -247,7 +247,7 @@ def byte_bpe_encoder(vocabulary: str, width: int) -> SegmentEncoder:
         data, cuts = ids.tobytes(), (np.append(np.flatnonzero(after_space[ids]), len(ids)) * width).tolist()
         return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
-    return SegmentEncoder(encode, memory=MEMORY)
+    return SegmentEncoder(encode, memory=MEMORY, keep_reused=True)
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary_file: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
