@@ -40,7 +40,7 @@ MANIFEST = "manifest.json"
 # Texts tokenised, and records checked, at once.
 BATCH = 512
 # Words tokenised as one text, and words that a worker remembers.
-RUN = 2_000
+RUN = 20_000
 MEMORY = 250_000
 
 
