@@ -2,14 +2,16 @@
 
 A template is a notice's wording with marked-up regions, in the notation of
 public licence lists: text between ``<<beginOptional>>`` and ``<<endOptional>>``
-may be left out, ``<<var>>`` stands for any few words, such as a name, and
-``a|b`` for either of two words. Each template is compiled into an automaton over words. It accepts a passage whose
-mandatory wording matches word for word; case and punctuation don't matter.
+may be left out, ``<<var>>`` stands for any words, such as a name, up to the
+wording that follows it, and ``a|b`` for either of two words. Each template is
+compiled into an automaton over words. It accepts a passage whose mandatory
+wording matches word for word; case and punctuation don't matter.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,20 +39,30 @@ merchantability fitness for a particular purpose and noninfringement in no event
 other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the
 use or other dealings in the software
 """
-#: The BSD licences of two, three and four clauses, from the grant to the end of the disclaimer.
-BSD = """
+#: The BSD licences: what all of them open with, the clauses that some add, and the disclaimer.
+BSD_SOURCE_AND_BINARY = """
 redistribution and use in source and binary forms with or without modification are permitted provided that the following
 conditions are met
 <<beginOptional>> 1|a<<endOptional>> redistributions of source code must retain the above copyright notice
 this list of conditions and the following disclaimer
 <<beginOptional>> 2|b<<endOptional>> redistributions in binary form must reproduce the above copyright notice
 this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution
-<<beginOptional>><<beginOptional>> 3|c<<endOptional>> all advertising materials mentioning features or use of this software must
-display the following acknowledgement|acknowledgment this product includes software developed by <<var>><<endOptional>>
-<<beginOptional>><<beginOptional>> 3|4|c|d<<endOptional>> neither the name|names of <<var>> nor the names of <<var>> may be used to
-endorse or promote products derived from this software without specific prior written permission<<endOptional>>
-<<beginOptional>><<beginOptional>> 3|4|c|d<<endOptional>> the name|names of <<var>> may not be used to
-endorse or promote products derived from this software without specific prior written permission<<endOptional>>
+"""
+BSD_ADVERTISING = """
+<<beginOptional>> 3|c<<endOptional>> all advertising materials mentioning features or use of this software must
+display the following acknowledgement|acknowledgment this product includes software developed by <<var>>
+"""
+BSD_NAMES = [
+    """
+<<beginOptional>> 3|4|c|d<<endOptional>> neither the name|names of <<var>> nor the names of <<var>> may be used to
+endorse or promote products derived from this software without specific prior written permission
+""",
+    """
+<<beginOptional>> 3|4|c|d<<endOptional>> the name|names of <<var>> may not be used to
+endorse or promote products derived from this software without specific prior written permission
+""",
+]
+BSD_DISCLAIMER = """
 this software is provided by <<var>> as is and any express|expressed or implied warranties including but not limited to the implied
 warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <<var>> be liable for any direct
 indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or
@@ -58,27 +70,68 @@ services loss of use data or profits or business interruption however caused and
 strict liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of
 the possibility of such damage
 """
+#: The notice that the Apache licence asks to put into each file.
+APACHE = """
+licensed under the apache license version 2<<beginOptional>> 0<<endOptional>>
+<<beginOptional>> the license you may not use this file|work|software except in compliance with the license you may obtain a copy of
+the license at http|https www apache org licenses license 2 0<<beginOptional>> txt|html<<endOptional>> unless required by applicable
+law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions
+of any kind either express or implied see the license for the specific language governing permissions and limitations under the
+license<<endOptional>>
+"""
+#: The notice of the GNU licences, with blanks for the kind of licence and its version.
+GNU = """
+free software you can redistribute it and or modify it under the terms of the gnu {kind} license as published by
+the free software foundation<<beginOptional>> either<<endOptional>> version {version}<<beginOptional>> of the license<<endOptional>>
+<<beginOptional>> or at your option any later version<<endOptional>>
+<<beginOptional>> this program|library|file|software is distributed in the hope that it will be useful but without any warranty without
+even the implied warranty of merchantability or fitness for a particular purpose see the gnu {kind} license for more details
+<<endOptional>>
+"""
+GNU_ONE_VERSION = """
+free software you can redistribute it and or modify it under the terms of the gnu {kind} license version {version} as published by
+the free software foundation
+"""
+GNU_SHORT = """
+licensed under the<<beginOptional>> terms of the<<endOptional>> gnu {kind} license
+<<beginOptional>> as published by the free software foundation<<endOptional>><<beginOptional>> either<<endOptional>> version {version}
+"""
+GNU_LICENSES = [
+    ("gpl-2", "general public", "2"),
+    ("gpl-3", "general public", "3"),
+    ("lgpl-2.1", "lesser general public", "2 1"),
+    ("lgpl-3", "lesser general public", "3"),
+    ("agpl-3", "affero general public", "3"),
+]
+#: The notice of the non-commercial Creative Commons licences, with a blank for what they add.
+CREATIVE_COMMONS = """
+licensed under<<beginOptional>> a|the<<endOptional>><<beginOptional>> creative commons<<endOptional>> attribution {terms}
+<<beginOptional>> 1|2|3|4 0|5<<endOptional>><<beginOptional>> international|unported|generic<<endOptional>>
+<<beginOptional>> public<<endOptional>> license|licence
+"""
 #: Label and template of whole notices.
 NOTICES = [
     ("mit", MIT),
     ("mit", MIT.replace("noninfringement", "non infringement")),
     ("mit", "released under the<<beginOptional>> terms of the<<endOptional>> mit license"),
-    ("apache-2", "licensed under the apache license version 2<<beginOptional>> 0<<endOptional>>"),
+    ("apache-2", APACHE),
     ("apache-2", "licensed under the apache 2<<beginOptional>> 0<<endOptional>> license"),
-    ("gpl-3", "licensed under the<<beginOptional>> terms of the<<endOptional>> gnu general public license<<beginOptional>> as published by <<var>><<endOptional>> version 3"),
-    ("gpl-2", "licensed under the<<beginOptional>> terms of the<<endOptional>> gnu general public license<<beginOptional>> as published by <<var>><<endOptional>> version 2"),
-    ("bsd", BSD),
-    ("cc-by-nc", "licensed under<<beginOptional>> a<<endOptional>><<beginOptional>> creative commons<<endOptional>> attribution noncommercial<<var>> license"),
+    *[(label, text.format(kind=k, version=v)) for label, k, v in GNU_LICENSES for text in (GNU, GNU_ONE_VERSION, GNU_SHORT)],
+    ("bsd-2", BSD_SOURCE_AND_BINARY + BSD_DISCLAIMER),
+    *[("bsd-3", BSD_SOURCE_AND_BINARY + names + BSD_DISCLAIMER) for names in BSD_NAMES],
+    *[("bsd-4", BSD_SOURCE_AND_BINARY + BSD_ADVERTISING + names + BSD_DISCLAIMER) for names in BSD_NAMES],
+    ("cc-by-nc", CREATIVE_COMMONS.format(terms="noncommercial")),
+    ("cc-by-nc", CREATIVE_COMMONS.format(terms="non commercial")),
+    ("cc-by-nc-sa", CREATIVE_COMMONS.format(terms="noncommercial sharealike")),
+    ("cc-by-nc-nd", CREATIVE_COMMONS.format(terms="noncommercial noderivatives|noderivs")),
     ("cc-by-nc", "licensed under cc by nc<<beginOptional>> 4 0<<endOptional>>"),
 ]
-# Most words that a replaceable region may take.
-VAR_WORDS = 12
 ANY = None
 
 
 @dataclass
 class Automaton:
-    """Steps of a template: a word's hash or ANY, and whether it may be left out.
+    """Steps of a template: a word's hash, or ANY for a replaceable region.
 
     An optional region is a group: leaving it means jumping to its end. ``others``
     has the words that may stand in place of a step's own.
@@ -89,29 +142,58 @@ class Automaton:
     jumps: dict[int, list[int]]
     others: dict[int, list[int]]
 
-    def match(self, words: list[int]) -> int:
-        """Length of the longest accepted run at the start of ``words``, else 0."""
-        states, longest = self._reach({0}), 0
-        for read, word in enumerate(words, 1):
-            states = self._reach({s + 1 for s in states if s < len(self.words) and self._takes(s, word)})
-            if len(self.words) in states:
-                longest = read
+    def runs(self, words: np.ndarray, starts: list[int]) -> dict[int, int]:
+        """Start and end of the accepted runs that begin at the sorted ``starts``.
+
+        All runs are followed in one pass. Where two reach the same step, the
+        one that began later goes on, so a notice broken off earlier doesn't
+        swallow the text before a whole one, and a text full of beginnings
+        takes time in proportion to its length.
+        """
+        ends: dict[int, int] = {}
+        todo, states, at = starts[::-1], {}, 0
+        while states or todo:
             if not states:
+                at = todo[-1]
+            if todo and todo[-1] == at:
+                states[0] = todo.pop()
+            if at == len(words):
                 break
-        return longest
+            states = self._reach(self._step(states, words.item(at)))
+            at += 1
+            start = states.pop(len(self.words), None)
+            if start is not None:
+                ends[start] = at
+                # A whole notice has no use for later wording in its replaceable regions.
+                states = {s: began for s, began in states.items() if began != start or self.words[s] is not ANY}
+        return ends
 
-    def _takes(self, step: int, word: int) -> bool:
-        return self.words[step] in (ANY, word) or word in self.others.get(step, ())
+    def _step(self, states: dict[int, int], word: int) -> dict[int, int]:
+        after: dict[int, int] = {}
+        for step, start in states.items():
+            if self.words[step] is ANY:
+                target = step
+            elif self.words[step] == word or word in self.others.get(step, ()):
+                target = step + 1
+            else:
+                continue
+            after[target] = max(start, after.get(target, start))
+        return after
 
-    def _reach(self, states: set[int]) -> set[int]:
+    def _reach(self, states: dict[int, int]) -> dict[int, int]:
         todo = list(states)
         while todo:
-            for target in self.jumps.get(todo.pop(), ()):
-                if target not in states:
-                    states.add(target)
+            step = todo.pop()
+            for target in self.jumps.get(step, ()):
+                if states.get(target, -1) < states[step]:
+                    states[target] = states[step]
                     todo.append(target)
         return states
 
+    def is_open(self) -> bool:
+        """Whether a replaceable region has no wording after it to end it."""
+        return any(word is ANY and len(self.words) in self._reach({step: 0}) for step, word in enumerate(self.words))
+
 
 def word_hashes(text: str) -> list[int]:
     data = text.encode()
@@ -119,7 +201,7 @@ def word_hashes(text: str) -> list[int]:
 
 
 def compile_template(label: str, template: str) -> Automaton:
-    """Compile a template; it must begin with two mandatory words."""
+    """Compile a template; it must begin with two mandatory words and not end in a replaceable region."""
     words: list[int | None] = []
     jumps: dict[int, list[int]] = {}
     others: dict[int, list[int]] = {}
@@ -130,33 +212,30 @@ def compile_template(label: str, template: str) -> Automaton:
         elif part == "<<endOptional>>":
             jumps.setdefault(opened.pop(), []).append(len(words))
         elif part == "<<var>>":
-            end = len(words) + VAR_WORDS
-            for at in range(len(words), end):
-                jumps.setdefault(at, []).append(end)
-            words += [ANY] * VAR_WORDS
+            jumps.setdefault(len(words), []).append(len(words) + 1)
+            words.append(ANY)
         else:
             for word in part.split():
                 first, *rest = word.split("|")
                 words += word_hashes(first)
                 if rest:
                     others[len(words) - 1] = word_hashes(" ".join(rest))
-    if opened or len(words) < 2 or ANY in words[:2] or {0, 1} & (jumps.keys() | others.keys()):
-        raise ValueError(f"a template needs closed regions and two mandatory words to begin with: {template!r}")
-    return Automaton(label, words, jumps, others)
+    automaton = Automaton(label, words, jumps, others)
+    if opened or len(words) < 2 or ANY in words[:2] or {0, 1} & (jumps.keys() | others.keys()) or automaton.is_open():
+        raise ValueError(f"a template needs closed regions and mandatory words, two of them to begin with: {template!r}")
+    return automaton
 
 
 class LicenseScanner:
     """Runs the automata wherever the first two words of a template stand."""
 
     def __init__(self, phrases: list[tuple[str, str]], notices: list[tuple[str, str]]):
-        self.by_start: dict[int, list[tuple[bool, Automaton]]] = {}
-        for is_phrase, templates in ((True, phrases), (False, notices)):
-            for label, template in templates:
-                automaton = compile_template(label, template)
-                start = int(gram_hashes(np.array(automaton.words[:2], np.uint64), 2)[0])
-                self.by_start.setdefault(start, []).append((is_phrase, automaton))
+        self.templates = [compile_template(*template) for template in [*phrases, *notices]]
+        self.n_phrases = len(phrases)
+        self.by_start: dict[int, list[int]] = defaultdict(list)
+        for number, template in enumerate(self.templates):
+            self.by_start[int(gram_hashes(np.array(template.words[:2], np.uint64), 2)[0])].append(number)
         self.starts = np.fromiter(self.by_start, np.uint64)
-        self.longest = max((len(a.words) for found in self.by_start.values() for _, a in found), default=0)
 
     def scan(self, texts: pa.Array) -> list[tuple]:
         """For each text: words, phrase places, first, last, phrase labels, all labels, score."""
@@ -168,16 +247,19 @@ class LicenseScanner:
             likely = np.flatnonzero(np.isin(pairs, self.starts) & gram_starts(of_text, 2, len(pairs)))
             by_text = np.searchsorted(likely, of_text)
             for i, (a, b) in enumerate(zip(of_text[:-1].tolist(), of_text[1:].tolist(), strict=True)):
-                places, base, labels, covered = [], set(), set(), np.zeros(b - a, bool)
+                begun: dict[int, list[int]] = defaultdict(list)
                 for at in likely[by_text[i] : by_text[i + 1]].tolist():
-                    ahead = words[at : min(b, at + self.longest)].tolist()
-                    for is_phrase, automaton in self.by_start[int(pairs[at])]:
-                        if length := automaton.match(ahead):
-                            labels.add(automaton.label)
-                            covered[at - a : at - a + length] = True
-                            if is_phrase:
-                                base.add(automaton.label)
-                                places.append(at - a)
+                    for number in self.by_start[int(pairs[at])]:
+                        begun[number].append(at - a)
+                places, base, labels, covered = [], set(), set(), np.zeros(b - a, bool)
+                for number, starts in begun.items():
+                    label = self.templates[number].label
+                    for start, end in self.templates[number].runs(words[a:b], starts).items():
+                        labels.add(label)
+                        covered[start:end] = True
+                        if number < self.n_phrases:
+                            base.add(label)
+                            places.append(start)
                 ends = (min(places), max(places)) if places else (None, None)
                 score = float(covered.mean()) if labels else 0.0
                 out.append((b - a, len(places), *ends, ",".join(sorted(base)), ",".join(sorted(labels)), score))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from texts import alphanumeric_words
 
@@ -79,14 +80,32 @@ def test_corpus_phrases(spark, corpus):
         assert set(r["base_labels"].split(",")) - {""} <= set(r["labels"].split(","))
 
 
+def length(template, text: str) -> int:
+    """Words of the run that ``template`` accepts at the start of ``text``."""
+    return template.runs(np.array(word_hashes(text), np.uint64), [0]).get(0, 0)
+
+
 def test_templates_take_optional_and_replaceable_wording():
     template = compile_template("x", "copyright held by <<var>> under<<beginOptional>> the<<endOptional>> terms")
-    match = lambda text: template.match(word_hashes(text))
-    assert match("copyright held by under terms") == 5
-    assert match("Copyright held by: Ann B. Example, under the terms of") == 9
-    assert match("copyright held by " + "x " * 12 + "under terms") == 17
-    assert match("copyright held by " + "x " * 13 + "under terms") == 0
-    assert match("copyright owned by x under terms") == 0
+    assert length(template, "copyright held by under terms") == 5
+    assert length(template, "Copyright held by: Ann B. Example, under the terms of") == 9
+    assert length(template, "copyright held by " + "x " * 40 + "under terms") == 45
+    assert length(template, "copyright held by those under age under the terms") == 9
+    assert length(template, "copyright owned by x under terms") == 0
+
+
+def test_a_broken_notice_does_not_reach_into_the_next():
+    template = compile_template("x", "held by <<var>> under terms")
+    text = "held by a under terms and more held by b and more held by c under terms"
+    words = np.array(word_hashes(text), np.uint64)
+    assert template.runs(words, [0, 7, 12]) == {0: 5, 12: 17}
+
+
+def test_many_beginnings_take_time_in_proportion(make_docs):
+    beginning = MIT[: MIT.index("AUTHORS")]
+    row = scan_licenses(make_docs([beginning * 300 + MIT])).first()
+    assert row["labels"] == "mit"
+    assert row["score"] == pytest.approx(len(alphanumeric_words(MIT)) / row["n_words"])
 
 
 def test_whole_notices_are_accepted_only_with_all_their_conditions(make_docs):
@@ -99,10 +118,11 @@ def test_whole_notices_are_accepted_only_with_all_their_conditions(make_docs):
     texts = {
         MIT: "mit",
         "Copyright 2020 Ann\n" + MIT.replace("NONINFRINGEMENT", "NON-INFRINGEMENT").replace("\n", "\n# ") + "\nimport x": "mit",
-        BSD: "bsd",
-        BSD.replace(name_clause, ""): "bsd",
-        BSD.replace(name_clause, advertising + name_clause.replace("3.", "4.")): "bsd",
-        BSD.replace("1.", "*").replace("2.", "*").replace("3.", "*").replace("THE REGENTS", "THE COPYRIGHT HOLDERS"): "bsd",
+        MIT.replace("AUTHORS OR COPYRIGHT HOLDERS", "members of the board " * 10): "mit",
+        BSD: "bsd-3",
+        BSD.replace(name_clause, ""): "bsd-2",
+        BSD.replace(name_clause, advertising + name_clause.replace("3.", "4.")): "bsd-4",
+        BSD.replace("1.", "*").replace("2.", "*").replace("3.", "*").replace("THE REGENTS", "THE COPYRIGHT HOLDERS"): "bsd-3",
         MIT.replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil.\n\nTHE SOFTWARE IS", 1): "",
         MIT.replace("and/or sell", "but not sell"): "",
         MIT[:300]: "",
@@ -114,13 +134,40 @@ def test_whole_notices_are_accepted_only_with_all_their_conditions(make_docs):
     assert [rows[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_notices_in_source_files(make_docs):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} License "
+        "as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    )
+    apache = (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
+        "License. You may obtain a copy of the License at\n\n  http://www.apache.org/licenses/LICENSE-2.0\n\nUnless required by "
+        "applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT "
+        "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+        "permissions and limitations under the License."
+    )
+    texts = {
+        gnu.format("General Public", 3): "gpl-3",
+        gnu.format("General Public", 2): "gpl-2",
+        gnu.format("Lesser General Public", "2.1"): "lgpl-2.1",
+        gnu.format("Affero General Public", 3): "agpl-3",
+        gnu.format("General Public", 3).replace("and/or modify", "but not modify"): "",
+        apache: "apache-2",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+    }
+    rows = {r["id"]: r for r in scan_licenses(make_docs(list(texts))).collect()}
+    assert [rows[i]["labels"] for i in range(len(texts))] == list(texts.values())
+    assert rows[5]["score"] == 1
+
+
 def test_templates_take_either_of_two_words():
     template = compile_template("x", "free to use|copy|change it")
-    assert [template.match(word_hashes(f"free to {w} it")) for w in ("use", "copy", "change", "sell", "")] == [4, 4, 4, 0, 0]
+    assert [length(template, f"free to {w} it") for w in ("use", "copy", "change", "sell", "")] == [4, 4, 4, 0, 0]
 
 
 def test_templates_that_cant_be_looked_up_are_refused():
-    for template in ("word", "<<var>> a b", "a<<beginOptional>> b", "a<<beginOptional>> b<<endOptional>> c", "a b|c d"):
+    for template in ("word", "<<var>> a b", "a<<beginOptional>> b", "a<<beginOptional>> b<<endOptional>> c", "a b|c d", "a b <<var>>"):
         with pytest.raises(ValueError, match="template"):
             compile_template("x", template)
 
