@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes, gram_starts, text_chunks
+from freightlens.session import job_dir
 
 GRAM = 5
 KEEP_ONE_OF = 6
@@ -99,13 +100,23 @@ class BenchmarkIndex:
 
 
 def benchmark_blocks(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> Iterator[BenchmarkIndex]:
-    """Index the benchmark in blocks that fit in memory, by a hash of the item."""
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
+    """Index the benchmark in blocks that fit in memory, by a hash of the item.
+
+    Only one block is read at a time. A benchmark without text is one empty block.
+    """
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).filter("text <> ''")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = math.ceil(total / BLOCK_BYTES)
+    blocks = max(1, math.ceil(total / BLOCK_BYTES))
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct().collect()
-        yield BenchmarkIndex([(r["item"] or "", r["text"] or "") for r in rows])
+        yield BenchmarkIndex([(r["item"] or "", r["text"]) for r in rows])
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """Write what the blocks so far have given, so that their indexes can go."""
+    path = job_dir(df.sparkSession, "benchmark-blocks")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _matched(batch: pa.RecordBatch, index: BenchmarkIndex) -> pa.RecordBatch:
@@ -150,7 +161,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         F.array().cast("array<bigint>").alias("runs"),
         F.array().cast("array<string>").alias("items"),
     )
-    for index in [*benchmark_blocks(benchmark)] or [BenchmarkIndex([])]:
+    for block, index in enumerate(benchmark_blocks(benchmark)):
+        found = _stored(found) if block else found
 
         def match(batches, index=index):
             for batch in batches:
@@ -162,7 +174,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    for index in benchmark_blocks(benchmark):
+    for block, index in enumerate(benchmark_blocks(benchmark)):
+        docs = _stored(docs) if block else docs
 
         def clean(batches, index=index):
             for batch in batches:
