@@ -69,7 +69,8 @@ def write_shards(
         rows.withColumn("shard", shard_of(record_id, shards, seed))
         .withColumn("draw", F.xxhash64(record_id, F.col(f"record.{text_col}"), F.lit(seed)))
         .withColumn("bucket", F.col("shard") * per_shard + F.pmod("draw", F.lit(per_shard)).cast("int"))
-        .repartition(per_shard * shards, "bucket")
+        # By number, not by its hash, so that no two buckets share a task.
+        .repartitionById(per_shard * shards, "bucket")
         # A retried task must find its bucket in the same order to shuffle it alike.
         .sortWithinPartitions("bucket", "draw")
     )
