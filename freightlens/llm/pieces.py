@@ -8,6 +8,11 @@ position's best segmentation is the text's encoding.
 
 Characters without a piece are encoded as their UTF-8 bytes, so decoding gives
 back exactly the text that was encoded.
+
+The ids are those of the most probable segmentation. For a unigram vocabulary
+that is what the SentencePiece library returns too. For a BPE vocabulary the
+library merges pairs of pieces instead and mostly gives other ids, so a model
+trained on the library's ids can't read these.
 """
 
 from __future__ import annotations
@@ -32,6 +37,8 @@ _OWN_SIGN = "\udc81"
 # How much worse than the worst piece a character without one is.
 UNKNOWN_PENALTY = 10.0
 BATCH = 256
+# Words that a worker remembers before it forgets those met only once.
+MEMORY = 500_000
 
 
 def piece_scores(scores: list[float]) -> list[float]:
@@ -78,7 +85,9 @@ class PieceCodec:
         joined = any(SPACE in names[i].lstrip(SPACE) for i in pieces)
         after_space = lambda texts: self._encode_all([" " + t if t else "" for t in texts])
         #: Ids of each text as 32-bit integers. A text starts as if after a space.
-        self.encode = after_space if joined else SegmentEncoder(self._encode_all, after_space=True)
+        self.encode = after_space if joined else SegmentEncoder(
+            self._encode_all, after_space=True, memory=MEMORY, keep_reused=True
+        )
 
     def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation of ``text``, in which spaces are signs."""
