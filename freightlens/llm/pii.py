@@ -161,9 +161,15 @@ def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text") -
     n_all = float(max(docs.count(), 2))
     held = holders.select("row", F.explode("entities").alias("entity"))
     # No term discloses more than one that stands wherever the entity does.
-    n_entity = held.groupBy("entity").agg(F.count("*").alias("n_entity")).withColumn("n_term", F.col("n_entity"))
-    n_entity = n_entity.filter(_disclosure(n_all, F.col("n_entity")) >= DISCLOSURE).drop("n_term")
-    held = _stored(held.join(bounded_broadcast(n_entity), "entity"), "shared-entities")
+    n_entity = held.groupBy("entity").agg(
+        F.count("*").alias("n_entity"),
+        F.xxhash64(F.bit_xor(F.xxhash64("row")), F.bit_xor(F.xxhash64("row", F.lit("row")))).alias("documents"),
+    )
+    n_entity = n_entity.withColumn("n_term", F.col("n_entity")).filter(_disclosure(n_all, F.col("n_entity")) >= DISCLOSURE)
+    # The same terms disclose entities that stand in the same documents, as the
+    # thousands in copies of a directory do, so one of them is weighed for all.
+    held = held.join(bounded_broadcast(n_entity.drop("n_term")), "entity").select("row", F.col("documents").alias("entity"), "n_entity")
+    held = _stored(held.distinct(), "shared-entities")
 
     most = held.agg(F.max("n_entity")).first()[0] or 0
     n_term = (

@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import pytest
+from texts import passage
 
 from freightlens.llm.pii import find_personal_data, mask_personal_data, personal_data
 
@@ -101,3 +102,16 @@ def test_rows_and_columns_stay(spark, make_docs):
     assert masked.columns == docs.columns
     assert sorted((r["text"] or "" for r in masked.collect())) == ["", "[EMAIL]", "[EMAIL]", "x"]
     assert mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_a_directory_takes_no_pair_of_each_address_and_word(make_docs):
+    """Copies of a page with thousands of addresses lose the words that a single address there would."""
+    words = " ".join(passage(7, 500)).translate(str.maketrans("0123456789", "abcdefghij"))
+    others = [" ".join(passage(n, 30)) for n in range(8, 60)]
+    addresses = " ".join(f"person{i}@example.com" for i in range(1000))
+    terms = lambda page: {
+        r["id"]: {s["value"] for s in r["term"]} for r in find_personal_data(make_docs([*[page] * 3, *others])).select("id", "term").collect()
+    }
+    many = terms(f"{words} {addresses}")
+    assert many == terms(f"{words} person0@example.com")
+    assert many[0]
