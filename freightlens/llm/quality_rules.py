@@ -3,6 +3,8 @@
 Each rule looks at one signal of a text and votes good or bad, or abstains.
 How far a rule can be trusted is not set by hand: expectation-maximisation over
 the whole corpus estimates how often each vote falls on good and on bad texts.
+Rules earn trust by agreeing: the same junk usually shows in several signals, so
+a bad vote that others back weighs much, and one that stands alone weighs little.
 A text is kept when its votes make it more likely good than bad, so a single
 odd signal doesn't reject it as an all-must-pass filter would.
 """
@@ -22,17 +24,10 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 ROUNDS = 20
 BAD, ABSTAIN, GOOD = 0, 1, 2
-# Log odds of a good text before any vote, given and not estimated.
-PRIOR_ODDS = 2.0
-# What a bad vote, an abstention and a good vote add before the first estimate.
-START_WEIGHTS = (-6.0, 0.0, 0.0)
-# Belief held before the votes are seen, with the weight of a whole corpus: a
-# rule speaks against so small a share of the good texts. Each rule knows its
-# own kind of junk, so votes rarely back each other up, and without this belief
-# they can't tell a kind of junk from a habit of good texts.
-FALSE_ALARMS = 0.001
+# Before the first estimate: log odds of a good text, and what each bad vote adds.
+START_ODDS, START_BAD = 3.0, -5.0
 
-SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks"]
+SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks", "n_letters"]
 
 
 def _vote(bad: Column, good: Column) -> Column:
@@ -41,16 +36,19 @@ def _vote(bad: Column, good: Column) -> Column:
 
 def votes() -> dict[str, Column]:
     """The rules, by name, over the columns of :func:`text_signals`."""
-    words, chars, never = F.col("n_words"), F.col("word_chars"), F.lit(False)
-    return {
+    words, chars, lines = F.col("n_words"), F.col("word_chars"), F.col("n_lines")
+    by_rule = {
         "length": _vote(words < MIN_WORDS, words >= 3 * MIN_WORDS),
         "word_length": _vote((chars < 2 * words) | (chars > 15 * words), chars.between(3 * words, 11 * words)),
-        "symbols": _vote(10 * F.col("n_symbols") > words, never),
-        "line_repeats": _vote(10 * F.col("n_dup_lines") > 3 * F.col("n_lines"), never),
-        "word_repeats": _vote(100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words, never),
-        "capitals": _vote(2 * F.col("n_upper") > chars, never),
-        "marks": _vote(2 * F.col("n_marks") > words, never),
+        "symbols": _vote(10 * F.col("n_symbols") > words, 100 * F.col("n_symbols") <= words),
+        "line_repeats": _vote(10 * F.col("n_dup_lines") > 3 * lines, (F.col("n_dup_lines") == 0) & (lines > 1)),
+        "word_repeats": _vote(100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words, 20 * F.col("n_repeat_words") <= words),
+        "capitals": _vote(2 * F.col("n_upper") > chars, 10 * F.col("n_upper") <= chars),
+        "marks": _vote(2 * F.col("n_marks") > words, 20 * F.col("n_marks") <= words),
+        "letters": _vote(10 * F.col("n_letters") < 9 * chars, 20 * F.col("n_letters") >= 19 * chars),
     }
+    # Without words, only the length says something.
+    return {rule: vote if rule == "length" else F.when(words == 0, ABSTAIN).otherwise(vote) for rule, vote in by_rule.items()}
 
 
 def _repeated_words(starts: Column) -> Column:
@@ -112,64 +110,67 @@ def text_signals(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "n_lines": F.col("n_lines"),
         "n_upper": left_by(r"\p{Lu}+"),
         "n_marks": left_by(r"[!?]+"),
+        "n_letters": left_by(r"[\p{L}\p{M}\p{N}]+"),
     }
     return ranked.select("id", *[counts[name].cast("long").alias(name) for name in SIGNALS])
 
 
-def fit_rules(voted: DataFrame, rounds: int = ROUNDS) -> dict[str, list[float]]:
+def fit_rules(voted: DataFrame, rounds: int = ROUNDS) -> tuple[float, dict[str, tuple[float, float, float]]]:
     """Estimate the rules' accuracies from the votes on all texts.
 
-    Returns for each rule, in log odds, what a bad vote, an abstention
-    (nothing) and a good vote add. Votes are first
-    added up by pattern, of which there are at most 3 to the number of rules.
-    Without texts, the starting values hold.
+    Returns the log odds of a good text before any vote, and for each rule what
+    a bad vote, an abstention (nothing) and a good vote add to them. Votes are
+    first added up by pattern, of which there are at most 3 to the number of
+    rules. Without texts, the starting values hold.
     """
     rules = list(votes())
-    weights = {r: list(START_WEIGHTS) for r in rules}
+    odds, weights = START_ODDS, dict.fromkeys(rules, (START_BAD, 0.0, 0.0))
     patterns = voted.groupBy(*rules).agg(F.count("*").alias("texts")).coalesce(1).cache()
     for _ in range(rounds):
-        good = F.col("texts") * quality_probability(weights)
-        sums = [F.sum("texts").alias("all"), F.sum(good).alias("good")]
+        judged = patterns.withColumn("good", F.col("texts") * quality_probability(odds, weights))
+        sums = [F.sum("texts").alias("all"), F.sum("good").alias("good")]
         for r in rules:
             for v in (BAD, GOOD):
                 sums.append(F.sum(F.when(F.col(r) == v, F.col("texts")).otherwise(0)).alias(f"{r}_{v}"))
-                sums.append(F.sum(F.when(F.col(r) == v, good).otherwise(0)).alias(f"{r}_{v}_good"))
-        row = patterns.agg(*sums).first()
+                sums.append(F.sum(F.when(F.col(r) == v, F.col("good")).otherwise(0)).alias(f"{r}_{v}_good"))
+        row = judged.agg(*sums).first()
         if not row["all"]:
             break
-        n_good, n_bad = row["good"] + 1.0, row["all"] - row["good"] + 1.0
-        for r in rules:
-            good_on_good = (row[f"{r}_{GOOD}_good"] + 1.0) / (n_good + 2.0)
-            good_on_bad = (row[f"{r}_{GOOD}"] - row[f"{r}_{GOOD}_good"] + 1.0) / (n_bad + 2.0)
-            bad_on_good = (row[f"{r}_{BAD}_good"] + FALSE_ALARMS * row["all"] + 0.01) / (n_good + row["all"])
-            bad_on_bad = (row[f"{r}_{BAD}"] - row[f"{r}_{BAD}_good"] + 1.0) / (n_bad + 2.0)
-            # A rule may turn out useless, but not speak for the other side.
-            weights[r][GOOD] = max(math.log(good_on_good / good_on_bad), 0.0)
-            weights[r][BAD] = min(math.log(bad_on_good / bad_on_bad), 0.0)
+        n_good, n_bad = row["good"], row["all"] - row["good"]
+
+        def weight(rule: str, vote: int, row=row, n_good=n_good, n_bad=n_bad) -> float:
+            """Log ratio of the vote's share of the good texts to that of the bad ones."""
+            on_good = row[f"{rule}_{vote}_good"]
+            on_bad = row[f"{rule}_{vote}"] - on_good
+            return math.log((on_good + 1) / (n_good + 3)) - math.log((on_bad + 1) / (n_bad + 3))
+
+        odds = math.log((n_good + 1) / (n_bad + 1))
+        # A rule may turn out useless, but not speak for the other side.
+        weights = {r: (min(weight(r, BAD), 0.0), 0.0, max(weight(r, GOOD), 0.0)) for r in rules}
     patterns.unpersist()
-    return weights
+    return odds, weights
 
 
-def quality_probability(weights: dict[str, list[float]]) -> Column:
+def quality_probability(odds: float, weights: dict[str, tuple[float, float, float]]) -> Column:
     """Posterior probability that a text is good, from its vote columns."""
-    odds = F.lit(PRIOR_ODDS)
+    total = F.lit(float(odds))
     for rule, by_vote in weights.items():
-        odds = odds + F.get(F.array(*[F.lit(float(w)) for w in by_vote]), F.col(rule))
-    return 1 / (1 + F.exp(-odds))
+        total = total + F.get(F.array(*[F.lit(w) for w in by_vote]), F.col(rule))
+    return 1 / (1 + F.exp(-total))
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Signals, votes and ``quality`` (the posterior) of each document, as ``id``.
 
     The signals are written to the shared folder once, since both the estimate
-    and the result need them. Texts without words are voted on like any other.
+    and the result need them. On texts without words, only the length votes.
     """
     spark = docs.sparkSession
     path = job_dir(spark, "quality-signals")
     signals = text_signals(docs, id_col, text_col)
     signals.write.parquet(path)
     voted = spark.read.schema(signals.schema).parquet(path).withColumns(votes())
-    return voted.withColumn("quality", quality_probability(fit_rules(voted)))
+    return voted.withColumn("quality", quality_probability(*fit_rules(voted)))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
