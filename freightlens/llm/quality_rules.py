@@ -22,7 +22,9 @@ from freightlens.session import job_dir
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+# The estimate ends after so many rounds, or once no weight moves further than this.
 ROUNDS = 20
+SETTLED = 0.01
 BAD, ABSTAIN, GOOD = 0, 1, 2
 # Before the first estimate: log odds of a good text, and what each bad vote adds.
 START_ODDS, START_BAD = 3.0, -5.0
@@ -146,7 +148,9 @@ def fit_rules(voted: DataFrame, rounds: int = ROUNDS) -> tuple[float, dict[str,
 
         odds = math.log((n_good + 1) / (n_bad + 1))
         # A rule may turn out useless, but not speak for the other side.
-        weights = {r: (min(weight(r, BAD), 0.0), 0.0, max(weight(r, GOOD), 0.0)) for r in rules}
+        before, weights = weights, {r: (min(weight(r, BAD), 0.0), 0.0, max(weight(r, GOOD), 0.0)) for r in rules}
+        if all(abs(a - b) < SETTLED for r in rules for a, b in zip(before[r], weights[r], strict=True)):
+            break
     patterns.unpersist()
     return odds, weights
 

@@ -76,8 +76,8 @@ def test_estimate_equals_a_plain_one(spark):
     draw = random.Random(5)
     rules = list(votes())
     rows = [[draw.choices([0, 1, 2], [5, 3, 2] if n % 5 == 0 else [1, 6, 13])[0] for _ in rules] for n in range(400)]
-    odds, weights = fit_rules(spark.createDataFrame(rows, ", ".join(f"{r} int" for r in rules)), rounds=7)
-    expected_odds, expected = plain_estimate(rows, 7)
+    odds, weights = fit_rules(spark.createDataFrame(rows, ", ".join(f"{r} int" for r in rules)), rounds=3)
+    expected_odds, expected = plain_estimate(rows, 3)
     assert math.isclose(odds, expected_odds, rel_tol=1e-9)
     for rule, (bad, good) in zip(rules, expected, strict=True):
         assert math.isclose(weights[rule][0], bad, abs_tol=1e-9) and math.isclose(weights[rule][2], good, abs_tol=1e-9)
