@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -36,9 +37,10 @@ SPACE = "▁"
 _OWN_SIGN = "\udc81"
 # How much worse than the worst piece a character without one is.
 UNKNOWN_PENALTY = 10.0
-BATCH = 256
+# Texts encoded and handed on at once.
+BATCH = 512
 # Words that a worker remembers before it forgets those met only once.
-MEMORY = 500_000
+MEMORY = 300_000
 
 
 def piece_scores(scores: list[float]) -> list[float]:
@@ -129,23 +131,25 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def encode_batches(batches: Iterable[pa.RecordBatch], model: bytes, text_col: str, ids_col: str) -> Iterator[pa.RecordBatch]:
+    """``batches`` with piece ids, handed on ``BATCH`` rows at a time: ids take several times as much memory as texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH):
+            part = batch.slice(at, BATCH)
+            encoded = codec(model).encode(part[text_col].fill_null("").to_pylist())
+            bounds = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded])])
+            ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+            yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, ids_col])
+
+
 def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
     """``docs`` with an added column of piece ids.
 
     Null and empty texts have no pieces. A column named ``ids_col`` is replaced.
     """
     docs = docs.drop(ids_col)
-
-    def encode(batches):
-        for batch in batches:
-            texts, encoded = batch[text_col].fill_null(""), []
-            for at in range(0, len(texts), BATCH):
-                encoded += codec(model).encode(texts.slice(at, BATCH).to_pylist())
-            bounds = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded])])
-            ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, ids_col])
-
-    return docs.mapInArrow(encode, T.StructType([*docs.schema, T.StructField(ids_col, T.ArrayType(T.IntegerType()))]))
+    schema = T.StructType([*docs.schema, T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
+    return docs.mapInArrow(lambda batches: encode_batches(batches, model, text_col, ids_col), schema)
 
 
 def decode_pieces(docs: DataFrame, model: bytes, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:

@@ -4,9 +4,22 @@ import math
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
-from freightlens.llm.pieces import MODEL, UNKNOWN_PENALTY, PieceCodec, decode_pieces, encode_texts, encoded_documents, piece_scores, read_model
+from freightlens.llm.pieces import (
+    BATCH,
+    MODEL,
+    UNKNOWN_PENALTY,
+    PieceCodec,
+    codec,
+    decode_pieces,
+    encode_batches,
+    encode_texts,
+    encoded_documents,
+    piece_scores,
+    read_model,
+)
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +78,12 @@ def test_corpus_comes_back(spark, corpus):
 
 def test_no_documents(make_docs, model):
     assert encode_texts(make_docs([]), model).count() == 0
+
+
+def test_ids_are_handed_on_in_small_batches(model):
+    """A worker never holds the ids of a whole large batch."""
+    texts = [f"text number {i}" for i in range(3 * BATCH + 1)]
+    parts = list(encode_batches([pa.record_batch({"text": texts})], model, "text", "ids"))
+    assert [p.num_rows for p in parts] == [BATCH] * 3 + [1]
+    rows = [row for p in parts for row in p.to_pylist()]
+    assert [r["text"] for r in rows] == [codec(model).decode(r["ids"]) for r in rows] == texts
