@@ -85,11 +85,8 @@ class PieceCodec:
         self.characters = {names[i] for i in pieces if len(names[i]) == 1}
         self.unknown = min(scores, default=0.0) - UNKNOWN_PENALTY
         joined = any(SPACE in names[i].lstrip(SPACE) for i in pieces)
-        after_space = lambda texts: self._encode_all([" " + t if t else "" for t in texts])
-        #: Ids of each text as 32-bit integers. A text starts as if after a space.
-        self.encode = after_space if joined else SegmentEncoder(
-            self._encode_all, after_space=True, memory=MEMORY, keep_reused=True
-        )
+        #: Ids of each text of an Arrow array, as 32-bit integers. A text starts as if after a space.
+        self.encode = self._encode_whole if joined else SegmentEncoder(self._encode_all, MEMORY, after_space=True)
 
     def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation of ``text``, in which spaces are signs."""
@@ -116,6 +113,9 @@ class PieceCodec:
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         return [np.array(self.segment(t.replace(SPACE, _OWN_SIGN).replace(" ", SPACE)), "<i4").tobytes() for t in texts]
 
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self._encode_all([" " + t if t else "" for t in texts.to_pylist()]), pa.large_binary())
+
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode(errors="replace")[1:]
 
@@ -136,9 +136,9 @@ def encode_batches(batches: Iterable[pa.RecordBatch], model: bytes, text_col: st
     for batch in batches:
         for at in range(0, batch.num_rows, BATCH):
             part = batch.slice(at, BATCH)
-            encoded = codec(model).encode(part[text_col].fill_null("").to_pylist())
-            bounds = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded])])
-            ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+            _, bounds, data = codec(model).encode(part[text_col]).buffers()
+            bounds = np.frombuffer(bounds, np.int64)[: part.num_rows + 1] // 4
+            ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(data or b"", "<i4")[: bounds[-1]]))
             yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, ids_col])
 
 

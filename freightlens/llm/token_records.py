@@ -24,6 +24,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import TaskContext
@@ -38,10 +39,10 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 MANIFEST = "manifest.json"
 # Texts tokenised, and records checked, at once.
-BATCH = 512
+BATCH = 1024
 # Words tokenised as one text, and words that a worker remembers.
-RUN = 20_000
-MEMORY = 250_000
+RUN = 2_000
+MEMORY = 400_000
 
 
 def _zero_bytes_tables() -> list[np.ndarray]:
@@ -247,7 +248,7 @@ def byte_bpe_encoder(vocabulary: str, width: int) -> SegmentEncoder:
         data, cuts = ids.tobytes(), (np.append(np.flatnonzero(after_space[ids]), len(ids)) * width).tolist()
         return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
-    return SegmentEncoder(encode, memory=MEMORY, keep_reused=True)
+    return SegmentEncoder(encode, MEMORY)
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary_file: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -272,8 +273,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary_file: str, end_id: int =
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH):
                 part = batch.slice(at, BATCH)
-                tokens = [t + end for t in encoder(part["text"].fill_null("").to_pylist())]
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(tokens, pa.binary())], ["id", "tokens"])
+                tokens = pc.binary_join_element_wise(encoder(part["text"]), pa.scalar(end, pa.large_binary()), pa.scalar(b"", pa.large_binary()))
+                yield pa.RecordBatch.from_arrays([part["id"], tokens.cast(pa.binary())], ["id", "tokens"])
 
     spark.dataSource.register(TokenRecords)
     order = "id", F.xxhash64("text")

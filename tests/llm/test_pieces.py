@@ -66,7 +66,7 @@ def test_the_whole_text_and_its_words_give_the_same_ids(odd_texts, model):
     """Words are encoded apart and remembered; the ids are those of one pass over the text."""
     codec = PieceCodec(model)
     texts = [t for t in odd_texts if t and len(t) < 5000]
-    for text, ids in zip(texts, codec.encode(texts), strict=True):
+    for text, ids in zip(texts, codec.encode(pa.array(texts)).to_pylist(), strict=True):
         assert ids == codec._encode_all([" " + text])[0]
 
 
