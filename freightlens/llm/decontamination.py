@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes, gram_starts, text_chunks
+from freightlens.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes, gram_starts, small_batches, text_chunks
 from freightlens.session import job_dir
 
 GRAM = 5
@@ -172,21 +172,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     return found
 
 
+def clean_batches(batches: Iterable[pa.RecordBatch], index: BenchmarkIndex, text_col: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` without a passage of the indexed items, a few at a time."""
+    for batch in small_batches(batches):
+        keep = np.ones(batch.num_rows, bool)
+        for first, data, bounds in text_chunks(batch[text_col]):
+            words = Words(data, bounds, NOT_ALPHANUMERIC)
+            found = index.mark(words.hashes, words.of_text, np.zeros(len(words.starts) + 1, bool))
+            keep[[first + i for i in found]] = False
+        yield batch.filter(pa.array(keep))
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
     for block, index in enumerate(benchmark_blocks(benchmark)):
         docs = _stored(docs) if block else docs
-
-        def clean(batches, index=index):
-            for batch in batches:
-                keep = np.ones(batch.num_rows, bool)
-                for first, data, bounds in text_chunks(batch[text_col]):
-                    words = Words(data, bounds, NOT_ALPHANUMERIC)
-                    found = index.mark(words.hashes, words.of_text, np.zeros(len(words.starts) + 1, bool))
-                    keep[[first + i for i in found]] = False
-                yield batch.filter(pa.array(keep))
-
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = docs.mapInArrow(lambda batches, index=index: clean_batches(batches, index, text_col), docs.schema)
     return docs
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.sizing import bounded_broadcast
 from freightlens.llm.similar_sets import link_groups, set_key, shingle_sets, stored_sets
-from freightlens.llm.words import mix
+from freightlens.llm.words import mix, small_batches
 from freightlens.session import job_dir
 from freightlens.sources.sinks import write_table
 
@@ -63,7 +63,7 @@ def sketches(docs: DataFrame, percent: int, shingle: int, sketch: int) -> DataFr
 
     def sketched(batches):
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, keys, pairs, places = [], [], [], []
             for shingles in shingle_sets(batch["text"], shingle):
                 sizes.append(len(shingles))

@@ -9,6 +9,7 @@ each signal's part in it can be read off its table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm.words import WHITE_SPACE, Words, text_chunks
+from freightlens.llm.words import WHITE_SPACE, Words, small_batches, text_chunks
 
 # Labelled texts that the tables are learned from, at most.
 TRAINING_ROWS = 20_000
@@ -238,6 +239,12 @@ def score_documents(docs: DataFrame, model: AdditiveModel, id_col: str = "doc_id
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(score, f"id {kind}, score double")
 
 
+def good_batches(batches: Iterable[pa.RecordBatch], model: AdditiveModel, least: float, text_col: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` whose texts score ``least`` or more, a few at a time."""
+    for batch in small_batches(batches):
+        yield batch.filter(pa.array(model.score(text_signals(batch[text_col])) >= least))
+
+
 def keep_good(docs: DataFrame, model: AdditiveModel, least: float = KEEP_SCORE, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose texts score ``least`` or more, with all columns.
 
@@ -245,12 +252,7 @@ def keep_good(docs: DataFrame, model: AdditiveModel, least: float = KEEP_SCORE,
     """
     if not model.learned:
         return docs
-
-    def keep(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(model.score(text_signals(batch[text_col])) >= least))
-
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(lambda batches: good_batches(batches, model, least, text_col), docs.schema)
 
 
 def held_out(record_id: Column) -> Column:

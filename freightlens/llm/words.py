@@ -8,14 +8,16 @@ word; what ASCII characters do is up to a table of separators.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; the arrays take about 50 times as much memory.
-CHUNK_BYTES = 512 * 1024
+CHUNK_BYTES = 64 * 1024
+# Rows handed on at once by steps that keep whole texts.
+BATCH = 512
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -47,6 +49,13 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = BATCH) -> Iterator[pa.RecordBatch]:
+    """Views of ``batches`` with at most ``rows`` rows, so that what is made of them never exists for a whole batch."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string array into runs of whole texts of about ``CHUNK_BYTES``.
 

@@ -3,11 +3,12 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from texts import alphanumeric_words, passage
 
 from freightlens.llm import decontamination
-from freightlens.llm.decontamination import contaminated_documents, drop_contaminated, find_passages
+from freightlens.llm.decontamination import BenchmarkIndex, clean_batches, contaminated_documents, drop_contaminated, find_passages
 
 ITEMS = "item_id string, text string"
 
@@ -88,3 +89,12 @@ def test_empty_tables(spark, make_docs):
     assert found(find_passages(make_docs(["some words"]), nothing)) == {0: (2, 0, [])}
     assert drop_contaminated(make_docs(["some words"]), nothing).count() == 1
     assert find_passages(make_docs([]), spark.createDataFrame([("a", "b")], ITEMS)).count() == 0
+
+
+def test_clean_texts_are_handed_on_in_small_batches():
+    """A copy of a whole batch of texts would take as much memory again."""
+    item = " ".join(passage(5, 12))
+    texts = [item if i % 700 == 0 else f"text {i}" for i in range(2000)]
+    parts = list(clean_batches([pa.record_batch({"text": pa.array(texts)})], BenchmarkIndex([("item", item)]), "text"))
+    assert max(p.num_rows for p in parts) <= 512
+    assert pa.Table.from_batches(parts)["text"].to_pylist() == [t for t in texts if t != item]

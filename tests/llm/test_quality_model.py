@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from freightlens.llm.quality_model import AdditiveModel, SIGNALS, keep_good, score_documents, scored_documents, text_signals
+from freightlens.llm.quality_model import AdditiveModel, SIGNALS, good_batches, keep_good, score_documents, scored_documents, text_signals
 
 
 def area_under_curve(score: np.ndarray, good: np.ndarray) -> float:
@@ -50,3 +50,12 @@ def test_kept_rows_have_all_columns(make_docs):
     assert keep_good(docs, model, 0.4).collect() == docs.collect()
     assert keep_good(docs, model, 0.6).columns == docs.columns
     assert score_documents(make_docs([]), model).count() == 0
+
+
+def test_good_texts_are_handed_on_in_small_batches():
+    """A copy of a whole batch of texts would take as much memory again."""
+    batch = pa.record_batch({"text": pa.array([f"text {i}" for i in range(2000)])})
+    untaught = AdditiveModel.fit(np.zeros((0, len(SIGNALS))), np.zeros(0))
+    parts = list(good_batches([batch], untaught, 0.5, "text"))
+    assert max(p.num_rows for p in parts) <= 512
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
