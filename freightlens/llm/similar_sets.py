@@ -28,6 +28,10 @@ from freightlens.sources.sinks import write_table
 BLOCK, STREAM = 1_000_000, 32_000_000
 # Columns of the bit matrices that are multiplied at once.
 COLUMNS = 4096
+# An element is rare if its holders make up less than one in so many of all pairs.
+RARE = 256
+# Pairs of holders that are counted at once.
+PAIRS = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -64,7 +68,11 @@ def stored_sets(texts: DataFrame, n: int) -> DataFrame:
 
 
 def common_counts(ours: list[np.ndarray], theirs: list[np.ndarray]) -> np.ndarray:
-    """How many elements each of our sets shares with each of theirs."""
+    """How many elements each of our sets shares with each of theirs.
+
+    An element that few sets have is counted pair by pair of its holders; those
+    that many have are bits of matrices, whose product counts all pairs at once.
+    """
     counts = np.zeros((len(ours), len(theirs)), np.int64)
     both = np.intersect1d(np.concatenate(ours), np.concatenate(theirs))
     sides = []
@@ -74,17 +82,41 @@ def common_counts(ours: list[np.ndarray], theirs: list[np.ndarray]) -> np.ndarra
         shared = columns < len(both)
         shared[shared] = both[columns[shared]] == values[shared]
         order = np.argsort(columns[shared], kind="stable")
-        sides.append((columns[shared][order], rows[shared][order], len(sets)))
-    for first in range(0, len(both), COLUMNS):
+        sides.append((columns[shared][order], rows[shared][order]))
+    holders = [np.bincount(columns, minlength=len(both)) for columns, _ in sides]
+    rare = holders[0] * holders[1] * RARE < counts.size
+    _count_holders(counts, *([side[rare[columns]] for side in (columns, rows)] for columns, rows in sides))
+
+    places = np.cumsum(~rare) - 1
+    sides = [(places[columns[~rare[columns]]], rows[~rare[columns]], len(sets)) for (columns, rows), sets in zip(sides, (ours, theirs), strict=True)]
+    frequent = len(both) - np.count_nonzero(rare)
+    for first in range(0, frequent, COLUMNS):
         bits = []
         for columns, rows, size in sides:
             part = slice(*np.searchsorted(columns, [first, first + COLUMNS]))
-            bits.append(np.zeros((size, min(COLUMNS, len(both) - first)), np.float32))
+            bits.append(np.zeros((size, min(COLUMNS, frequent - first)), np.float32))
             bits[-1][rows[part], columns[part] - first] = 1
         counts += (bits[0] @ bits[1].T).astype(np.int64)
     return counts
 
 
+def _count_holders(counts: np.ndarray, ours: list[np.ndarray], theirs: list[np.ndarray]) -> None:
+    """Add one to ``counts`` for each element that two sets share.
+
+    Both sides are elements, in ascending order, and the sets that have them.
+    """
+    (our_elements, our_rows), (their_elements, their_rows) = ours, theirs
+    starts, ends = (np.searchsorted(their_elements, our_elements, side) for side in ("left", "right"))
+    before = np.append(0, np.cumsum(ends - starts))
+    first = 0
+    while first < len(our_rows):
+        last = max(first + 1, int(np.searchsorted(before, before[first] + PAIRS, "right")) - 1)
+        many = (ends - starts)[first:last]
+        partners = np.arange(before[first], before[last]) + np.repeat(starts[first:last] - before[first:last], many)
+        np.add.at(counts, (np.repeat(our_rows[first:last], many), their_rows[partners]), 1)
+        first = last
+
+
 def similar_pairs(ours: list[np.ndarray], theirs: list[np.ndarray], percent: int, sketch: int) -> np.ndarray:
     """Which of our sets are similar to which of theirs, as a matrix.
 
