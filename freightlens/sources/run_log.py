Duplicate waybill alerts (stream_duplicate_awb_alerts): read each batch once

Symptom: One pass over the bills read them five times, and first lines were worked out again for each table written.
Evidence: On 0.08 GB it read 10,223,677 rows, wrote 362 MB of shuffle and took 603 task seconds a GB.
Fix: Only the three columns in use enter a batch. Its lines and first lines are kept on disk while both tables are written, and only waybills with several lines are looked at for repeats.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 940 -> 592 s, shuffle 4.00 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 2.44 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 3868 -> 1793 s, shuffle 24.71 -> 10.56 GB, spill 0.00 -> 0.00 GB, read 26.02 -> 14.41 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 705 -> 337 MB; with hot keys, at 1 GB of input CPU 922 -> 515 s, shuffle 4.00 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 2.44 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 168 MB.

@@ -60,8 +60,11 @@ class RunLog:
                 path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def read(self, name: str, schema: str, runs: Iterable[Row]) -> DataFrame:
-        """A table's rows from the given runs."""
+        """A table's rows from the given runs.
+
+        Without runs, the limit tells Spark that there are none, so it plans no join with them.
+        """
         folders = [f"{self.root}/{name}/{run['folder']}" for run in runs]
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)

@@ -21,12 +21,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freightlens.functions import rules
 from freightlens.functions.rules import LINE_MONEY
+from freightlens.functions.sizing import bounded_broadcast
 from freightlens.operators import line_items, quality, rating
 from freightlens.sources import schemas
 from freightlens.sources.tables import scan_shipments
@@ -168,20 +170,35 @@ def find_duplicate_awbs(bills: DataFrame, tables: BatchTables, checkpoint: str)
     A batch only looks at its own waybills. Their lines and the first ones known
     so far compete for first place, and the others are repeats. So a line that
     came first for a while becomes a repeat as soon as an earlier one arrives.
+
+    Both tables are made from the same rows. These are kept on disk while a batch
+    is written, so the batch and the known first lines are read once.
     """
+    lines = bills.where(~quality.blank(F.col("awb_number"))).select("awb_number", "line_id", "ingested_at")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.where(~quality.blank(F.col("awb_number"))).select("awb_number", "line_id", "ingested_at").dropDuplicates(["line_id"])
-        known = tables.current("firsts", before=batch_id).join(lines.select("awb_number").distinct(), "awb_number", "left_semi")
-        rivals = lines.union(known).distinct()
-        first = rivals.groupBy("awb_number").agg(F.min(F.struct("ingested_at", "line_id")).alias("first"))
-        repeats = rivals.join(first, "awb_number").where(F.col("line_id") != F.col("first.line_id")).drop("first")
-        tables.write(batch_id, {"firsts": first.select("awb_number", "first.line_id", "first.ingested_at"), "repeats": repeats})
-
-    return _run(bills.writeStream.foreachBatch(update), checkpoint)
+        arrived = batch.dropDuplicates(["line_id"]).persist(StorageLevel.DISK_ONLY)
+        known = tables.current("firsts", before=batch_id).join(arrived.select("awb_number"), "awb_number", "left_semi").persist(StorageLevel.DISK_ONLY)
+        rivals = arrived.union(known)
+        first = F.min(F.struct("ingested_at", "line_id")).alias("first")
+        several = (F.min("line_id") != F.max("line_id")).alias("several")
+        waybills = rivals.groupBy("awb_number").agg(first, several).persist(StorageLevel.DISK_ONLY)
+        try:
+            shared = bounded_broadcast(waybills.where("several").select("awb_number", "first"))
+            repeats = rivals.join(shared, "awb_number").where(F.col("line_id") != F.col("first.line_id")).drop("first")
+            tables.write(batch_id, {"firsts": waybills.select("awb_number", "first.line_id", "first.ingested_at"), "repeats": repeats})
+        finally:
+            for kept in (waybills, known, arrived):
+                kept.unpersist()
+
+    return _run(lines.writeStream.foreachBatch(update), checkpoint)
 
 
 def duplicate_awb_alerts(tables: BatchTables) -> DataFrame:
     """Every line of a waybill except its first, with the first's id."""
-    firsts = tables.current("firsts").select("awb_number", F.col("line_id").alias("first_line_id"))
-    return tables.current("repeats").join(firsts, "awb_number").select("awb_number", "line_id", "first_line_id", "ingested_at")
+    repeats = tables.current("repeats")
+    shared = bounded_broadcast(repeats.select("awb_number").distinct())
+    firsts = tables.current("firsts").join(shared, "awb_number", "left_semi")
+    return repeats.join(firsts.select("awb_number", F.col("line_id").alias("first_line_id")), "awb_number").select(
+        "awb_number", "line_id", "first_line_id", "ingested_at"
+    )

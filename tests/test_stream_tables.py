@@ -29,3 +29,10 @@ def test_earlier_jobs_files_stay(spark, scratch_dir):
     old = {r["folder"] for r in make().log.runs()}
     make().write(1, {"rows": row})
     assert old <= {r["folder"] for r in make().log.runs()}
+
+
+def test_an_empty_table_costs_no_join(spark, scratch_dir):
+    tables = BatchTables(spark, scratch_dir, {"rows": ("key bigint, value bigint", latest_by("key"))})
+    known = spark.range(3).withColumnRenamed("id", "key").join(tables.current("rows"), "key")
+    assert known.count() == 0
+    assert "Join" not in known._jdf.queryExecution().optimizedPlan().toString()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from freightlens.plans import streams, streams_sql
 from freightlens.sources.tables import AuditTables
-from freightlens.streaming.bills import StreamSource
+from freightlens.streaming.bills import StreamSource, alert_tables, duplicate_awb_alerts, find_duplicate_awbs, read_bill_stream
 from helpers import assert_same_rows
 
 JOBS = [
@@ -39,3 +41,25 @@ def test_restart_neither_loses_nor_repeats(spark, odd, scratch_dir, job, sql):
     second.repartition(2).write.mode("append").parquet(src)
     final = job(spark, odd, source=source, work=work)
     assert_same_rows(final, odd, sql)
+
+
+def test_duplicate_alerts_read_each_batch_once(spark, scratch_dir):
+    """Made-up lines arrive in three batches; the last one brings an earlier first line for A."""
+    batches = [
+        [("A", 5, 3), ("A", 5, 3), ("A", 6, 3), ("B", 7, 1), (None, 8, 1), (" \t", 9, 1), (None, 10, 1), ("", 11, 1)],
+        [("B", 7, 1), ("C", 12, 4), ("C", 13, 2), ("a", 14, 1)],
+        [("A", 20, 1), ("A", 6, 3), ("B", 4, 1), ("D", 21, None), ("D", 3, 1)],
+    ]
+    source = StreamSource(f"{scratch_dir}/incoming", max_files_per_trigger=1)
+    read = 0
+    for rows in batches:
+        lines = [(awb, line, day and dt.datetime(2026, 1, day)) for awb, line, day in rows]
+        bills = spark.createDataFrame(lines, "awb_number string, line_id bigint, ingested_at timestamp")
+        bills.coalesce(1).write.mode("append").parquet(source.path)
+        tables = alert_tables(spark, f"{scratch_dir}/table")
+        query = find_duplicate_awbs(read_bill_stream(spark, source), tables, f"{scratch_dir}/checkpoint")
+        query.awaitTermination()
+        read += sum(progress["numInputRows"] for progress in query.recentProgress)
+    alerts = duplicate_awb_alerts(tables).select("awb_number", "line_id", "first_line_id").collect()
+    assert sorted(map(tuple, alerts)) == [("A", 5, 20), ("A", 6, 20), ("B", 7, 4), ("C", 12, 13), ("D", 3, 21)]
+    assert read == sum(map(len, batches))
