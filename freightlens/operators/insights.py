@@ -142,11 +142,12 @@ def systemic_error_segments(rated: DataFrame) -> DataFrame:
 
     A segment fixes one or more attributes; NULL is a value like any other.
     Re-delivered copies count once, and a line is flagged if any of its priced
-    rows is. Lines are counted by all attributes first, so only those counts are
+    rows is. To tell copies, each line is shuffled once, with its flags instead of
+    its amounts. Lines are counted by all attributes first, so only those counts are
     added up once for each choice of attributes.
     """
-    amounts = [F.max(c).alias(c) for c in rules.EXCLUSIVE_COLUMNS]
-    lines = line_items.with_exclusive_amounts(rated).groupBy("line_id", "carrier", *SEGMENT_ATTRIBUTES).agg(*amounts)
+    flags = [F.bool_or(F.col(c) > 0).cast("int").alias(c) for c in rules.EXCLUSIVE_COLUMNS]
+    lines = line_items.with_exclusive_amounts(rated).groupBy("line_id", "carrier", *SEGMENT_ATTRIBUTES).agg(*flags)
     counts = rule_counts(lines, "carrier", *SEGMENT_ATTRIBUTES)
     fixed = [F.col("choice").bitwiseAND(1 << i) != 0 for i in range(len(SEGMENT_ATTRIBUTES))]
     choices = F.sequence(F.lit(0), F.lit(2 ** len(SEGMENT_ATTRIBUTES) - 1))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from freightlens.functions import rules
 from freightlens.operators import cards, payments, rating
 from freightlens.operators.claims import ClaimBook
-from freightlens.operators.insights import with_control_limit
+from freightlens.operators.insights import systemic_error_segments, with_control_limit
 from freightlens.plans import checks, dashboard, recovery, recovery_sql
 from freightlens.plans.audit import priced_bills
 from freightlens.sources.tables import AuditTables
@@ -113,3 +113,31 @@ def test_set_off_takes_earlier_payments_first(spark):
     got = {r["invoice_id"]: tuple(int(r[c]) for c in ("set_off", "to_pay", "claim_left")) for r in plan.collect()}
     assert got == {2: (60, 0, 40), 3: (0, -5, 40), 1: (40, 30, 0), 4: (0, 8, 0)}
     assert [(r["carrier"], int(r["claim_left"])) for r in payments.unrecovered(plan, claims).collect()] == [("Gone", 3)]
+
+
+def shuffled_types(plan) -> list[str]:
+    """The columns and types of every exchange in a physical plan."""
+    own = [plan.schema().simpleString()] if plan.nodeName() == "Exchange" else []
+    children = plan.children()
+    return own + [types for i in range(children.size()) for types in shuffled_types(children.apply(i))]
+
+
+def test_segments_count_lines_once_and_shuffle_no_amounts(spark):
+    """Made-up lines that come twice each, priced by a card that lists their price twice.
+
+    Only the lower price makes lines 0 to 9 overcharged. They have no payment mode.
+    """
+    bills = spark.range(20).selectExpr(
+        "id AS line_id", "'Aero' AS carrier", "IF(id < 10, NULL, 'COD') AS payment_mode", "CAST(NULL AS boolean) AS delivered",
+        "'1kg' AS actual_weight_slab", "IF(id < 10, '2kg', '1kg') AS billed_weight_slab", "'A' AS destination_zone", "'A' AS billed_zone",
+        "50.00 AS contracted_rate", "50.00 AS billed_rate", "0.00 AS cod_charge", "0.00 AS rto_charge", "CAST(NULL AS decimal(18,2)) AS misc_charges",
+    )
+    card = spark.createDataFrame([("Aero", "A", "1kg", 10), ("Aero", "A", "1kg", 90)], "carrier_name string, zone string, weight_slab string, rate int")
+    segments = systemic_error_segments(rating.resolve_rates(bills.union(bills), card))
+    shuffled = shuffled_types(segments._jdf.queryExecution().executedPlan().executedPlan())
+    assert any("line_id" in types for types in shuffled) and not any("decimal" in types for types in shuffled)
+    found = segments.where("attributes = 'payment_mode'").select("overbilling_type", "payment_mode", "flagged", "eligible", "usual_rate")
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("Weight Slab Mismatch", "COD", 0, 10, 0.5),
+        ("Weight Slab Mismatch", None, 10, 10, 0.5),
+    ]
