@@ -125,9 +125,9 @@ def duplicate_awb_billing(bills: DataFrame) -> DataFrame:
     """Waybills billed on two or more distinct lines.
 
     Copies of a line share its ``line_id``, so one row per (waybill, line)
-    is kept first (a partial aggregate collapses copies map-side); after that
-    every row is a distinct line and only the carrier count needs a distinct
-    aggregate.
+    is kept first (a partial aggregate collapses copies map-side). After that
+    every row is a distinct line. A waybill's few carriers are collected as a
+    set, since a distinct count would shuffle all lines once more.
     """
     lines = (
         bills.where(~blank(F.col("awb_number")))
@@ -136,7 +136,7 @@ def duplicate_awb_billing(bills: DataFrame) -> DataFrame:
     )
     per_awb = lines.groupBy("awb_number").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("carrier").alias("carriers"),
+        F.size(F.collect_set("carrier")).cast("bigint").alias("carriers"),
         rules.exact_sum(F.col("billed_rate")).alias("billed_total"),
         F.min("billed_at").alias("first_billed_at"),
         F.max("billed_at").alias("last_billed_at"),
